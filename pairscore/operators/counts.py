@@ -63,7 +63,7 @@ def tagged_counts(rows: DataFrame, group: list[str] = GROUP, count: str = "match
     g = [F.col(c) for c in group]
     sets = [[*g, F.col("w1"), F.col("w2")], [*g, F.col("w1")], [*g, F.col("w2")], g]
     agg = rows.groupingSets(sets, *g, F.col("w1"), F.col("w2")).agg(
-        F.sum(count).alias("cnt"), F.grouping_id("w1", "w2").alias("_level")
+        F.sum(count).alias("cnt"), F.grouping_id().alias("_level")
     )
     tag = (
         F.when(F.col("_level") == 0, TAG_PAIR)

@@ -12,6 +12,7 @@ from pairscore.operators import counts as C
 from pairscore.operators import joins as J
 from pairscore.operators import scoring as S
 from pairscore.plans import flow, inputs
+from pairscore.plans.corpus import DECADE_BUCKET_SQL
 
 GROUP = flow.GROUP
 
@@ -79,3 +80,87 @@ def llr_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """G² association score of every counted pair."""
     scored = flow.scored_pairs(inputs.kept_corpus(spark, data_dir))
     return scored.select(*GROUP, "w1", "w2", "llr")
+
+
+# Reference SQL (DuckDB) for the counting and scoring jobs. The marginals are
+# window sums over the pair counts, which states the same numbers as the joins.
+
+
+PAIR_COUNTS_SQL = f"""
+SELECT lang, decade, w1, w2, CAST(SUM(match_count) AS BIGINT) AS c12
+FROM ({DECADE_BUCKET_SQL}) GROUP BY lang, decade, w1, w2
+"""
+
+FIRST_WORD_COUNTS_SQL = f"""
+SELECT lang, decade, w1, CAST(SUM(match_count) AS BIGINT) AS c1
+FROM ({DECADE_BUCKET_SQL}) GROUP BY lang, decade, w1
+"""
+
+SECOND_WORD_COUNTS_SQL = f"""
+SELECT lang, decade, w2, CAST(SUM(match_count) AS BIGINT) AS c2
+FROM ({DECADE_BUCKET_SQL}) GROUP BY lang, decade, w2
+"""
+
+DECADE_TOTALS_SQL = f"""
+SELECT lang, decade, CAST(SUM(match_count) AS BIGINT) AS n
+FROM ({DECADE_BUCKET_SQL}) GROUP BY lang, decade
+"""
+
+TAGGED_COUNTS_SQL = f"""
+WITH kept AS ({DECADE_BUCKET_SQL})
+SELECT lang, decade, 'C12' AS tag, w1, w2, CAST(SUM(match_count) AS BIGINT) AS cnt FROM kept GROUP BY lang, decade, w1, w2
+UNION ALL
+SELECT lang, decade, 'C1', w1, NULL, CAST(SUM(match_count) AS BIGINT) FROM kept GROUP BY lang, decade, w1
+UNION ALL
+SELECT lang, decade, 'C2', NULL, w2, CAST(SUM(match_count) AS BIGINT) FROM kept GROUP BY lang, decade, w2
+UNION ALL
+SELECT lang, decade, 'N', NULL, NULL, CAST(SUM(match_count) AS BIGINT) FROM kept GROUP BY lang, decade
+"""
+
+COUNTED_PAIRS_SQL = f"""
+SELECT lang, decade, w1, w2, c12,
+       CAST(SUM(c12) OVER (PARTITION BY lang, decade, w1) AS BIGINT) AS c1,
+       CAST(SUM(c12) OVER (PARTITION BY lang, decade, w2) AS BIGINT) AS c2,
+       CAST(SUM(c12) OVER (PARTITION BY lang, decade) AS BIGINT) AS n
+FROM ({PAIR_COUNTS_SQL})
+"""
+
+JOIN_FIRST_WORD_SQL = f"SELECT lang, decade, w1, w2, c12, c1 FROM ({COUNTED_PAIRS_SQL})"
+
+JOIN_SECOND_WORD_SQL = f"SELECT lang, decade, w1, w2, c12, c1, c2 FROM ({COUNTED_PAIRS_SQL})"
+
+JOIN_DECADE_TOTAL_SQL = f"SELECT lang, decade, w1, w2, c12, c1, c2, n FROM ({COUNTED_PAIRS_SQL}) WHERE n > 0"
+
+CONTINGENCY_TABLE_SQL = f"""
+SELECT lang, decade, w1, w2, c12 AS o11, c1 - c12 AS o12, c2 - c12 AS o21, n - c1 - c2 + c12 AS o22
+FROM ({JOIN_DECADE_TOTAL_SQL})
+"""
+
+EXPECTED_CELLS_SQL = f"""
+SELECT lang, decade, w1, w2,
+       CAST(c1 AS DOUBLE) * CAST(c2 AS DOUBLE) / CAST(n AS DOUBLE) AS e11,
+       CAST(c1 AS DOUBLE) * (CAST(n AS DOUBLE) - CAST(c2 AS DOUBLE)) / CAST(n AS DOUBLE) AS e12,
+       (CAST(n AS DOUBLE) - CAST(c1 AS DOUBLE)) * CAST(c2 AS DOUBLE) / CAST(n AS DOUBLE) AS e21,
+       (CAST(n AS DOUBLE) - CAST(c1 AS DOUBLE)) * (CAST(n AS DOUBLE) - CAST(c2 AS DOUBLE)) / CAST(n AS DOUBLE) AS e22,
+       c12 > CAST(c1 AS DOUBLE) * CAST(c2 AS DOUBLE) / CAST(n AS DOUBLE) AS attracted
+FROM ({JOIN_DECADE_TOTAL_SQL})
+"""
+
+
+def _term_sql(o: str, e: str) -> str:
+    return f"CASE WHEN ({o}) > 0 AND ({e}) > 0 THEN CAST({o} AS DOUBLE) * ln(CAST({o} AS DOUBLE) / ({e})) ELSE 0.0 END"
+
+
+_D1, _D2, _DN = "CAST(c1 AS DOUBLE)", "CAST(c2 AS DOUBLE)", "CAST(n AS DOUBLE)"
+LLR_SQL_EXPR = "2.0 * ({} + {} + {} + {})".format(
+    _term_sql("c12", f"{_D1} * {_D2} / {_DN}"),
+    _term_sql("c1 - c12", f"{_D1} * ({_DN} - {_D2}) / {_DN}"),
+    _term_sql("c2 - c12", f"({_DN} - {_D1}) * {_D2} / {_DN}"),
+    _term_sql("n - c1 - c2 + c12", f"({_DN} - {_D1}) * ({_DN} - {_D2}) / {_DN}"),
+)
+
+SCORED_PAIRS_SQL = f"""
+SELECT lang, decade, w1, w2, c12, c1, c2, n, {LLR_SQL_EXPR} AS llr FROM ({JOIN_DECADE_TOTAL_SQL})
+"""
+
+LLR_SCORE_SQL = f"SELECT lang, decade, w1, w2, llr FROM ({SCORED_PAIRS_SQL})"

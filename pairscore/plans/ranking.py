@@ -14,6 +14,8 @@ from pairscore.operators import records as P
 from pairscore.operators import ranking as R
 from pairscore.operators import scoring as S
 from pairscore.plans import flow, inputs, results
+from pairscore.plans.corpus import DECADE_BUCKET_SQL, STOPWORD_TABLE_SQL, TEXT_TO_BIGRAMS_SQL, VALID_RECORDS_SQL
+from pairscore.plans.counting import LLR_SQL_EXPR
 from pairscore.sources import storage
 from pairscore.sources.stopwords import stopword_table
 
@@ -119,3 +121,73 @@ def top_partners_per_word(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     scored = flow.scored_pairs(inputs.kept_corpus(spark, data_dir))
     best = R.top_k(scored, [*GROUP, "w1"], k, tiebreak=("w2",))
     return best.select(*GROUP, "w1", "rank", "w2", "c12", "llr")
+
+
+# Reference SQL (DuckDB) for the ranking jobs, built over any query of kept,
+# dated rows. Marginals are window sums over the pair counts.
+
+
+def _scored_sql(kept_sql: str, group: str = "lang, decade") -> str:
+    return f"""
+WITH pairs AS (
+    SELECT {group}, w1, w2, CAST(SUM(match_count) AS BIGINT) AS c12 FROM ({kept_sql}) GROUP BY {group}, w1, w2
+), counted AS (
+    SELECT {group}, w1, w2, c12,
+           CAST(SUM(c12) OVER (PARTITION BY {group}, w1) AS BIGINT) AS c1,
+           CAST(SUM(c12) OVER (PARTITION BY {group}, w2) AS BIGINT) AS c2,
+           CAST(SUM(c12) OVER (PARTITION BY {group}) AS BIGINT) AS n
+    FROM pairs
+)
+SELECT {group}, w1, w2, c12, c1, c2, n, {LLR_SQL_EXPR} AS llr FROM counted WHERE n > 0
+"""
+
+
+def _top_sql(scored_sql: str, group: str = "lang, decade", k: int = 100, where: str = "TRUE") -> str:
+    return f"""
+SELECT {group}, CAST(rank AS INTEGER) AS rank, w1, w2, c12, c1, c2, n, llr FROM (
+    SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY round(llr, 6) DESC, w1, w2) AS rank
+    FROM ({scored_sql}) WHERE {where}
+) WHERE rank <= {k}
+"""
+
+
+_TYPED_KEPT_SQL = f"""
+WITH valid AS ({VALID_RECORDS_SQL}), stop AS ({STOPWORD_TABLE_SQL})
+SELECT lang, year - year % 10 AS decade, w1, w2, year, match_count FROM valid v
+WHERE NOT EXISTS (SELECT 1 FROM stop s WHERE s.lang = v.lang AND s.word = v.w1)
+  AND NOT EXISTS (SELECT 1 FROM stop s WHERE s.lang = v.lang AND s.word = v.w2)
+"""
+
+_DOCUMENT_KEPT_SQL = f"""
+SELECT lang, year - year % 10 AS decade, w1, w2, year, match_count FROM ({TEXT_TO_BIGRAMS_SQL})
+WHERE w1 NOT IN ({", ".join("'" + w + "'" for w in DOCUMENT_STOPWORDS)})
+  AND w2 NOT IN ({", ".join("'" + w + "'" for w in DOCUMENT_STOPWORDS)})
+"""
+
+TOP_PAIRS_SQL = _top_sql(_scored_sql(DECADE_BUCKET_SQL))
+
+TOP_PAIRS_MULTILANG_SQL = _top_sql(_scored_sql(f"SELECT * FROM ({DECADE_BUCKET_SQL}) WHERE lang IN ('he', 'en')"))
+
+TOP_PAIRS_TYPED_SQL = _top_sql(_scored_sql(_TYPED_KEPT_SQL))
+
+TOP_PAIRS_FROM_DOCUMENTS_SQL = _top_sql(_scored_sql(_DOCUMENT_KEPT_SQL))
+
+TOP_PAIRS_WHOLE_SPAN_SQL = _top_sql(_scored_sql(DECADE_BUCKET_SQL, group="lang"), group="lang")
+
+TOP_K_PER_DECADE_SQL = f"SELECT lang, decade, rank, w1, w2, llr FROM ({TOP_PAIRS_SQL})"
+
+TOP_ATTRACTED_PAIRS_SQL = f"""
+SELECT lang, decade, rank, w1, w2, c12, CAST(c1 AS DOUBLE) * CAST(c2 AS DOUBLE) / CAST(n AS DOUBLE) AS e11, llr
+FROM ({_top_sql(_scored_sql(DECADE_BUCKET_SQL), where="c12 > CAST(c1 AS DOUBLE) * CAST(c2 AS DOUBLE) / CAST(n AS DOUBLE)")})
+"""
+
+SIGNIFICANT_PAIRS_SQL = f"""
+SELECT lang, decade, w1, w2, llr FROM ({_scored_sql(DECADE_BUCKET_SQL)}) WHERE llr >= {SIGNIFICANCE_THRESHOLD}
+"""
+
+TOP_PARTNERS_PER_WORD_SQL = f"""
+SELECT lang, decade, w1, CAST(rank AS INTEGER) AS rank, w2, c12, llr FROM (
+    SELECT *, row_number() OVER (PARTITION BY lang, decade, w1 ORDER BY round(llr, 6) DESC, w2) AS rank
+    FROM ({_scored_sql(DECADE_BUCKET_SQL)})
+) WHERE rank <= 10
+"""
