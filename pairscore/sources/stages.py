@@ -50,12 +50,17 @@ def lines_of_stage(lines: DataFrame, stage: str) -> DataFrame:
 
 
 def read_tagged_counts(lines: DataFrame) -> DataFrame:
-    """Typed rows of saved counts lines, told apart by tag.
+    """Typed rows of the saved counts lines among ``(path, line)`` rows."""
+    return parse_tagged_counts(lines_of_stage(lines, COUNTS))
+
+
+def parse_tagged_counts(lines: DataFrame) -> DataFrame:
+    """Typed ``(lang, decade, tag, w1, w2, cnt)`` rows of counts lines, told apart by tag.
 
     C12 lines need 6 fields, C1 lines 5, C2 and N lines 4. The count is the
     last field. Other tags, bad decades and bad counts are skipped.
     """
-    parts = lines_of_stage(lines, COUNTS).select(tab_fields(F.col("line")).alias("f"))
+    parts = lines.select(tab_fields(F.col("line")).alias("f"))
     f = F.col("f")
     tag = field(f, 3)
     size = F.size(f)
@@ -78,9 +83,14 @@ def read_tagged_counts(lines: DataFrame) -> DataFrame:
     return typed.filter(F.col("decade").isNotNull() & F.col("cnt").isNotNull())
 
 
-def _read_pair_lines(lines: DataFrame, stage: str, numbers: list[str], parse) -> DataFrame:
+def parse_pair_lines(lines: DataFrame, numbers: list[str], parse=to_long) -> DataFrame:
+    """Typed rows of pair lines ``lang⇥decade⇥w1⇥w2⇥<numbers>``, whatever their path.
+
+    Lines with too few fields, a decade that is not an integer or a number
+    that does not parse are skipped; further fields are ignored.
+    """
     width = 4 + len(numbers)
-    parts = lines_of_stage(lines, stage).select(tab_fields(F.col("line")).alias("f"))
+    parts = lines.select(tab_fields(F.col("line")).alias("f"))
     f = F.col("f")
     typed = parts.filter(F.size(f) >= width).select(
         field(f, 1).alias("lang"),
@@ -95,14 +105,18 @@ def _read_pair_lines(lines: DataFrame, stage: str, numbers: list[str], parse) ->
     return typed.filter(ok)
 
 
+WITH_C1_NUMBERS = ["c12", "c1"]
+WITH_C2_NUMBERS = ["c12", "c1", "c2"]
+
+
 def read_with_c1_lines(lines: DataFrame) -> DataFrame:
     """Typed ``(lang, decade, w1, w2, c12, c1)`` rows of saved first-join lines."""
-    return _read_pair_lines(lines, WITH_C1, ["c12", "c1"], to_long)
+    return parse_pair_lines(lines_of_stage(lines, WITH_C1), WITH_C1_NUMBERS)
 
 
 def read_with_c2_lines(lines: DataFrame) -> DataFrame:
     """Typed ``(lang, decade, w1, w2, c12, c1, c2)`` rows of saved second-join lines."""
-    return _read_pair_lines(lines, WITH_C2, ["c12", "c1", "c2"], to_long)
+    return parse_pair_lines(lines_of_stage(lines, WITH_C2), WITH_C2_NUMBERS)
 
 
 def read_scored_lines(lines: DataFrame) -> DataFrame:
@@ -110,7 +124,7 @@ def read_scored_lines(lines: DataFrame) -> DataFrame:
 
     Infinite scores are kept; NaN and text that is not a number are skipped.
     """
-    return _read_pair_lines(lines, SCORED, ["llr"], to_double)
+    return parse_pair_lines(lines_of_stage(lines, SCORED), ["llr"], to_double)
 
 
 def _text(col: str) -> Column:
