@@ -127,7 +127,7 @@ def top_partners_per_word(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 # dated rows. Marginals are window sums over the pair counts.
 
 
-def _scored_sql(kept_sql: str, group: str = "lang, decade") -> str:
+def scored_pairs_sql(kept_sql: str, group: str = "lang, decade") -> str:
     return f"""
 WITH pairs AS (
     SELECT {group}, w1, w2, CAST(SUM(match_count) AS BIGINT) AS c12 FROM ({kept_sql}) GROUP BY {group}, w1, w2
@@ -142,7 +142,7 @@ SELECT {group}, w1, w2, c12, c1, c2, n, {LLR_SQL_EXPR} AS llr FROM counted WHERE
 """
 
 
-def _top_sql(scored_sql: str, group: str = "lang, decade", k: int = 100, where: str = "TRUE") -> str:
+def top_rows_sql(scored_sql: str, group: str = "lang, decade", k: int = 100, where: str = "TRUE") -> str:
     return f"""
 SELECT {group}, CAST(rank AS INTEGER) AS rank, w1, w2, c12, c1, c2, n, llr FROM (
     SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY round(llr, 6) DESC, w1, w2) AS rank
@@ -164,30 +164,30 @@ WHERE w1 NOT IN ({", ".join("'" + w + "'" for w in DOCUMENT_STOPWORDS)})
   AND w2 NOT IN ({", ".join("'" + w + "'" for w in DOCUMENT_STOPWORDS)})
 """
 
-TOP_PAIRS_SQL = _top_sql(_scored_sql(DECADE_BUCKET_SQL))
+TOP_PAIRS_SQL = top_rows_sql(scored_pairs_sql(DECADE_BUCKET_SQL))
 
-TOP_PAIRS_MULTILANG_SQL = _top_sql(_scored_sql(f"SELECT * FROM ({DECADE_BUCKET_SQL}) WHERE lang IN ('he', 'en')"))
+TOP_PAIRS_MULTILANG_SQL = top_rows_sql(scored_pairs_sql(f"SELECT * FROM ({DECADE_BUCKET_SQL}) WHERE lang IN ('he', 'en')"))
 
-TOP_PAIRS_TYPED_SQL = _top_sql(_scored_sql(_TYPED_KEPT_SQL))
+TOP_PAIRS_TYPED_SQL = top_rows_sql(scored_pairs_sql(_TYPED_KEPT_SQL))
 
-TOP_PAIRS_FROM_DOCUMENTS_SQL = _top_sql(_scored_sql(_DOCUMENT_KEPT_SQL))
+TOP_PAIRS_FROM_DOCUMENTS_SQL = top_rows_sql(scored_pairs_sql(_DOCUMENT_KEPT_SQL))
 
-TOP_PAIRS_WHOLE_SPAN_SQL = _top_sql(_scored_sql(DECADE_BUCKET_SQL, group="lang"), group="lang")
+TOP_PAIRS_WHOLE_SPAN_SQL = top_rows_sql(scored_pairs_sql(DECADE_BUCKET_SQL, group="lang"), group="lang")
 
 TOP_K_PER_DECADE_SQL = f"SELECT lang, decade, rank, w1, w2, llr FROM ({TOP_PAIRS_SQL})"
 
 TOP_ATTRACTED_PAIRS_SQL = f"""
 SELECT lang, decade, rank, w1, w2, c12, CAST(c1 AS DOUBLE) * CAST(c2 AS DOUBLE) / CAST(n AS DOUBLE) AS e11, llr
-FROM ({_top_sql(_scored_sql(DECADE_BUCKET_SQL), where="c12 > CAST(c1 AS DOUBLE) * CAST(c2 AS DOUBLE) / CAST(n AS DOUBLE)")})
+FROM ({top_rows_sql(scored_pairs_sql(DECADE_BUCKET_SQL), where="c12 > CAST(c1 AS DOUBLE) * CAST(c2 AS DOUBLE) / CAST(n AS DOUBLE)")})
 """
 
 SIGNIFICANT_PAIRS_SQL = f"""
-SELECT lang, decade, w1, w2, llr FROM ({_scored_sql(DECADE_BUCKET_SQL)}) WHERE llr >= {SIGNIFICANCE_THRESHOLD}
+SELECT lang, decade, w1, w2, llr FROM ({scored_pairs_sql(DECADE_BUCKET_SQL)}) WHERE llr >= {SIGNIFICANCE_THRESHOLD}
 """
 
 TOP_PARTNERS_PER_WORD_SQL = f"""
 SELECT lang, decade, w1, CAST(rank AS INTEGER) AS rank, w2, c12, llr FROM (
     SELECT *, row_number() OVER (PARTITION BY lang, decade, w1 ORDER BY round(llr, 6) DESC, w2) AS rank
-    FROM ({_scored_sql(DECADE_BUCKET_SQL)})
+    FROM ({scored_pairs_sql(DECADE_BUCKET_SQL)})
 ) WHERE rank <= 10
 """
