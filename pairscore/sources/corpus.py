@@ -11,11 +11,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairscore.sources import storage
 from pairscore.sources.tables import NGRAM_RECORDS, read_table
 
+INT_WRITABLE = "org.apache.hadoop.io.IntWritable"
 LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
 TEXT = "org.apache.hadoop.io.Text"
 
@@ -26,7 +26,10 @@ def read_corpus_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sequence_files(spark: SparkSession, files: dict[str, str], min_partitions: int | None = None) -> DataFrame:
-    """Read SequenceFile corpora (LongWritable key, Text value), one path per language.
+    """Read SequenceFile corpora (integer key, Text value), one path per language.
+
+    The key class is taken from each file's header, so LongWritable and
+    IntWritable keys both read as 64-bit integers.
 
     Spark SQL has no SequenceFile data source, so records come in through the
     Hadoop input format and are given the fixed schema ``(lang, key, value)``
@@ -48,15 +51,3 @@ def read_sequence_files(spark: SparkSession, files: dict[str, str], min_partitio
         rows = rdd.map(lambda kv, lang=lang: (lang, int(kv[0]), kv[1]))
         parts.append(spark.createDataFrame(rows, NGRAM_RECORDS))
     return reduce(DataFrame.unionByName, parts)
-
-
-def write_sequence_files(records: DataFrame, path_for_lang: dict[str, str]) -> None:
-    """Write ``(lang, key, value)`` records as one SequenceFile corpus per language."""
-    for lang, path in path_for_lang.items():
-        pairs = records.filter(F.col("lang") == lang).select("key", "value").rdd.map(lambda r: (r[0], r[1]))
-        pairs.saveAsNewAPIHadoopFile(
-            path,
-            "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-            keyClass=LONG_WRITABLE,
-            valueClass=TEXT,
-        )
