@@ -61,12 +61,15 @@ def text_to_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) stating what the record-level jobs return, over views
 # named like the input tables. Tests compare the Spark jobs with it.
 
-PARSED_RECORDS_SQL = r"""
-WITH tok AS (
-    SELECT lang, key, value,
-           list_filter(regexp_split_to_array(
+def _parsed_records_sql(keyed: bool) -> str:
+    tokens = r"""list_filter(regexp_split_to_array(
                regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
-               '[ \t\n\x0B\f\r]+'), lambda t: t <> '') AS tokens
+               '[ \t\n\x0B\f\r]+'), lambda t: t <> '')"""
+    if keyed:
+        tokens = f"list_concat([CAST(key AS VARCHAR)], {tokens})"
+    return f"""
+WITH tok AS (
+    SELECT lang, key, value, {tokens} AS tokens
     FROM ngram_records
 ), cls AS (
     SELECT lang, key, value, tokens,
@@ -92,6 +95,11 @@ FROM parsed
 WHERE len(words) >= 2 AND len(numbers) >= 2 AND year_at > 0 AND cnt IS NOT NULL
 """
 
+
+PARSED_RECORDS_SQL = _parsed_records_sql(keyed=False)
+
+PARSED_RECORDS_KEYED_SQL = _parsed_records_sql(keyed=True)
+
 REJECTED_RECORDS_SQL = r"""
 WITH numbered AS (SELECT *, row_number() OVER () AS rid FROM ngram_records),
 tok AS (
