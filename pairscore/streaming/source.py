@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.sources import storage
-from pairscore.sources.tables import NGRAM_RECORDS
+from pairscore.sources.tables import NGRAM_RECORDS, table_path
 
 
 def corpus_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,7 +33,15 @@ def corpus_stream(spark: SparkSession, folder: str, file_glob: str | None = None
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str = "ngram_records", **options) -> DataFrame:
-    """Stream one table of a data folder (``<data_dir>/<name>.parquet``)."""
+    """Stream one table of a data folder (``<data_dir>/<name>.parquet``).
+
+    A table stored as a folder of part files is streamed as that folder, so
+    new part files are picked up as they land; a table stored as one file is
+    streamed from its folder with a file-name filter.
+    """
+    path = table_path(data_dir, name)
+    if storage.is_dir(spark, path):
+        return corpus_stream(spark, path, **options)
     return corpus_stream(spark, data_dir, f"{name}.parquet", **options)
 
 
