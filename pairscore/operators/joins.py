@@ -11,9 +11,11 @@ marginal joins here therefore split the keys in two:
 * every other key goes through the ordinary shuffle join, where no key holds
   more than ``hot_rows`` pairs.
 
-The broadcast side has a proven bound: at most ``max_hot_keys`` rows (the
-keys with the most pairs). Hot keys beyond that bound still take the shuffle
-join, so the result is always exact; only their balance suffers. Adaptive
+The broadcast side has a proven bound: at most ``max_hot_keys`` rows. Hot
+keys beyond that bound still take the shuffle join, so the result is always
+exact; only their balance suffers. (The bound needs no sort: a key has more
+than ``hot_rows`` pairs, so there are at most ``pairs / hot_rows`` hot keys,
+and with the defaults the bound is only reached past 10^11 distinct pairs.) Adaptive
 execution's skew-join splitting is a second line of defence but needs the
 join inputs to be plain shuffles, which a marginal computed by aggregation is
 not.
@@ -45,6 +47,17 @@ def small_lookup(df: DataFrame, max_rows: int = SMALL_LOOKUP_ROWS) -> DataFrame:
     return df
 
 
+def hot_keys_possible(pairs: DataFrame, group: list[str], hot_rows: int = HOT_KEY_ROWS) -> bool:
+    """Whether any word of ``pairs`` can have more than ``hot_rows`` pairs.
+
+    A word never has more pairs than its whole group, so if the largest group
+    is small enough no word is hot and the split can be skipped. This reads
+    only the group columns and shuffles one row per group and task.
+    """
+    largest = pairs.groupBy(*group).count().agg(F.max("count")).first()[0]
+    return largest is not None and largest > hot_rows
+
+
 def attach_counts(
     pairs: DataFrame,
     counts: DataFrame,
@@ -52,22 +65,24 @@ def attach_counts(
     fanout: str | None = None,
     hot_rows: int = HOT_KEY_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    split: bool = True,
 ) -> DataFrame:
     """Inner join of ``counts`` (one row per key) onto ``pairs`` on ``keys``.
 
     ``fanout``, when given, names a column of ``counts`` holding the number of
     ``pairs`` rows per key; it drives the hot/cold split described above and is
-    dropped from the result. Without it the join is a plain equi-join.
+    dropped from the result. Without it, or with ``split=False`` (when
+    :func:`hot_keys_possible` has ruled hot keys out), the join is a plain
+    equi-join.
     """
+    if fanout is not None and not split:
+        counts = counts.drop(fanout)
+        fanout = None
     if fanout is None:
         return pairs.join(counts, keys, "inner")
-    hot = F.broadcast(
-        counts.filter(F.col(fanout) > hot_rows).orderBy(F.col(fanout).desc()).limit(max_hot_keys).drop(fanout)
-    )
-    hot_keys = hot.select(*keys)
+    hot = F.broadcast(counts.filter(F.col(fanout) > hot_rows).limit(max_hot_keys).drop(fanout))
     hot_part = pairs.join(hot, keys, "inner")
-    cold_counts = counts.drop(fanout).join(hot_keys, keys, "left_anti")
-    cold_part = pairs.join(hot_keys, keys, "left_anti").join(cold_counts, keys, "inner")
+    cold_part = pairs.join(hot.select(*keys), keys, "left_anti").join(counts.drop(fanout), keys, "inner")
     return hot_part.unionByName(cold_part)
 
 

@@ -121,6 +121,17 @@ def with_parsed(records: DataFrame, keyed: bool = False) -> DataFrame:
     return records.select(*records.columns, parsed.alias("parsed"))
 
 
+def _kept_if(condition, row: Column) -> Column:
+    """Zero or one copy of ``row`` as a generator input.
+
+    Emitting rows through a generator instead of a filter keeps the parser
+    where it is: the optimizer cannot copy the expression into a filter or
+    push that filter below an exchange, so each record is parsed once, by the
+    tasks that read it after any repartitioning.
+    """
+    return F.inline(F.filter(F.array(row), condition))
+
+
 def parse_records(records: DataFrame, keyed: bool = False) -> DataFrame:
     """Typed word-pair rows ``(lang, key, w1, w2, year, match_count)`` of the
     records that can be read. Repeated records stay repeated.
@@ -129,14 +140,17 @@ def parse_records(records: DataFrame, keyed: bool = False) -> DataFrame:
     those of the value, which is how the original batch job read its input: a
     key in 1400..2099 then becomes the year.
     """
-    parsed = with_parsed(records, keyed).filter(F.col("parsed").isNotNull())
-    return parsed.select("lang", "key", "parsed.*")
+    parsed = with_parsed(records, keyed)
+    row = F.struct("lang", "key", F.col("parsed.w1").alias("w1"), F.col("parsed.w2").alias("w2"),
+                   F.col("parsed.year").alias("year"), F.col("parsed.match_count").alias("match_count"))
+    return parsed.select(_kept_if(lambda r: r["w1"].isNotNull(), row))
 
 
 def rejected_records(records: DataFrame, keyed: bool = False) -> DataFrame:
     """The input records that :func:`parse_records` does not keep, unchanged."""
-    parsed = with_parsed(records, keyed).filter(F.col("parsed").isNull())
-    return parsed.select(*records.columns)
+    parsed = with_parsed(records, keyed)
+    row = F.struct(*[F.col(c) for c in records.columns], F.col("parsed").isNull().alias("_rejected"))
+    return parsed.select(_kept_if(lambda r: r["_rejected"], row)).drop("_rejected")
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:

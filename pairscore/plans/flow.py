@@ -4,10 +4,10 @@
             -> c12 per pair, c1 per first word, c2 per second word, n per group
             -> attach c1, c2, n to each pair -> G² -> top k per group
 
-Everything stays one lazy plan. The pair counts feed four consumers (the two
-marginals, the total and the first join); they share one shuffle, which
-Spark's exchange reuse recognises as the same subtree, so the corpus is parsed
-once. The marginal joins split hot words off to a broadcast join (see
+The pair counts feed four consumers (the two marginals, the total and the
+first join), so they are aggregated once and saved under the shared folder;
+everything after that is one lazy plan over the saved table. The marginal
+joins split hot words off to a broadcast join (see
 :mod:`pairscore.operators.joins`), the group totals are broadcast, and top-k
 limits each task's output before the final shuffle.
 """
@@ -21,6 +21,7 @@ from pairscore.operators import joins as J
 from pairscore.operators import ranking as R
 from pairscore.operators import records as P
 from pairscore.operators import scoring as S
+from pairscore.sources import storage
 from pairscore.sources.stopwords import stopword_table
 
 GROUP = C.GROUP
@@ -49,9 +50,27 @@ def marginals(pairs: DataFrame, group: list[str] = GROUP) -> tuple[DataFrame, Da
     return first, second, totals
 
 
+def saved_pair_counts(rows: DataFrame, group: list[str] = GROUP) -> DataFrame:
+    """Pair counts, aggregated once and saved (see :func:`storage.save_table`).
+
+    The pair counts feed the two marginals, the totals and both joins; saving
+    them once means the corpus is parsed and aggregated exactly once, however
+    the later plan is shaped.
+    """
+    return storage.save_table(C.pair_counts(rows, group), "pair_counts")
+
+
 def counted_pairs(rows: DataFrame, group: list[str] = GROUP, **join_options) -> DataFrame:
-    """Every pair of a group with ``c12, c1, c2`` and ``n`` attached."""
-    pairs = C.pair_counts(rows, group)
+    """Every pair of a group with ``c12, c1, c2`` and ``n`` attached.
+
+    ``join_options`` tune the hot-word split of the marginal joins
+    (``hot_rows``, ``max_hot_keys``); the split is planned only when some
+    group is large enough to hold a hot word.
+    """
+    pairs = saved_pair_counts(rows, group)
+    if "split" not in join_options:
+        threshold = join_options.get("hot_rows", J.HOT_KEY_ROWS)
+        join_options = {**join_options, "split": J.hot_keys_possible(pairs, group, threshold)}
     first, second, totals = marginals(pairs, group)
     with_c1 = J.join_first_word(pairs, first, group, **join_options)
     with_c2 = J.join_second_word(with_c1, second, group, **join_options)

@@ -112,3 +112,16 @@ def latest_complete(spark: SparkSession, stage_dir: str) -> str | None:
         if name.startswith("attempt-") and is_complete(spark, candidate):
             return candidate
     return None
+
+
+def save_table(df, name: str):
+    """Write ``df`` once as Parquet into a new folder under the shared root and
+    return the saved table.
+
+    This cuts the lineage: later stages read the saved rows instead of
+    recomputing them, and a lost executor costs a re-read, not a re-run of
+    everything upstream.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

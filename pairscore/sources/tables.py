@@ -77,11 +77,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large input comes in many file splits and is left alone. A small table
     stored as one row group would otherwise be parsed by a single task, so it
-    is dealt round-robin over the cores first.
+    is hashed over the cores first (on all columns: deterministic on retry, and
+    unlike round-robin it needs no sort).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *df.columns)
     return df
 
 
