@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairscore import __version__
 from pairscore.operators import counts as C
 from pairscore.operators import joins as J
 from pairscore.operators import ranking as R
@@ -45,6 +46,20 @@ def tagged_counts_with_records(rows: DataFrame) -> DataFrame:
     return agg.select(*GROUP, tag.alias("tag"), "w1", "w2", "cnt", "records")
 
 
+def tagged_from_pairs(pairs: DataFrame, first: DataFrame, second: DataFrame, totals: DataFrame) -> DataFrame:
+    """The tagged count table assembled from pair counts and their marginals."""
+    none = F.lit(None).cast("string")
+    return reduce(
+        DataFrame.unionByName,
+        [
+            pairs.select(*GROUP, F.lit("C12").alias("tag"), "w1", "w2", F.col("c12").alias("cnt")),
+            first.select(*GROUP, F.lit("C1").alias("tag"), "w1", none.alias("w2"), F.col("c1").alias("cnt")),
+            second.select(*GROUP, F.lit("C2").alias("tag"), none.alias("w1"), "w2", F.col("c2").alias("cnt")),
+            totals.select(*GROUP, F.lit("N").alias("tag"), none.alias("w1"), none.alias("w2"), F.col("n").alias("cnt")),
+        ],
+    )
+
+
 def volume_report(counts_with_records: DataFrame) -> DataFrame:
     """Per language: kept records, the four count rows each emits, the rows left
     after summing, and their ratio."""
@@ -109,22 +124,23 @@ def run_output_layout(
     """Run the flagship job and save all five stages under
     ``base/lang=LANG/run=RUN/stage=STAGE`` as text lines, in one write.
 
-    The stages share one plan, so the corpus is parsed and counted once. Each
+    The pair counts are saved once and every stage, the tagged counts
+    included, is derived from them, so the corpus is parsed once. Each
     run gets a new run label and only adds folders: earlier runs stay as they
     are. Returns the number of rows written per language and stage, counted
     from the written folders of this run.
     """
     base = (base_dir or f"{storage.shared_root(spark)}/pairscore/run_output_layout").rstrip("/")
     run = run_id or storage.new_run_id()
-    kept = inputs.kept_corpus(spark, data_dir)
-    pairs = C.pair_counts(kept)
+    pairs = flow.saved_pair_counts(inputs.kept_corpus(spark, data_dir))
+    split = J.hot_keys_possible(pairs, GROUP)
     first, second, totals = flow.marginals(pairs)
-    with_c1 = J.join_first_word(pairs, first, GROUP)
-    with_c2 = J.join_second_word(with_c1, second, GROUP)
+    with_c1 = J.join_first_word(pairs, first, GROUP, split=split)
+    with_c2 = J.join_second_word(with_c1, second, GROUP, split=split)
     scored = S.with_llr(J.join_decade_total(with_c2, totals, GROUP))
     top = flow.ranked(scored, GROUP, k)
     stage_lines = [
-        ("counts", C.tagged_counts(kept), stages.tagged_counts_line()),
+        ("counts", tagged_from_pairs(pairs, first, second, totals), stages.tagged_counts_line()),
         ("with_c1", with_c1, stages.with_c1_line()),
         ("with_c2", with_c2, stages.with_c2_line()),
         ("scored", scored, stages.scored_line()),
@@ -151,11 +167,12 @@ def restartable_top_pairs(spark: SparkSession, data_dir: str, state_dir: str | N
     top pairs. A stage counts as done only when Spark committed it; a run
     resumes at the first stage without a committed attempt, rebuilds it and
     every later stage, and never reads a partial attempt. The default state
-    folder is keyed by the input files and ``k``, so rerunning over unchanged
-    inputs resumes, and changed inputs start afresh.
+    folder is keyed by the input files, ``k`` and the library version, so
+    rerunning over unchanged inputs resumes, and changed inputs start afresh.
     """
     sources = [table_path(data_dir, "ngram_records"), table_path(data_dir, "stopword_lines")]
-    state = state_dir or f"{storage.shared_root(spark)}/pairscore/restartable_top_pairs/{storage.input_fingerprint(spark, sources, k)}"
+    fingerprint = storage.input_fingerprint(spark, sources, k, __version__)
+    state = state_dir or f"{storage.shared_root(spark)}/pairscore/restartable_top_pairs/{fingerprint}"
     done = [storage.latest_complete(spark, f"{state}/{name}") is not None for name in STAGE_NAMES]
     first_missing = done.index(False) if False in done else len(STAGE_NAMES)
     fresh = set(STAGE_NAMES[first_missing:])
@@ -179,13 +196,14 @@ def restartable_top_pairs(spark: SparkSession, data_dir: str, state_dir: str | N
     def with_c1() -> DataFrame:
         pairs = pairs_of(counts)
         firsts = C.first_word_counts(pairs, GROUP, count="c12", fanout=True)
-        return J.join_first_word(pairs, firsts, GROUP)
+        return J.join_first_word(pairs, firsts, GROUP, split=J.hot_keys_possible(pairs, GROUP))
 
     c1 = stage("with_c1", with_c1)
 
     def with_c2() -> DataFrame:
-        seconds = C.second_word_counts(pairs_of(counts), GROUP, count="c12", fanout=True)
-        return J.join_second_word(c1, seconds, GROUP)
+        pairs = pairs_of(counts)
+        seconds = C.second_word_counts(pairs, GROUP, count="c12", fanout=True)
+        return J.join_second_word(c1, seconds, GROUP, split=J.hot_keys_possible(pairs, GROUP))
 
     c2 = stage("with_c2", with_c2)
 

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairscore.operators import trends as T
 from pairscore.plans import flow, inputs
+from pairscore.sources import storage
 from pairscore.plans.ranking import TOP_PAIRS_SQL, scored_pairs_sql
 from pairscore.plans.corpus import DECADE_BUCKET_SQL
 
 
 def _top(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flow.top_pairs(inputs.kept_corpus(spark, data_dir))
+    """The top pairs, saved once: they are small (k rows per group) and each
+    trend job reads them more than once."""
+    return storage.save_table(flow.top_pairs(inputs.kept_corpus(spark, data_dir)), "top_pairs")
 
 
 def emerging_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +30,7 @@ def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and rank in every decade for every pair that is ever in a top 100."""
     scored = flow.scored_pairs(inputs.kept_corpus(spark, data_dir))
-    return T.score_history(scored, flow.ranked(scored))
+    return T.score_history(scored, storage.save_table(flow.ranked(scored), "top_pairs"))
 
 
 def strong_pair_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,12 +153,32 @@ def tagged_rows(kept: DataFrame) -> DataFrame:
     return kept.select("lang", "decade", "match_count", F.inline(levels))
 
 
-def current_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The tagged count table as of the newest batch: for each key, the count
-    of the last batch that changed it."""
-    log = source.read_epochs(spark, changes_dir, TAGGED_SCHEMA)
-    keys = ["lang", "decade", "tag", "w1", "w2"]
-    return log.groupBy(*keys).agg(F.max_by("cnt", "epoch").alias("cnt"))
+COUNT_KEYS = ["lang", "decade", "tag", "w1", "w2"]
+
+# Every this many batches the current count table is saved as a snapshot, so
+# reading it never replays more than this many batches of changes.
+SNAPSHOT_EVERY = 20
+
+
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The tagged count table as of the newest batch: the newest snapshot, with
+    each key changed since then taking the count of the last batch that
+    changed it."""
+    snapshots = source.complete_epochs(spark, f"{out_dir}/snapshots")
+    after = snapshots[-1][0] if snapshots else -1
+    log = source.read_epochs(spark, f"{out_dir}/changes", TAGGED_SCHEMA, after=after)
+    if snapshots:
+        base = spark.read.schema(TAGGED_SCHEMA).parquet(snapshots[-1][1]).withColumn("epoch", F.lit(after).cast("long"))
+        log = base.unionByName(log)
+    return log.groupBy(*COUNT_KEYS).agg(F.max_by("cnt", "epoch").alias("cnt")).select(*TAGGED_SCHEMA.fieldNames())
+
+
+def _upsert(spark: SparkSession, out_dir: str, changed: DataFrame, epoch: int, snapshot_every: int) -> None:
+    """Save one batch's changed counts; every ``snapshot_every`` batches also
+    save the whole current table as a snapshot."""
+    source.write_epoch(changed, f"{out_dir}/changes", epoch)
+    if (epoch + 1) % snapshot_every == 0:
+        source.write_epoch(current_counts(spark, out_dir), f"{out_dir}/snapshots", epoch)
 
 
 def _counts_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -168,23 +188,29 @@ def _counts_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     return tagged_rows(kept).groupBy("lang", "decade", "tag", "w1", "w2").agg(F.sum("match_count").alias("cnt"))
 
 
-def streaming_tagged_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_tagged_counts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> DataFrame:
     """Keep the tagged count table current as corpus records stream in.
 
     A stateful aggregation holds the running sums in the state store; each
     batch emits the keys it changed with their new sums, which are upserted
-    into the saved table (a change log per batch, read as the newest value per
-    key). Returns the table after all input.
+    into the saved table: a change log per batch plus a periodic snapshot,
+    read as the newest value per key. Returns the table after all input.
     """
     out = out_dir or storage.job_dir(spark, "streaming_tagged_counts")
     counts = _counts_stream(spark, data_dir, max_files_per_trigger)
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoints/counts")
-        .foreachBatch(lambda df, epoch: source.write_epoch(df, f"{out}/changes", epoch))
+        .foreachBatch(lambda df, epoch: _upsert(spark, out, df, epoch, snapshot_every))
         .trigger(availableNow=True).start()
     )
     _run([query])
-    return current_counts(spark, f"{out}/changes").select(*TAGGED_SCHEMA.fieldNames())
+    return current_counts(spark, out)
 
 
 def top_from_counts(counts: DataFrame, k: int = 100) -> DataFrame:
@@ -196,7 +222,14 @@ def top_from_counts(counts: DataFrame, k: int = 100) -> DataFrame:
     return flow.ranked(S.with_llr(counted), GROUP, k)
 
 
-def streaming_top_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, k: int = 100) -> DataFrame:
+def streaming_top_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    k: int = 100,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> DataFrame:
     """Keep the flagship top pairs current while corpus records stream in.
 
     Each batch upserts its changed counts, then recomputes the top pairs from
@@ -208,8 +241,8 @@ def streaming_top_pairs(spark: SparkSession, data_dir: str, out_dir: str | None
     counts = _counts_stream(spark, data_dir, max_files_per_trigger)
 
     def each_batch(changed: DataFrame, epoch: int) -> None:
-        source.write_epoch(changed, f"{out}/changes", epoch)
-        source.write_epoch(top_from_counts(current_counts(spark, f"{out}/changes"), k), f"{out}/result", epoch)
+        _upsert(spark, out, changed, epoch, snapshot_every)
+        source.write_epoch(top_from_counts(current_counts(spark, out), k), f"{out}/result", epoch)
 
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoints/counts")

@@ -12,8 +12,6 @@ deleted, and a new attempt folder is written next to it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +67,14 @@ def complete_epochs(spark: SparkSession, base: str) -> list[tuple[int, str]]:
     return found
 
 
-def read_epochs(spark: SparkSession, base: str, schema) -> DataFrame:
-    """All committed epochs as one table with an ``epoch`` column."""
-    parts = [spark.read.schema(schema).parquet(path).withColumn("epoch", F.lit(epoch)) for epoch, path in complete_epochs(spark, base)]
-    if not parts:
-        return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0))
-    return reduce(DataFrame.unionByName, parts)
+def read_epochs(spark: SparkSession, base: str, schema, after: int = -1) -> DataFrame:
+    """Committed epochs newer than ``after`` as one table with an ``epoch``
+    column, read in a single scan whatever the number of epochs."""
+    paths = [path for epoch, path in complete_epochs(spark, base) if epoch > after]
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("long"))
+    epoch = F.regexp_extract(F.col("_metadata.file_path"), r"epoch=([0-9]+)", 1).cast("long")
+    return spark.read.schema(schema).parquet(*paths).withColumn("epoch", epoch)
 
 
 def read_latest_epoch(spark: SparkSession, base: str, schema) -> DataFrame:

@@ -164,3 +164,12 @@ def test_stream_restart_counts_each_file_once(spark, small_dir, tmp_path):
     assert resumed == _sorted(counting.tagged_counts(spark, folder))
     ingested = streaming.streaming_ingest_corpus(spark, folder, out + "-ingest")
     assert _sorted(ingested) == _sorted(corpus.parse_records(spark, folder))
+
+
+def test_stream_snapshots_keep_the_table_exact(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "data")
+    _split_corpus(spark, small_dir, folder, 5)
+    out = str(tmp_path / "snap")
+    got = _sorted(streaming.streaming_tagged_counts(spark, folder, out, max_files_per_trigger=1, snapshot_every=2))
+    assert got == _sorted(counting.tagged_counts(spark, folder))
+    assert os.path.isdir(os.path.join(out, "snapshots"))
