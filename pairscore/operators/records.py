@@ -141,9 +141,7 @@ def parse_records(records: DataFrame, keyed: bool = False) -> DataFrame:
     key in 1400..2099 then becomes the year.
     """
     parsed = with_parsed(records, keyed)
-    row = F.struct("lang", "key", F.col("parsed.w1").alias("w1"), F.col("parsed.w2").alias("w2"),
-                   F.col("parsed.year").alias("year"), F.col("parsed.match_count").alias("match_count"))
-    return parsed.select(_kept_if(lambda r: r["w1"].isNotNull(), row))
+    return parsed.select("lang", "key", _kept_if(lambda r: r.isNotNull(), F.col("parsed")))
 
 
 def rejected_records(records: DataFrame, keyed: bool = False) -> DataFrame:

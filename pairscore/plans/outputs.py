@@ -219,29 +219,40 @@ def ingest_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Convert raw corpus records once into a typed table partitioned by language,
     with the records that cannot be parsed saved unchanged in a rejected table.
 
-    Every input record lands in exactly one of the two tables. Each run writes
-    both tables as new committed attempts, so a rerun replaces the content
+    One pass parses every record and one write saves both tables, as the
+    folders ``kind=typed/lang=…`` and ``kind=rejected/lang=…`` of an attempt
+    folder (columns a kind does not use are null there and cost next to
+    nothing in Parquet). Every input record lands in exactly one of the two.
+    Each run writes a new committed attempt, so a rerun replaces the content
     instead of appending to it; :func:`read_ingested` reads the newest one.
     """
     records = inputs.corpus_records(spark, data_dir)
     sources = [table_path(data_dir, "ngram_records")]
     out = out_dir or f"{storage.shared_root(spark)}/pairscore/ingest_corpus/{storage.input_fingerprint(spark, sources)}"
     parsed = P.with_parsed(records)
-    typed = parsed.filter(F.col("parsed").isNotNull()).select("lang", "key", "parsed.*")
-    rejected = parsed.filter(F.col("parsed").isNull()).select(*records.columns)
-    typed.write.partitionBy("lang").parquet(storage.new_attempt(f"{out}/typed"))
-    rejected.write.partitionBy("lang").parquet(storage.new_attempt(f"{out}/rejected"))
+    typed = F.col("parsed").isNotNull()
+    both = parsed.select(
+        F.when(typed, F.lit("typed")).otherwise(F.lit("rejected")).alias("kind"),
+        "lang",
+        "key",
+        F.when(~typed, F.col("value")).alias("value"),
+        F.col("parsed.w1").alias("w1"),
+        F.col("parsed.w2").alias("w2"),
+        F.col("parsed.year").alias("year"),
+        F.col("parsed.match_count").alias("match_count"),
+    )
+    both.write.partitionBy("kind", "lang").parquet(storage.new_attempt(out))
     return read_ingested(spark, out, "typed")
 
 
 def read_ingested(spark: SparkSession, out_dir: str, table: str = "typed") -> DataFrame:
     """The newest complete ``typed`` or ``rejected`` table of an ingest folder."""
-    done = storage.latest_complete(spark, f"{out_dir}/{table}")
+    done = storage.latest_complete(spark, out_dir)
     if done is None:
-        raise FileNotFoundError(f"no complete {table} table under {out_dir}")
-    df = spark.read.parquet(done)
+        raise FileNotFoundError(f"no complete ingest under {out_dir}")
+    df = spark.read.option("basePath", done).parquet(f"{done}/kind={table}")
     if table == "typed":
-        return df.select("lang", "key", "w1", "w2", "year", "match_count")
+        return df.select(*P.PARSED_COLUMNS)
     return df.select("lang", "key", "value")
 
 
