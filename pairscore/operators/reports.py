@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pairscore.operators import records as P
 from pairscore.operators.joins import small_lookup
+from pairscore.sources import storage
 
 GROUP = ["lang", "decade"]
 
@@ -94,10 +95,14 @@ def corpus_profile(kept: DataFrame) -> DataFrame:
     words, and total occurrences.
 
     Exact distinct counts come from the pair counts (one row per distinct
-    pair), then one small aggregation per word position; no aggregate ever
-    holds a whole group's vocabulary in one task.
+    pair, saved once since three aggregations read them), then one
+    aggregation per word position; no aggregate ever holds a whole group's
+    vocabulary in one task.
     """
-    pairs = kept.groupBy(*GROUP, "w1", "w2").agg(F.count(F.lit(1)).alias("records"), F.sum("match_count").alias("n"))
+    pairs = storage.save_table(
+        kept.groupBy(*GROUP, "w1", "w2").agg(F.count(F.lit(1)).alias("records"), F.sum("match_count").alias("n")),
+        "profile_pairs",
+    )
     per_group = pairs.groupBy(*GROUP).agg(
         F.sum("records").alias("records"), F.count(F.lit(1)).alias("distinct_pairs"), F.sum("n").alias("n")
     )
