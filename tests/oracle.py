@@ -11,14 +11,6 @@ import duckdb
 TABLES = ["ngram_records", "yearly_bigrams", "stopword_lines", "stage_lines", "documents"]
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in TABLES:
