@@ -17,7 +17,6 @@ from pairscore.plans import flow, inputs, results
 from pairscore.plans.corpus import DECADE_BUCKET_SQL, STOPWORD_TABLE_SQL, TEXT_TO_BIGRAMS_SQL, VALID_RECORDS_SQL
 from pairscore.plans.counting import LLR_SQL_EXPR
 from pairscore.sources import storage
-from pairscore.sources.stopwords import stopword_table
 
 GROUP = flow.GROUP
 

@@ -24,9 +24,16 @@ from pairscore.sources import stages, storage
 GROUP = flow.GROUP
 
 
-def read_tagged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stage_lines(spark: SparkSession, data_dir: str | None, lines: DataFrame | None) -> DataFrame:
+    """Saved ``(path, line)`` rows: given directly (for example from
+    :func:`pairscore.sources.stages.read_stage_text`), or the data folder's
+    ``stage_lines`` table."""
+    return lines if lines is not None else inputs.stage_lines(spark, data_dir)
+
+
+def read_tagged_counts(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Typed rows of the saved counts lines, told apart by tag."""
-    return stages.read_tagged_counts(inputs.stage_lines(spark, data_dir))
+    return stages.read_tagged_counts(_stage_lines(spark, data_dir, lines))
 
 
 def read_with_c1_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +46,9 @@ def read_with_c2_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.read_with_c2_lines(inputs.stage_lines(spark, data_dir))
 
 
-def read_scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_scored_lines(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Typed rows of the saved score lines."""
-    return stages.read_scored_lines(inputs.stage_lines(spark, data_dir))
+    return stages.read_scored_lines(_stage_lines(spark, data_dir, lines))
 
 
 def _with_fanout(counts: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,20 +81,20 @@ def _write_and_read_back(df: DataFrame, line, path: str, numbers: list[str]) ->
     return stages.parse_pair_lines(written, numbers)
 
 
-def join_first_word_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def join_first_word_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Stage two from saved counts: attach ``c1`` to every ``C12`` row that has a
     ``C1`` row, save the first-join lines and return the saved rows."""
-    pairs, firsts, _, _ = count_tables(read_tagged_counts(spark, data_dir))
+    pairs, firsts, _, _ = count_tables(read_tagged_counts(spark, data_dir, lines))
     joined = _attach(pairs, firsts, [*GROUP, "w1"], J.hot_keys_possible(pairs, GROUP))
     out = out_dir or storage.job_dir(spark, "join_first_word_job")
     rows = joined.select(*GROUP, "w1", "w2", "c12", "c1")
     return _write_and_read_back(rows, stages.with_c1_line(), f"{out}/with-c1", stages.WITH_C1_NUMBERS)
 
 
-def join_second_word_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def join_second_word_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Stage three from saved lines: attach ``c2`` from the counts lines to every
     saved first-join pair, save the second-join lines and return the saved rows."""
-    lines = inputs.stage_lines(spark, data_dir)
+    lines = _stage_lines(spark, data_dir, lines)
     pairs = stages.read_with_c1_lines(lines)
     _, _, seconds, _ = count_tables(stages.read_tagged_counts(lines))
     joined = _attach(pairs, seconds, [*GROUP, "w2"], J.hot_keys_possible(pairs, GROUP))
@@ -108,7 +115,7 @@ def coverage_of_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def score_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Stage four from saved lines: score the second-join pairs with the group
     totals of the counts lines, save the score lines and return the scores.
 
@@ -117,7 +124,7 @@ def score_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     the scores. The totals come from text, so their size is not known in
     advance and the planner decides how to join them.
     """
-    lines = inputs.stage_lines(spark, data_dir)
+    lines = _stage_lines(spark, data_dir, lines)
     pairs = stages.read_with_c2_lines(lines)
     _, _, _, totals = count_tables(stages.read_tagged_counts(lines))
     scored = S.with_llr(J.join_decade_total(pairs, totals, GROUP, bounded=False))
@@ -129,10 +136,12 @@ def score_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return stages.parse_pair_lines(written, ["llr"], to_double)
 
 
-def top_k_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = R.TOP_K) -> DataFrame:
+def top_k_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = R.TOP_K, lines: DataFrame | None = None
+) -> DataFrame:
     """Stage five from saved score lines: the ``k`` best pairs per language and
     decade, written as one ordered report file per language."""
-    scores = read_scored_lines(spark, data_dir)
+    scores = read_scored_lines(spark, data_dir, lines)
     best = R.top_k(scores, GROUP, k).select(*GROUP, "rank", "w1", "w2", "llr")
     out = out_dir or storage.job_dir(spark, "top_k_job")
     saved = results.save(best, f"{out}/top")
@@ -140,13 +149,13 @@ def top_k_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k:
     return saved
 
 
-def top_pairs_from_counts(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> DataFrame:
-    """Restart after stage one: score and rank pairs from saved counts lines only.
+def rank_from_counts(counts: DataFrame, k: int = R.TOP_K) -> DataFrame:
+    """The ``k`` best pairs per language and decade from a tagged count table.
 
     A pair lacking its ``C1``, ``C2`` or ``N`` row, or whose total is not above
     0, is dropped.
     """
-    pairs, firsts, seconds, totals = count_tables(read_tagged_counts(spark, data_dir))
+    pairs, firsts, seconds, totals = count_tables(counts)
     split = J.hot_keys_possible(pairs, GROUP)
     with_c1 = _attach(pairs, firsts, [*GROUP, "w1"], split)
     with_c2 = _attach(with_c1, seconds, [*GROUP, "w2"], split)
@@ -154,10 +163,16 @@ def top_pairs_from_counts(spark: SparkSession, data_dir: str, k: int = R.TOP_K)
     return flow.ranked(S.with_llr(counted), GROUP, k)
 
 
-def total_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pairs_from_counts(spark: SparkSession, data_dir: str, k: int = R.TOP_K, lines: DataFrame | None = None) -> DataFrame:
+    """Restart after stage one: score and rank pairs from saved counts lines
+    only, without reading the corpus again."""
+    return rank_from_counts(read_tagged_counts(spark, data_dir, lines), k)
+
+
+def total_coverage_report(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Per language and decade of the saved counts: the totals found, the largest
     total, whether it is usable (above 0), and how many pairs it covers."""
-    counts = read_tagged_counts(spark, data_dir).filter(F.col("tag").isin("C12", "N"))
+    counts = read_tagged_counts(spark, data_dir, lines).filter(F.col("tag").isin("C12", "N"))
     is_n = F.col("tag") == "N"
     per_group = counts.groupBy(*GROUP).agg(
         F.count_if(is_n).alias("totals"),

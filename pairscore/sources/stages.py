@@ -41,8 +41,14 @@ def read_stage_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_of(path: Column) -> Column:
-    """The STAGE part of a ``LANG/RUN/STAGE/FILE`` path."""
-    return F.get(F.split(path, "/"), 2)
+    """The STAGE part of a ``LANG/RUN/STAGE/FILE`` path.
+
+    Folder names written as ``stage=with_c1`` (partitioned writes) and
+    ``with-c1`` name the same stage, so a ``name=`` prefix is dropped and
+    underscores read as hyphens.
+    """
+    part = F.get(F.split(path, "/"), 2)
+    return F.translate(F.regexp_replace(part, "^[A-Za-z_]+=", ""), "_", "-")
 
 
 def lines_of_stage(lines: DataFrame, stage: str) -> DataFrame:

@@ -13,17 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from pairscore.operators import joins as J
 from pairscore.operators import records as P
-from pairscore.operators import scoring as S
-from pairscore.plans import flow, inputs
-from pairscore.plans.saved_stages import count_tables
+from pairscore.plans import inputs
+from pairscore.plans.saved_stages import rank_from_counts
 from pairscore.sources import storage
 from pairscore.sources.stopwords import stopword_table
 from pairscore.streaming import source
 
-GROUP = flow.GROUP
-
 TAGGED_SCHEMA = StructType(
     [
         StructField("lang", StringType()),
@@ -213,15 +209,6 @@ def streaming_tagged_counts(
     return current_counts(spark, out)
 
 
-def top_from_counts(counts: DataFrame, k: int = 100) -> DataFrame:
-    """Top pairs per language and decade from a complete tagged count table."""
-    pairs, firsts, seconds, totals = count_tables(counts)
-    with_c1 = J.attach_counts(pairs, firsts, [*GROUP, "w1"])
-    with_c2 = J.attach_counts(with_c1, seconds, [*GROUP, "w2"])
-    counted = J.join_decade_total(with_c2, totals, GROUP)
-    return flow.ranked(S.with_llr(counted), GROUP, k)
-
-
 def streaming_top_pairs(
     spark: SparkSession,
     data_dir: str,
@@ -242,7 +229,7 @@ def streaming_top_pairs(
 
     def each_batch(changed: DataFrame, epoch: int) -> None:
         _upsert(spark, out, changed, epoch, snapshot_every)
-        source.write_epoch(top_from_counts(current_counts(spark, out), k), f"{out}/result", epoch)
+        source.write_epoch(rank_from_counts(current_counts(spark, out), k), f"{out}/result", epoch)
 
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoints/counts")

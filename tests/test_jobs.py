@@ -173,3 +173,20 @@ def test_stream_snapshots_keep_the_table_exact(spark, small_dir, tmp_path):
     got = _sorted(streaming.streaming_tagged_counts(spark, folder, out, max_files_per_trigger=1, snapshot_every=2))
     assert got == _sorted(counting.tagged_counts(spark, folder))
     assert os.path.isdir(os.path.join(out, "snapshots"))
+
+
+def test_restarting_from_a_runs_saved_stages_gives_the_flagship(spark, small_dir, tmp_path):
+    from pairscore.plans import saved_stages
+    from pairscore.sources.stages import read_stage_text
+
+    base = str(tmp_path / "runs")
+    outputs.run_output_layout(spark, small_dir, base_dir=base, run_id="run-a")
+    lines = read_stage_text(spark, base)
+    flagship = ranking.top_pairs(spark, small_dir, out_dir=str(tmp_path / "top"))
+    from_counts = saved_stages.top_pairs_from_counts(spark, small_dir, lines=lines)
+    assert _sorted(from_counts) == _sorted(flagship)
+    top_only = saved_stages.top_k_job(spark, small_dir, out_dir=str(tmp_path / "k"), lines=lines)
+    want = flagship.select("lang", "decade", "rank", "w1", "w2")
+    assert _sorted(top_only.select("lang", "decade", "rank", "w1", "w2")) == _sorted(want)
+    with_c1 = saved_stages.join_first_word_job(spark, small_dir, out_dir=str(tmp_path / "c1"), lines=lines)
+    assert with_c1.count() == counting.pair_counts(spark, small_dir).count()
