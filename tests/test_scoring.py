@@ -136,3 +136,17 @@ def test_coverage_without_a_total(kept):
     assert totals.count() == 2
     got = coverage_of_totals(pairs, totals).agg(F.sum("pairs_with_total"), F.sum("pairs_without_total")).first()
     assert tuple(got) == (6, 2)
+
+
+def test_sketched_top_pairs_report_exact_counts(kept):
+    from pairscore.operators.sketches import approx_top_pairs
+
+    exact = {(r["lang"], r["decade"], r["w1"], r["w2"]): r for r in flow.scored_pairs(kept).collect()}
+    few = approx_top_pairs(kept, candidate_buckets=2).collect()
+    assert 0 < len(few) <= 2 * 3
+    for r in few:
+        e = exact[(r["lang"], r["decade"], r["w1"], r["w2"])]
+        assert (r["c12"], r["c1"], r["c2"], r["n"]) == (e["c12"], e["c1"], e["c2"], e["n"])
+        assert r["llr"] == pytest.approx(e["llr"])
+    full = approx_top_pairs(kept).collect()
+    assert sorted(full) == sorted(flow.top_pairs(kept).collect())
