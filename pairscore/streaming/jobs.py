@@ -160,11 +160,11 @@ def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The tagged count table as of the newest batch: the newest snapshot, with
     each key changed since then taking the count of the last batch that
     changed it."""
-    snapshots = source.complete_epochs(spark, f"{out_dir}/snapshots")
-    after = snapshots[-1][0] if snapshots else -1
+    snapshot = source.latest_complete_epoch(spark, f"{out_dir}/snapshots")
+    after = snapshot[0] if snapshot else -1
     log = source.read_epochs(spark, f"{out_dir}/changes", TAGGED_SCHEMA, after=after)
-    if snapshots:
-        base = spark.read.schema(TAGGED_SCHEMA).parquet(snapshots[-1][1]).withColumn("epoch", F.lit(after).cast("long"))
+    if snapshot:
+        base = spark.read.schema(TAGGED_SCHEMA).parquet(snapshot[1]).withColumn("epoch", F.lit(after).cast("long"))
         log = base.unionByName(log)
     return log.groupBy(*COUNT_KEYS).agg(F.max_by("cnt", "epoch").alias("cnt")).select(*TAGGED_SCHEMA.fieldNames())
 

@@ -56,21 +56,36 @@ def write_epoch(df: DataFrame, base: str, epoch: int) -> None:
     df.write.parquet(storage.new_attempt(folder))
 
 
-def complete_epochs(spark: SparkSession, base: str) -> list[tuple[int, str]]:
-    """``(epoch, folder)`` of every committed epoch, oldest first."""
+def _epoch_numbers(spark: SparkSession, base: str) -> list[int]:
+    """Epoch numbers that have a folder, oldest first (one listing call)."""
+    return sorted(int(name.split("=", 1)[1]) for name in storage.list_dirs(spark, base) if name.startswith("epoch="))
+
+
+def complete_epochs(spark: SparkSession, base: str, after: int = -1) -> list[tuple[int, str]]:
+    """``(epoch, folder)`` of every committed epoch newer than ``after``, oldest
+    first. Only those epochs' folders are checked for a commit marker."""
     found = []
-    for name in storage.list_dirs(spark, base):
-        if name.startswith("epoch="):
-            done = storage.latest_complete(spark, f"{base.rstrip('/')}/{name}")
+    for epoch in _epoch_numbers(spark, base):
+        if epoch > after:
+            done = storage.latest_complete(spark, _epoch_dir(base, epoch))
             if done is not None:
-                found.append((int(name.split("=", 1)[1]), done))
+                found.append((epoch, done))
     return found
 
 
+def latest_complete_epoch(spark: SparkSession, base: str) -> tuple[int, str] | None:
+    """The newest committed epoch, found by checking folders newest first."""
+    for epoch in reversed(_epoch_numbers(spark, base)):
+        done = storage.latest_complete(spark, _epoch_dir(base, epoch))
+        if done is not None:
+            return epoch, done
+    return None
+
+
 def read_epochs(spark: SparkSession, base: str, schema, after: int = -1) -> DataFrame:
     """Committed epochs newer than ``after`` as one table with an ``epoch``
     column, read in a single scan whatever the number of epochs."""
-    paths = [path for epoch, path in complete_epochs(spark, base) if epoch > after]
+    paths = [path for _, path in complete_epochs(spark, base, after)]
     if not paths:
         return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("long"))
     epoch = F.regexp_extract(F.col("_metadata.file_path"), r"epoch=([0-9]+)", 1).cast("long")
@@ -79,7 +94,7 @@ def read_epochs(spark: SparkSession, base: str, schema, after: int = -1) -> Data
 
 def read_latest_epoch(spark: SparkSession, base: str, schema) -> DataFrame:
     """The newest committed epoch, or an empty table before the first batch."""
-    epochs = complete_epochs(spark, base)
-    if not epochs:
+    latest = latest_complete_epoch(spark, base)
+    if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(epochs[-1][1])
+    return spark.read.schema(schema).parquet(latest[1])
