@@ -137,8 +137,8 @@ def parse_records(records: DataFrame, keyed: bool = False) -> DataFrame:
     records that can be read. Repeated records stay repeated.
 
     With ``keyed=True`` the record key, in decimal, is the first token before
-    those of the value, which is how the original batch job read its input: a
-    key in 1400..2099 then becomes the year.
+    those of the value, for corpora whose keys carry data: a key in 1400..2099
+    then becomes the year and shifts the other numbers.
     """
     parsed = with_parsed(records, keyed)
     return parsed.select("lang", "key", _kept_if(lambda r: r.isNotNull(), F.col("parsed")))

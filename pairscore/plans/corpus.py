@@ -58,8 +58,8 @@ def text_to_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.text_to_bigrams(inputs.documents(spark, data_dir))
 
 
-# Reference SQL (DuckDB) stating what the record-level jobs return, over views
-# named like the input tables. Tests compare the Spark jobs with it.
+# What the record-level jobs return, stated as DuckDB SQL over views named like
+# the input tables. Tests compare the Spark jobs with it.
 
 def _parsed_records_sql(keyed: bool) -> str:
     tokens = r"""list_filter(regexp_split_to_array(

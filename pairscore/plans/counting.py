@@ -82,8 +82,8 @@ def llr_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*GROUP, "w1", "w2", "llr")
 
 
-# Reference SQL (DuckDB) for the counting and scoring jobs. The marginals are
-# window sums over the pair counts, which states the same numbers as the joins.
+# What the counting and scoring jobs return, stated as DuckDB SQL. The marginals
+# are window sums over the pair counts, which state the same numbers as the joins.
 
 
 PAIR_COUNTS_SQL = f"""

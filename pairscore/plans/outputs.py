@@ -256,7 +256,7 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str = "typed") -> Da
     return df.select("lang", "key", "value")
 
 
-# Reference SQL (DuckDB) for the saving jobs: what they return.
+# What the saving jobs return, stated as DuckDB SQL.
 
 COUNTS_JOB_SQL = TAGGED_COUNTS_SQL
 

@@ -122,7 +122,7 @@ def top_partners_per_word(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return best.select(*GROUP, "w1", "rank", "w2", "c12", "llr")
 
 
-# Reference SQL (DuckDB) for the ranking jobs, built over any query of kept,
+# What the ranking jobs return, stated as DuckDB SQL built over any query of kept,
 # dated rows. Marginals are window sums over the pair counts.
 
 

@@ -37,7 +37,7 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return REP.corpus_profile(inputs.kept_corpus(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the reports.
+# What the reports return, stated as DuckDB SQL.
 
 _STOPPED_SQL = f"""
 WITH parsed AS ({PARSED_RECORDS_SQL}), stop AS ({STOPWORD_TABLE_SQL})

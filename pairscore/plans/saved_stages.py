@@ -192,8 +192,8 @@ def total_coverage_report(spark: SparkSession, data_dir: str, lines: DataFrame |
     )
 
 
-# Reference SQL (DuckDB) for the saved-stage readers and jobs, over the view
-# stage_lines(path, line).
+# What the saved-stage readers and jobs return, stated as DuckDB SQL over the
+# view stage_lines(path, line).
 
 _FIELDS = "string_split(regexp_replace(line, '\\t+$', ''), chr(9))"
 _INT = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS {1}) END"

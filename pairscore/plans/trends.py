@@ -38,7 +38,7 @@ def strong_pair_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.strong_pair_clusters(_top(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the trend jobs.
+# What the trend jobs return, stated as DuckDB SQL.
 
 EMERGING_PAIRS_SQL = f"""
 WITH top AS ({TOP_PAIRS_SQL})

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -86,7 +86,7 @@ def _folder(data_root: str, scale: str) -> str:
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_matches_expected_sql(spark, data_root, scale, job, sql):
     folder = _folder(data_root, scale)
     ok, detail = oracle.compare(job(spark, folder), sql, folder)
     assert ok, detail
