@@ -27,10 +27,6 @@ QUANTILE_ACCURACY = 10_000
 # Buckets per group for the hashed pair-count sketch.
 PAIR_SKETCH_WIDTH = 1 << 22
 
-# Heaviest sketch buckets per group whose pairs are counted exactly. The
-# broadcast candidate table holds at most this many rows per group.
-CANDIDATE_BUCKETS = 2_000
-
 
 def approx_vocabulary(kept: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated numbers of distinct first words, second words and ordered pairs
@@ -49,42 +45,40 @@ def approx_score_quantiles(scored: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     return per_group.select(*GROUP, F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
 
 
-def approx_top_pairs(
-    kept: DataFrame, k: int = R.TOP_K, width: int = PAIR_SKETCH_WIDTH, candidate_buckets: int = CANDIDATE_BUCKETS
-) -> DataFrame:
-    """Top pairs per group, counting only candidate pairs picked by a sketch.
+def approx_top_pairs(kept: DataFrame, k: int = R.TOP_K, width: int = PAIR_SKETCH_WIDTH) -> DataFrame:
+    """Top pairs per group scored from sketched pair counts.
 
     One pass over the kept rows computes the exact marginals (``c1``, ``c2``,
-    ``n``) and a one-row count-min sketch of the pair counts: ``width`` hashed
-    buckets per group, so its size does not grow with the vocabulary. The
-    ``candidate_buckets`` heaviest buckets of each group (a bounded table,
-    broadcast) select the candidate rows in a second pass; only those pairs
-    get exact counts and scores. The full pair table is never built.
-
-    The trade: a pair outside the heavy buckets is never scored, so a rare
-    pair with a high score can be missed. On large corpora the best pairs
-    have large counts and sit in heavy buckets; every returned count and
-    score is exact.
+    ``n``) and a one-row count-min sketch of the pair counts: ``width``
+    hashed buckets per group, so the pair-count state is bounded by the
+    bucket count instead of the number of distinct pairs. Every record then
+    takes its bucket's sum as the estimate of its pair's count (it can only
+    over-count, through pairs that share the bucket, and is capped by the
+    exact marginals) and is scored with it. A dense-rank top-k keeps every
+    record of the k best pairs, which are then deduplicated. No pair is left
+    out and the pair table is never built; the estimates are the trade.
     """
     bucket = F.pmod(F.xxhash64("w1", "w2"), F.lit(width))
     keyed = kept.select(*GROUP, "w1", "w2", "match_count", bucket.alias("bucket"))
     g = [F.col(c) for c in GROUP]
     sets = [[*g, F.col("bucket")], [*g, F.col("w1")], [*g, F.col("w2")], g]
     levels = keyed.groupingSets(sets, *g, F.col("bucket"), F.col("w1"), F.col("w2")).agg(
-        F.sum("match_count").alias("cnt"), F.grouping_id().alias("_level")
+        F.sum("match_count").alias("cnt"), F.count(F.lit(1)).alias("fanout"), F.grouping_id().alias("_level")
     )
     # grouping_id over (lang, decade, bucket, w1, w2): 3 = bucket, 5 = w1, 6 = w2, 7 = total.
-    sketch = levels.filter(F.col("_level") == 3).select(*GROUP, "bucket", "cnt")
-    firsts = levels.filter(F.col("_level") == 5).select(*GROUP, "w1", F.col("cnt").alias("c1"))
-    seconds = levels.filter(F.col("_level") == 6).select(*GROUP, "w2", F.col("cnt").alias("c2"))
+    sketch = levels.filter(F.col("_level") == 3).select(*GROUP, "bucket", F.col("cnt").alias("c12_est"))
+    firsts = levels.filter(F.col("_level") == 5).select(*GROUP, "w1", F.col("cnt").alias("c1"), "fanout")
+    seconds = levels.filter(F.col("_level") == 6).select(*GROUP, "w2", F.col("cnt").alias("c2"), "fanout")
     totals = levels.filter(F.col("_level") == 7).select(*GROUP, F.col("cnt").alias("n"))
-    by_weight = Window.partitionBy(*GROUP).orderBy(F.col("cnt").desc(), F.col("bucket"))
-    heaviest = sketch.withColumn("_r", F.row_number().over(by_weight)).filter(F.col("_r") <= candidate_buckets)
-    heavy = F.broadcast(heaviest.select(*GROUP, "bucket"))
-    candidates = keyed.join(heavy, [*GROUP, "bucket"], "left_semi")
-    pairs = candidates.groupBy(*GROUP, "w1", "w2").agg(F.sum("match_count").alias("c12"))
-    counted = J.join_decade_total(
-        J.attach_counts(J.attach_counts(pairs, firsts, [*GROUP, "w1"]), seconds, [*GROUP, "w2"]), totals, GROUP
-    )
-    scored = counted.withColumn("llr", scores.llr(F.col("c12"), F.col("c1"), F.col("c2"), F.col("n")))
-    return R.top_k(scored, GROUP, k).select(*GROUP, "rank", "w1", "w2", "c12", "c1", "c2", "n", "llr")
+    records = keyed.select(*GROUP, "w1", "w2", "bucket")
+    split = J.hot_keys_possible(records, GROUP)
+    records = records.join(sketch, [*GROUP, "bucket"])
+    records = J.attach_counts(records, firsts, [*GROUP, "w1"], fanout="fanout", split=split)
+    records = J.attach_counts(records, seconds, [*GROUP, "w2"], fanout="fanout", split=split)
+    records = J.join_decade_total(records, totals, GROUP)
+    c12 = F.least("c12_est", "c1", "c2")
+    est = records.withColumn("c12", c12).withColumn("llr", scores.llr(F.col("c12"), F.col("c1"), F.col("c2"), F.col("n")))
+    order = [scores.rank_score(F.col("llr")).desc(), F.col("w1"), F.col("w2")]
+    best = est.withColumn("_dr", F.dense_rank().over(Window.partitionBy(*GROUP).orderBy(*order))).filter(F.col("_dr") <= k)
+    distinct = best.select(*GROUP, "w1", "w2", "c12", "c1", "c2", "n", "llr").distinct()
+    return R.top_k(distinct, GROUP, k).select(*GROUP, "rank", "w1", "w2", "c12", "c1", "c2", "n", "llr")
