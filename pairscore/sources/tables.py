@@ -77,12 +77,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large input comes in many file splits and is left alone. A small table
     stored as one row group would otherwise be parsed by a single task, so it
-    is hashed over the cores first (on all columns: deterministic on retry, and
-    unlike round-robin it needs no sort).
+    is dealt round-robin over the cores first. Round-robin keeps the tasks even
+    however many copies of one record there are (hashing would send all copies
+    to one task), and Spark sorts each input split first so that a retried task
+    deals the same rows again.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *df.columns)
+        return df.repartition(cores)
     return df
 
 
