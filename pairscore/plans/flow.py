@@ -6,15 +6,18 @@
 
 The pair counts feed four consumers (the two marginals, the total and the
 first join), so they are aggregated once and saved under the shared folder;
-everything after that is one lazy plan over the saved table. The marginal
-joins split hot words off to a broadcast join (see
-:mod:`pairscore.operators.joins`), the group totals are broadcast, and top-k
+everything after that is one lazy plan over the saved table. When a group
+is large enough to hold a hot word, the marginals are attached by joins that
+split hot words off to a broadcast join (see :mod:`pairscore.operators.joins`);
+otherwise every word's pairs are few enough for a window sum, which needs no
+separate aggregation or join. The group totals are broadcast, and top-k
 limits each task's output before the final shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from pairscore.operators import counts as C
 from pairscore.operators import joins as J
@@ -71,12 +74,30 @@ def counted_pairs(rows: DataFrame, group: list[str] = GROUP, **join_options) ->
     if "split" not in join_options:
         threshold = join_options.get("hot_rows", J.HOT_KEY_ROWS)
         join_options = {**join_options, "split": J.hot_keys_possible(pairs, group, threshold)}
+    if not join_options["split"]:
+        return _counted_by_windows(pairs, group)
     first, second, totals = marginals(pairs, group)
     with_c1 = J.join_first_word(pairs, first, group, **join_options)
     with_c2 = J.join_second_word(with_c1, second, group, **join_options)
     return J.join_decade_total(with_c2, totals, group)
 
 
+def _counted_by_windows(pairs: DataFrame, group: list[str]) -> DataFrame:
+    """Attach ``c1`` and ``c2`` as window sums over the shuffled pair counts.
+
+    Used only when no group holds more than the hot-word threshold of pairs,
+    so no word's window holds more rows than that: the window buffer per key
+    is bounded. Each marginal then costs one shuffle and one sort, with no
+    separate aggregation or join; the group totals are still a broadcast.
+    """
+    by_first = Window.partitionBy(*group, "w1")
+    by_second = Window.partitionBy(*group, "w2")
+    with_c1 = pairs.withColumn("c1", F.sum("c12").over(by_first))
+    with_c2 = with_c1.withColumn("c2", F.sum("c12").over(by_second))
+    totals = C.decade_totals(pairs, group, count="c12")
+    return J.join_decade_total(with_c2, totals, group)
+
+
 def scored_pairs(rows: DataFrame, group: list[str] = GROUP, **join_options) -> DataFrame:
     """Every pair of a group with its counts and G² score ``llr``."""
     return S.with_llr(counted_pairs(rows, group, **join_options))
