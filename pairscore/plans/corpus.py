@@ -29,7 +29,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_corpus_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus records with exact repeats removed."""
-    return P.dedupe_records(inputs.corpus_records(spark, data_dir))
+    return P.dedupe_records(inputs.corpus_records(spark, data_dir, spread_small=False))
 
 
 def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def _stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: records read, repeated, parsed, rejected and kept."""
-    return REP.parse_quality(inputs.corpus_records(spark, data_dir), _stop(spark, data_dir))
+    return REP.parse_quality(inputs.corpus_records(spark, data_dir, spread_small=False), _stop(spark, data_dir))
 
 
 def stopword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
