@@ -111,3 +111,30 @@ def corpus_profile(kept: DataFrame) -> DataFrame:
     return per_group.join(firsts, GROUP).join(seconds, GROUP).select(
         *GROUP, "records", "distinct_pairs", "first_words", "second_words", "n"
     )
+
+
+def vocabulary_turnover(kept: DataFrame) -> DataFrame:
+    """Per language and decade whose previous decade also has kept pairs: the
+    distinct words of the decade's kept pairs (either position), how many of
+    them are new since the previous decade, and how many of the previous
+    decade's words are gone."""
+    words = kept.select("lang", "decade", F.explode(F.array("w1", "w2")).alias("word")).distinct()
+    words = storage.save_table(words, "decade_words")
+    previous = words.select("lang", (F.col("decade") + 10).alias("decade"), "word")
+    groups = words.select("lang", "decade").distinct()
+    both = groups.join(previous.select("lang", "decade").distinct(), ["lang", "decade"])
+    new = words.join(previous, ["lang", "decade", "word"], "left_anti").groupBy("lang", "decade").agg(F.count(F.lit(1)).alias("new_words"))
+    lost = previous.join(words, ["lang", "decade", "word"], "left_anti").groupBy("lang", "decade").agg(F.count(F.lit(1)).alias("lost_words"))
+    sizes = words.groupBy("lang", "decade").agg(F.count(F.lit(1)).alias("words"))
+    return (
+        both.join(sizes, ["lang", "decade"])
+        .join(new, ["lang", "decade"], "left")
+        .join(lost, ["lang", "decade"], "left")
+        .select(
+            "lang",
+            "decade",
+            "words",
+            F.coalesce("new_words", F.lit(0).cast("bigint")).alias("new_words"),
+            F.coalesce("lost_words", F.lit(0).cast("bigint")).alias("lost_words"),
+        )
+    )

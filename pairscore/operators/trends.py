@@ -118,3 +118,15 @@ def strong_pair_clusters(top: DataFrame) -> DataFrame:
     """
     edges = top.select("lang", "decade", "w1", "w2")
     return edges.groupBy("lang", "decade").applyInPandas(_components, CLUSTER_SCHEMA)
+
+
+def year_series(kept: DataFrame, top: DataFrame) -> DataFrame:
+    """Yearly pair counts of every pair that reaches any top list of its language.
+
+    The tracked pairs are a top-k result (k rows per group) and are broadcast,
+    so the kept rows are filtered where they are read and only the tracked
+    pairs' rows reach the shuffle.
+    """
+    tracked = F.broadcast(top.select("lang", "w1", "w2").distinct())
+    rows = kept.join(tracked, ["lang", "w1", "w2"], "left_semi")
+    return rows.groupBy("lang", "w1", "w2", "year", "decade").agg(F.sum("match_count").alias("c12"))

@@ -37,6 +37,12 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return REP.corpus_profile(inputs.kept_corpus(spark, data_dir))
 
 
+def vocabulary_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and decade: distinct words of the kept pairs, and how many
+    appeared or disappeared since the previous decade."""
+    return REP.vocabulary_turnover(inputs.kept_corpus(spark, data_dir))
+
+
 # What the reports return, stated as DuckDB SQL.
 
 _STOPPED_SQL = f"""
@@ -78,3 +84,17 @@ SELECT lang, decade, count(*) AS records, count(DISTINCT (w1, w2)) AS distinct_p
        CAST(sum(match_count) AS BIGINT) AS n
 FROM ({DECADE_BUCKET_SQL}) GROUP BY lang, decade
 """
+
+VOCABULARY_TURNOVER_SQL = f"""
+WITH kept AS ({DECADE_BUCKET_SQL}),
+words AS (SELECT DISTINCT lang, decade, w1 AS word FROM kept UNION SELECT DISTINCT lang, decade, w2 FROM kept),
+groups AS (SELECT DISTINCT lang, decade FROM words)
+SELECT g.lang, g.decade,
+       (SELECT count(*) FROM words w WHERE w.lang = g.lang AND w.decade = g.decade) AS words,
+       (SELECT count(*) FROM words w WHERE w.lang = g.lang AND w.decade = g.decade
+          AND NOT EXISTS (SELECT 1 FROM words p WHERE p.lang = w.lang AND p.decade = w.decade - 10 AND p.word = w.word)) AS new_words,
+       (SELECT count(*) FROM words p WHERE p.lang = g.lang AND p.decade = g.decade - 10
+          AND NOT EXISTS (SELECT 1 FROM words w WHERE w.lang = p.lang AND w.decade = p.decade + 10 AND w.word = p.word)) AS lost_words
+FROM groups g
+WHERE EXISTS (SELECT 1 FROM groups p WHERE p.lang = g.lang AND p.decade = g.decade - 10)
+"""

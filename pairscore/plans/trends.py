@@ -33,6 +33,13 @@ def pair_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.score_history(scored, storage.save_table(flow.ranked(scored), "top_pairs"))
 
 
+def pair_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly counts of every pair that is ever in a decade's top 100, to tell
+    steady collocations from one-year bursts."""
+    kept = inputs.kept_corpus(spark, data_dir)
+    return T.year_series(kept, _top(spark, data_dir))
+
+
 def strong_pair_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of words linked through each decade's top pairs."""
     return T.strong_pair_clusters(_top(spark, data_dir))
@@ -75,3 +82,11 @@ reach(lang, decade, word, other) AS (
 SELECT lang, decade, word, min(other) AS cluster, CAST(count(DISTINCT other) AS INTEGER) AS size
 FROM reach GROUP BY lang, decade, word
 """
+
+PAIR_YEAR_SERIES_SQL = f"""
+WITH top AS ({TOP_PAIRS_SQL}), kept AS ({DECADE_BUCKET_SQL}),
+tracked AS (SELECT DISTINCT lang, w1, w2 FROM top)
+SELECT k.lang, k.w1, k.w2, k.year, k.decade, CAST(sum(k.match_count) AS BIGINT) AS c12
+FROM kept k JOIN tracked t ON k.lang = t.lang AND k.w1 = t.w1 AND k.w2 = t.w2
+GROUP BY k.lang, k.w1, k.w2, k.year, k.decade
+"""

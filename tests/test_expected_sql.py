@@ -65,6 +65,8 @@ CASES = [
     (trends.rank_changes, trends.RANK_CHANGES_SQL),
     (trends.pair_score_history, trends.PAIR_SCORE_HISTORY_SQL),
     (trends.strong_pair_clusters, trends.STRONG_PAIR_CLUSTERS_SQL),
+    (trends.pair_year_series, trends.PAIR_YEAR_SERIES_SQL),
+    (reports.vocabulary_turnover, reports.VOCABULARY_TURNOVER_SQL),
     (streaming.streaming_ingest_corpus, corpus.PARSED_RECORDS_SQL),
     (streaming.streaming_parse_quality, reports.PARSE_QUALITY_REPORT_SQL),
     (streaming.streaming_tagged_counts, counting.TAGGED_COUNTS_SQL),
