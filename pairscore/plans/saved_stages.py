@@ -36,6 +36,13 @@ def read_tagged_counts(spark: SparkSession, data_dir: str, lines: DataFrame | No
     return stages.read_tagged_counts(_stage_lines(spark, data_dir, lines))
 
 
+def parsed_counts(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """The saved counts lines parsed once and saved by tag, for jobs that read
+    the pair, marginal and total rows separately: the text is parsed a single
+    time, and each reader scans only its tag's folder."""
+    return storage.save_table(read_tagged_counts(spark, data_dir, lines), "parsed_counts", partition_by=["tag"])
+
+
 def read_with_c1_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the saved first-join lines."""
     return stages.read_with_c1_lines(inputs.stage_lines(spark, data_dir))
@@ -84,7 +91,7 @@ def _write_and_read_back(df: DataFrame, line, path: str, numbers: list[str]) ->
 def join_first_word_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Stage two from saved counts: attach ``c1`` to every ``C12`` row that has a
     ``C1`` row, save the first-join lines and return the saved rows."""
-    pairs, firsts, _, _ = count_tables(read_tagged_counts(spark, data_dir, lines))
+    pairs, firsts, _, _ = count_tables(parsed_counts(spark, data_dir, lines))
     joined = _attach(pairs, firsts, [*GROUP, "w1"], J.hot_keys_possible(pairs, GROUP))
     out = out_dir or storage.job_dir(spark, "join_first_word_job")
     rows = joined.select(*GROUP, "w1", "w2", "c12", "c1")
@@ -166,7 +173,7 @@ def rank_from_counts(counts: DataFrame, k: int = R.TOP_K) -> DataFrame:
 def top_pairs_from_counts(spark: SparkSession, data_dir: str, k: int = R.TOP_K, lines: DataFrame | None = None) -> DataFrame:
     """Restart after stage one: score and rank pairs from saved counts lines
     only, without reading the corpus again."""
-    return rank_from_counts(read_tagged_counts(spark, data_dir, lines), k)
+    return rank_from_counts(parsed_counts(spark, data_dir, lines), k)
 
 
 def total_coverage_report(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:

@@ -114,14 +114,18 @@ def latest_complete(spark: SparkSession, stage_dir: str) -> str | None:
     return None
 
 
-def save_table(df, name: str):
+def save_table(df, name: str, partition_by: list[str] | None = None):
     """Write ``df`` once as Parquet into a new folder under the shared root and
     return the saved table.
 
     This cuts the lineage: later stages read the saved rows instead of
     recomputing them, and a lost executor costs a re-read, not a re-run of
-    everything upstream.
+    everything upstream. With ``partition_by``, readers that filter on those
+    columns read only the matching folders.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
