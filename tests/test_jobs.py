@@ -190,3 +190,17 @@ def test_restarting_from_a_runs_saved_stages_gives_the_flagship(spark, small_dir
     assert _sorted(top_only.select("lang", "decade", "rank", "w1", "w2")) == _sorted(want)
     with_c1 = saved_stages.join_first_word_job(spark, small_dir, out_dir=str(tmp_path / "c1"), lines=lines)
     assert with_c1.count() == counting.pair_counts(spark, small_dir).count()
+
+
+def test_empty_corpus_gives_empty_results(spark, small_dir, tmp_path):
+    from pairscore.sources.tables import NGRAM_RECORDS
+
+    folder = str(tmp_path / "empty")
+    spark.createDataFrame([], NGRAM_RECORDS).write.parquet(os.path.join(folder, "ngram_records.parquet"))
+    read_table(spark, small_dir, "stopword_lines").write.parquet(os.path.join(folder, "stopword_lines.parquet"))
+    assert ranking.top_pairs(spark, folder, out_dir=str(tmp_path / "top")).count() == 0
+    assert counting.tagged_counts(spark, folder).count() == 0
+    assert reports.parse_quality_report(spark, folder).count() == 0
+    assert reports.corpus_profile(spark, folder).count() == 0
+    assert sketches.approx_top_pairs(spark, folder).count() == 0
+    assert streaming.streaming_top_pairs(spark, folder, str(tmp_path / "stream")).count() == 0
