@@ -151,3 +151,15 @@ def test_sketched_top_pairs_never_under_count(kept):
         assert e["c12"] <= r["c12"] <= min(e["c1"], e["c2"])
     wide = approx_top_pairs(kept).collect()
     assert sorted(wide) == sorted(flow.top_pairs(kept).collect())
+
+
+def test_one_hot_word_takes_the_broadcast_path(spark):
+    # Made-up counts: "," precedes 200 different words; 40 other pairs are rare.
+    rows = [("en", 1990, ",", f"w{i}", 1 + i % 7) for i in range(200)]
+    rows += [("en", 1990, f"a{i}", f"w{i % 13}", 2 + i % 3) for i in range(40)]
+    rows += [("en", 2000, "x", "y", 4), ("en", 2000, "x", "z", 1)]
+    kept = spark.createDataFrame(rows, "lang string, decade int, w1 string, w2 string, match_count long")
+    windows = flow.top_pairs(kept, k=30).collect()
+    hot = flow.top_pairs(kept, k=30, hot_rows=50).collect()
+    assert sorted(windows) == sorted(hot)
+    assert len(windows) == 32
