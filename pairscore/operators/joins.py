@@ -13,9 +13,11 @@ marginal joins here therefore split the keys in two:
 
 The broadcast side has a proven bound: at most ``max_hot_keys`` rows. Hot
 keys beyond that bound still take the shuffle join, so the result is always
-exact; only their balance suffers. (The bound needs no sort: a key has more
-than ``hot_rows`` pairs, so there are at most ``pairs / hot_rows`` hot keys,
-and with the defaults the bound is only reached past 10^11 distinct pairs.) Adaptive
+exact; only their balance suffers. The hot words kept are those with the
+most pairs, ties broken by the words, so the set is the same wherever it is
+used. (A key has more than ``hot_rows`` pairs, so there are at most
+``pairs / hot_rows`` hot keys; with the defaults the bound is only reached
+past 10^11 distinct pairs.) Adaptive
 execution's skew-join splitting is a second line of defence but needs the
 join inputs to be plain shuffles, which a marginal computed by aggregation is
 not.
@@ -80,7 +82,11 @@ def attach_counts(
         fanout = None
     if fanout is None:
         return pairs.join(counts, keys, "inner")
-    hot = F.broadcast(counts.filter(F.col(fanout) > hot_rows).limit(max_hot_keys).drop(fanout))
+    # The hot set is used twice (broadcast join and anti join), so it must be
+    # the same set both times: a total order makes the bounded subset
+    # deterministic. The sort only sees words above the threshold.
+    ranked = counts.filter(F.col(fanout) > hot_rows).orderBy(F.col(fanout).desc(), *[F.col(k) for k in keys])
+    hot = F.broadcast(ranked.limit(max_hot_keys).drop(fanout))
     hot_part = pairs.join(hot, keys, "inner")
     cold_part = pairs.join(hot.select(*keys), keys, "left_anti").join(counts.drop(fanout), keys, "inner")
     return hot_part.unionByName(cold_part)

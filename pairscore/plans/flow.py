@@ -74,12 +74,13 @@ def counted_pairs(rows: DataFrame, group: list[str] = GROUP, **join_options) ->
     if "split" not in join_options:
         threshold = join_options.get("hot_rows", J.HOT_KEY_ROWS)
         join_options = {**join_options, "split": J.hot_keys_possible(pairs, group, threshold)}
+    columns = [*group, "w1", "w2", "c12", "c1", "c2", "n"]
     if not join_options["split"]:
-        return _counted_by_windows(pairs, group)
+        return _counted_by_windows(pairs, group).select(*columns)
     first, second, totals = marginals(pairs, group)
     with_c1 = J.join_first_word(pairs, first, group, **join_options)
     with_c2 = J.join_second_word(with_c1, second, group, **join_options)
-    return J.join_decade_total(with_c2, totals, group)
+    return J.join_decade_total(with_c2, totals, group).select(*columns)
 
 
 def _counted_by_windows(pairs: DataFrame, group: list[str]) -> DataFrame:

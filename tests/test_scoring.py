@@ -163,3 +163,13 @@ def test_one_hot_word_takes_the_broadcast_path(spark):
     hot = flow.top_pairs(kept, k=30, hot_rows=50).collect()
     assert sorted(windows) == sorted(hot)
     assert len(windows) == 32
+
+
+def test_bounded_hot_set_is_the_same_in_both_joins(spark):
+    # Made-up counts where many words qualify as hot but only two may be broadcast.
+    rows = [("en", 1990, f"h{j}", f"w{i}", 1 + (i * j) % 5) for j in range(12) for i in range(30 + j)]
+    kept = spark.createDataFrame(rows, "lang string, decade int, w1 string, w2 string, match_count long")
+    plain = flow.scored_pairs(kept).collect()
+    bounded = flow.scored_pairs(kept, hot_rows=5, max_hot_keys=2).collect()
+    assert len(bounded) == len(plain) == len(rows)
+    assert sorted(bounded) == sorted(plain)
