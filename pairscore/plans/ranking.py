@@ -92,6 +92,21 @@ def top_pairs_whole_span(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -
     return flow.top_pairs(inputs.kept_corpus(spark, data_dir), group=["lang"], k=k)
 
 
+# Default minimum pair count for the count-guarded ranking.
+MIN_PAIR_COUNT = 5
+
+
+def top_pairs_min_count(spark: SparkSession, data_dir: str, min_count: int = MIN_PAIR_COUNT, k: int = R.TOP_K) -> DataFrame:
+    """The flagship ranking over pairs seen at least ``min_count`` times.
+
+    Marginals and totals still count every kept pair; only the ranked pairs
+    must reach the count, which keeps one-off pairs with inflated scores out
+    of the list.
+    """
+    scored = flow.scored_pairs(inputs.kept_corpus(spark, data_dir))
+    return flow.ranked(scored.filter(F.col("c12") >= min_count), GROUP, k)
+
+
 def top_k_per_decade(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> DataFrame:
     """The ``k`` highest-scoring pairs per language and decade."""
     scored = flow.scored_pairs(inputs.kept_corpus(spark, data_dir))
@@ -190,3 +205,5 @@ SELECT lang, decade, w1, CAST(rank AS INTEGER) AS rank, w2, c12, llr FROM (
     FROM ({scored_pairs_sql(DECADE_BUCKET_SQL)})
 ) WHERE rank <= 10
 """
+
+TOP_PAIRS_MIN_COUNT_SQL = top_rows_sql(scored_pairs_sql(DECADE_BUCKET_SQL), where=f"c12 >= {MIN_PAIR_COUNT}")

@@ -36,6 +36,7 @@ CASES = [
     (ranking.top_pairs_typed, ranking.TOP_PAIRS_TYPED_SQL),
     (ranking.top_pairs_from_documents, ranking.TOP_PAIRS_FROM_DOCUMENTS_SQL),
     (ranking.top_pairs_whole_span, ranking.TOP_PAIRS_WHOLE_SPAN_SQL),
+    (ranking.top_pairs_min_count, ranking.TOP_PAIRS_MIN_COUNT_SQL),
     (ranking.top_k_per_decade, ranking.TOP_K_PER_DECADE_SQL),
     (ranking.top_attracted_pairs, ranking.TOP_ATTRACTED_PAIRS_SQL),
     (ranking.significant_pairs, ranking.SIGNIFICANT_PAIRS_SQL),
