@@ -55,6 +55,14 @@ def lines_of_stage(lines: DataFrame, stage: str) -> DataFrame:
     return lines.filter(stage_of(F.col("path")) == stage)
 
 
+def _rows_where(row: Column, condition) -> Column:
+    """The typed ``row`` as zero or one output rows, kept when ``condition``
+    holds. A generator instead of a filter keeps each field parsed once: a
+    filter on parsed fields would be copied below the projection and parse
+    them twice."""
+    return F.inline(F.filter(F.array(row), condition))
+
+
 def read_tagged_counts(lines: DataFrame) -> DataFrame:
     """Typed rows of the saved counts lines among ``(path, line)`` rows."""
     return parse_tagged_counts(lines_of_stage(lines, COUNTS))
@@ -78,7 +86,7 @@ def parse_tagged_counts(lines: DataFrame) -> DataFrame:
         | ((tag == "C2") & (size >= 4))
         | ((tag == "N") & (size >= 4))
     )
-    typed = parts.filter(wide_enough).select(
+    row = F.struct(
         field(f, 1).alias("lang"),
         to_int(field(f, 2)).alias("decade"),
         tag.alias("tag"),
@@ -86,7 +94,7 @@ def parse_tagged_counts(lines: DataFrame) -> DataFrame:
         w2.alias("w2"),
         to_long(last_field(f)).alias("cnt"),
     )
-    return typed.filter(F.col("decade").isNotNull() & F.col("cnt").isNotNull())
+    return parts.filter(wide_enough).select(_rows_where(row, lambda r: r["decade"].isNotNull() & r["cnt"].isNotNull()))
 
 
 def parse_pair_lines(lines: DataFrame, numbers: list[str], parse=to_long) -> DataFrame:
@@ -98,17 +106,21 @@ def parse_pair_lines(lines: DataFrame, numbers: list[str], parse=to_long) -> Dat
     width = 4 + len(numbers)
     parts = lines.select(tab_fields(F.col("line")).alias("f"))
     f = F.col("f")
-    typed = parts.filter(F.size(f) >= width).select(
+    row = F.struct(
         field(f, 1).alias("lang"),
         to_int(field(f, 2)).alias("decade"),
         field(f, 3).alias("w1"),
         field(f, 4).alias("w2"),
         *[parse(field(f, 5 + i)).alias(name) for i, name in enumerate(numbers)],
     )
-    ok = F.col("decade").isNotNull()
-    for name in numbers:
-        ok = ok & F.col(name).isNotNull()
-    return typed.filter(ok)
+
+    def complete(r: Column) -> Column:
+        ok = r["decade"].isNotNull()
+        for name in numbers:
+            ok = ok & r[name].isNotNull()
+        return ok
+
+    return parts.filter(F.size(f) >= width).select(_rows_where(row, complete))
 
 
 WITH_C1_NUMBERS = ["c12", "c1"]
