@@ -77,3 +77,26 @@ def test_counts_round_trip_through_text(spark, tmp_path):
     assert sorted(back.collect(), key=repr) == sorted(tagged.collect(), key=repr)
     lines = [r["line"] for r in stages.read_lines_by_lang(spark, out).collect()]
     assert f"en{T}1990{T}N{T}23" in lines and f"en{T}1990{T}C1{T}strong{T}20" in lines
+
+
+def test_missing_inputs_raise(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from pairscore.sources.corpus import read_sequence_files
+    from pairscore.sources.stopwords import read_stopword_files
+
+    with pytest.raises(FileNotFoundError):
+        read_sequence_files(spark, {"en": str(tmp_path / "no-such-corpus")})
+    with pytest.raises(AnalysisException):
+        read_stopword_files(spark, {"en": str(tmp_path / "no-such-list.txt")})
+
+
+def test_stopword_files_are_read_per_language(spark, tmp_path):
+    from pairscore.sources.stopwords import read_stopword_files, stopword_table
+
+    path = tmp_path / "en.txt"
+    # Made-up stop-list file with a comment, padding and a repeat.
+    path.write_text("# list\nthe\n  of\t\nthe\n\n", encoding="utf-8")
+    words = sorted(tuple(r) for r in stopword_table(read_stopword_files(spark, {"en": str(path)})).collect())
+    assert words == [("en", "of"), ("en", "the")]
