@@ -130,3 +130,22 @@ def year_series(kept: DataFrame, top: DataFrame) -> DataFrame:
     tracked = F.broadcast(top.select("lang", "w1", "w2").distinct())
     rows = kept.join(tracked, ["lang", "w1", "w2"], "left_semi")
     return rows.groupBy("lang", "w1", "w2", "year", "decade").agg(F.sum("match_count").alias("c12"))
+
+
+def score_trend(scored: DataFrame, min_decades: int = 3) -> DataFrame:
+    """For every pair scored in at least ``min_decades`` decades of its
+    language: the least-squares slope of its score over the decade (score per
+    year), with the number of decades and the first and last decade.
+
+    One aggregation keyed by the pair; a pair has at most one row per decade
+    (70 per language), so no key can grow large.
+    """
+    per_pair = scored.groupBy("lang", "w1", "w2").agg(
+        F.count(F.lit(1)).alias("decades"),
+        F.min("decade").alias("first_decade"),
+        F.max("decade").alias("last_decade"),
+        F.regr_slope(F.col("llr"), F.col("decade").cast("double")).alias("slope"),
+    )
+    return per_pair.filter(F.col("decades") >= min_decades).select(
+        "lang", "w1", "w2", F.col("decades").cast("int").alias("decades"), "first_decade", "last_decade", "slope"
+    )

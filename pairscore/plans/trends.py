@@ -40,6 +40,12 @@ def pair_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.year_series(kept, _top(spark, data_dir))
 
 
+def pair_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair scored in at least three decades: the slope of its score over
+    time, to find collocations that are rising or fading."""
+    return T.score_trend(flow.scored_pairs(inputs.kept_corpus(spark, data_dir)))
+
+
 def strong_pair_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of words linked through each decade's top pairs."""
     return T.strong_pair_clusters(_top(spark, data_dir))
@@ -90,3 +96,10 @@ SELECT k.lang, k.w1, k.w2, k.year, k.decade, CAST(sum(k.match_count) AS BIGINT)
 FROM kept k JOIN tracked t ON k.lang = t.lang AND k.w1 = t.w1 AND k.w2 = t.w2
 GROUP BY k.lang, k.w1, k.w2, k.year, k.decade
 """
+
+PAIR_SCORE_TREND_SQL = f"""
+SELECT lang, w1, w2, CAST(count(*) AS INTEGER) AS decades, min(decade) AS first_decade,
+       max(decade) AS last_decade, regr_slope(llr, CAST(decade AS DOUBLE)) AS slope
+FROM ({scored_pairs_sql(DECADE_BUCKET_SQL)})
+GROUP BY lang, w1, w2 HAVING count(*) >= 3
+"""

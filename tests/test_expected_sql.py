@@ -67,6 +67,7 @@ CASES = [
     (trends.pair_score_history, trends.PAIR_SCORE_HISTORY_SQL),
     (trends.strong_pair_clusters, trends.STRONG_PAIR_CLUSTERS_SQL),
     (trends.pair_year_series, trends.PAIR_YEAR_SERIES_SQL),
+    (trends.pair_score_trend, trends.PAIR_SCORE_TREND_SQL),
     (reports.vocabulary_turnover, reports.VOCABULARY_TURNOVER_SQL),
     (streaming.streaming_ingest_corpus, corpus.PARSED_RECORDS_SQL),
     (streaming.streaming_parse_quality, reports.PARSE_QUALITY_REPORT_SQL),
