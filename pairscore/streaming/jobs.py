@@ -219,17 +219,28 @@ def streaming_top_pairs(
 ) -> DataFrame:
     """Keep the flagship top pairs current while corpus records stream in.
 
-    Each batch upserts its changed counts, then recomputes the top pairs from
-    the whole current count table and saves them as the new result. (A new
-    record changes the group total and with it every score of the group, so
-    the ranking cannot be patched incrementally.) Returns the last result.
+    Each batch upserts its changed counts, then re-ranks the language and
+    decade groups it touched from the current count table and saves them,
+    with the other groups' rankings carried over, as the new result. (A new
+    record changes its group total and with it every score of the group, so
+    a touched group is re-ranked whole.) Returns the last result.
     """
     out = out_dir or storage.job_dir(spark, "streaming_top_pairs")
     counts = _counts_stream(spark, data_dir, max_files_per_trigger)
 
     def each_batch(changed: DataFrame, epoch: int) -> None:
         _upsert(spark, out, changed, epoch, snapshot_every)
-        source.write_epoch(rank_from_counts(current_counts(spark, out), k), f"{out}/result", epoch)
+        result_dir = f"{out}/result"
+        previous = source.read_latest_epoch(spark, result_dir, TOP_SCHEMA)
+        saved = source.complete_epochs(spark, f"{out}/changes", after=epoch - 1)
+        if not saved:
+            return
+        # Groups whose counts changed in this batch, read from the saved
+        # change log (at most one row per language and decade).
+        touched = F.broadcast(spark.read.schema(TAGGED_SCHEMA).parquet(saved[0][1]).select("lang", "decade").distinct())
+        fresh = rank_from_counts(current_counts(spark, out).join(touched, ["lang", "decade"], "left_semi"), k)
+        unchanged = previous.join(touched, ["lang", "decade"], "left_anti")
+        source.write_epoch(unchanged.unionByName(fresh.select(*TOP_SCHEMA.fieldNames())), result_dir, epoch)
 
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoints/counts")
