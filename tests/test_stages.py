@@ -100,3 +100,15 @@ def test_stopword_files_are_read_per_language(spark, tmp_path):
     path.write_text("# list\nthe\n  of\t\nthe\n\n", encoding="utf-8")
     words = sorted(tuple(r) for r in stopword_table(read_stopword_files(spark, {"en": str(path)})).collect())
     assert words == [("en", "of"), ("en", "the")]
+
+
+def test_stage_names_in_either_layout(spark):
+    paths = [
+        ("en/run-1/with-c1/part-r-00000", "with-c1"),
+        ("lang=en/run=r1/stage=with_c1/part-00000.txt", "with-c1"),
+        ("lang=he/run=r1/stage=counts/part-00000.txt", "counts"),
+        ("short/path", None),
+    ]
+    df = spark.createDataFrame([(p,) for p, _ in paths], "path string")
+    got = [r[0] for r in df.select(stages.stage_of(F.col("path"))).collect()]
+    assert got == [want for _, want in paths]
