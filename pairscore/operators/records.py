@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairscore.functions.rows import rows_where
 from pairscore.functions.text import SIGNED_INTEGER, text_tokens, whitespace_tokens
 
 FIRST_YEAR = 1400
@@ -121,17 +122,6 @@ def with_parsed(records: DataFrame, keyed: bool = False) -> DataFrame:
     return records.select(*records.columns, parsed.alias("parsed"))
 
 
-def _kept_if(condition, row: Column) -> Column:
-    """Zero or one copy of ``row`` as a generator input.
-
-    Emitting rows through a generator instead of a filter keeps the parser
-    where it is: the optimizer cannot copy the expression into a filter or
-    push that filter below an exchange, so each record is parsed once, by the
-    tasks that read it after any repartitioning.
-    """
-    return F.inline(F.filter(F.array(row), condition))
-
-
 def parse_records(records: DataFrame, keyed: bool = False) -> DataFrame:
     """Typed word-pair rows ``(lang, key, w1, w2, year, match_count)`` of the
     records that can be read. Repeated records stay repeated.
@@ -141,14 +131,14 @@ def parse_records(records: DataFrame, keyed: bool = False) -> DataFrame:
     then becomes the year and shifts the other numbers.
     """
     parsed = with_parsed(records, keyed)
-    return parsed.select("lang", "key", _kept_if(lambda r: r.isNotNull(), F.col("parsed")))
+    return parsed.select("lang", "key", rows_where(F.col("parsed"), lambda r: r.isNotNull()))
 
 
 def rejected_records(records: DataFrame, keyed: bool = False) -> DataFrame:
     """The input records that :func:`parse_records` does not keep, unchanged."""
     parsed = with_parsed(records, keyed)
     row = F.struct(*[F.col(c) for c in records.columns], F.col("parsed").isNull().alias("_rejected"))
-    return parsed.select(_kept_if(lambda r: r["_rejected"], row)).drop("_rejected")
+    return parsed.select(rows_where(row, lambda r: r["_rejected"])).drop("_rejected")
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairscore.functions.rows import rows_where
 from pairscore.operators import records as P
 from pairscore.operators import ranking as R
 from pairscore.operators import scoring as S
@@ -123,7 +124,8 @@ def top_attracted_pairs(spark: SparkSession, data_dir: str, k: int = R.TOP_K) ->
 def significant_pairs(spark: SparkSession, data_dir: str, threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
     """Every pair whose score reaches ``threshold``, with no cap on the count."""
     scored = flow.scored_pairs(inputs.kept_corpus(spark, data_dir))
-    return scored.filter(F.col("llr") >= threshold).select(*GROUP, "w1", "w2", "llr")
+    row = F.struct(*GROUP, "w1", "w2", "llr")
+    return scored.select(rows_where(row, lambda r: r["llr"] >= threshold))
 
 
 def top_partners_per_word(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

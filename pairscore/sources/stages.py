@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairscore.functions.rows import rows_where
 from pairscore.functions.text import field, last_field, tab_fields, to_double, to_int, to_long
 
 COUNTS = "counts"
@@ -55,14 +56,6 @@ def lines_of_stage(lines: DataFrame, stage: str) -> DataFrame:
     return lines.filter(stage_of(F.col("path")) == stage)
 
 
-def _rows_where(row: Column, condition) -> Column:
-    """The typed ``row`` as zero or one output rows, kept when ``condition``
-    holds. A generator instead of a filter keeps each field parsed once: a
-    filter on parsed fields would be copied below the projection and parse
-    them twice."""
-    return F.inline(F.filter(F.array(row), condition))
-
-
 def read_tagged_counts(lines: DataFrame) -> DataFrame:
     """Typed rows of the saved counts lines among ``(path, line)`` rows."""
     return parse_tagged_counts(lines_of_stage(lines, COUNTS))
@@ -94,7 +87,7 @@ def parse_tagged_counts(lines: DataFrame) -> DataFrame:
         w2.alias("w2"),
         to_long(last_field(f)).alias("cnt"),
     )
-    return parts.filter(wide_enough).select(_rows_where(row, lambda r: r["decade"].isNotNull() & r["cnt"].isNotNull()))
+    return parts.filter(wide_enough).select(rows_where(row, lambda r: r["decade"].isNotNull() & r["cnt"].isNotNull()))
 
 
 def parse_pair_lines(lines: DataFrame, numbers: list[str], parse=to_long) -> DataFrame:
@@ -120,7 +113,7 @@ def parse_pair_lines(lines: DataFrame, numbers: list[str], parse=to_long) -> Dat
             ok = ok & r[name].isNotNull()
         return ok
 
-    return parts.filter(F.size(f) >= width).select(_rows_where(row, complete))
+    return parts.filter(F.size(f) >= width).select(rows_where(row, complete))
 
 
 WITH_C1_NUMBERS = ["c12", "c1"]
