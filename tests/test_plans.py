@@ -31,3 +31,10 @@ def test_parser_is_evaluated_once_per_record(spark, small_dir):
     assert "Generate" in plan
     below_generate = plan.split("Generate", 1)[1]
     assert not re.search(r"(^|\n)[\s:+-]*Filter ", below_generate)
+
+
+def test_score_filter_computes_the_score_once(spark, small_dir):
+    from pairscore.plans import ranking
+
+    plan = _plan(ranking.significant_pairs(spark, small_dir))
+    assert plan.count("ln(") == 4
