@@ -204,3 +204,16 @@ def test_empty_corpus_gives_empty_results(spark, small_dir, tmp_path):
     assert reports.corpus_profile(spark, folder).count() == 0
     assert sketches.approx_top_pairs(spark, folder).count() == 0
     assert streaming.streaming_top_pairs(spark, folder, str(tmp_path / "stream")).count() == 0
+
+
+def test_a_new_run_leaves_earlier_run_files_untouched(spark, small_dir, tmp_path):
+    base = tmp_path / "runs"
+    outputs.run_output_layout(spark, small_dir, base_dir=str(base), run_id="run-a")
+
+    def snapshot():
+        files = sorted(p for p in base.rglob("*") if p.is_file() and "run=run-a" in str(p))
+        return {str(p): p.read_bytes() for p in files}
+
+    before = snapshot()
+    outputs.run_output_layout(spark, small_dir, base_dir=str(base), run_id="run-b")
+    assert before and snapshot() == before
