@@ -117,7 +117,9 @@ def top_k_per_decade(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> Da
 def top_attracted_pairs(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> DataFrame:
     """The best pairs among those seen more often than chance (``c12 > e11``)."""
     scored = S.with_attraction(flow.scored_pairs(inputs.kept_corpus(spark, data_dir)))
-    best = R.top_k(scored.filter(F.col("attracted")), GROUP, k)
+    row = F.struct(*GROUP, "w1", "w2", "c12", "e11", "llr", "attracted")
+    attracted = scored.select(rows_where(row, lambda r: r["attracted"]))
+    best = R.top_k(attracted, GROUP, k)
     return best.select(*GROUP, "rank", "w1", "w2", "c12", "e11", "llr")
 
 
