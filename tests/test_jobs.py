@@ -217,3 +217,10 @@ def test_a_new_run_leaves_earlier_run_files_untouched(spark, small_dir, tmp_path
     before = snapshot()
     outputs.run_output_layout(spark, small_dir, base_dir=str(base), run_id="run-b")
     assert before and snapshot() == before
+
+
+def test_language_runs_union_to_the_flagship(spark, small_dir, tmp_path):
+    he = ranking.top_pairs_multilang(spark, small_dir, langs=("he",), out_dir=str(tmp_path / "he"))
+    en = ranking.top_pairs_multilang(spark, small_dir, langs=("en",), out_dir=str(tmp_path / "en"))
+    both = ranking.top_pairs(spark, small_dir, out_dir=str(tmp_path / "both"))
+    assert _sorted(he.unionByName(en)) == _sorted(both)
