@@ -44,7 +44,7 @@ MAX_PASSES = 2
 BLOCK_WORDS = 65536
 SHARD_BLOCKS = 64
 #: Documents whose order is worked out together.
-BUCKET_DOCS = 4096
+BUCKET_DOCS = 1024
 SEED = 17
 
 
