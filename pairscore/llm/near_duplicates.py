@@ -43,6 +43,8 @@ SHINGLE = 5
 PERCENT = 80
 #: So many of the most widely shared shingles come last in the orders (2 MB).
 COMMON = 1 << 18
+#: Up to this number, the candidates' ids are broadcast (8 MB) to fetch their texts.
+BROADCAST_IDS = 1_000_000
 #: Further orders that a pair must meet under.
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
@@ -179,14 +181,17 @@ def classes(docs: DataFrame) -> DataFrame:
     every = save_table(prefixes(docs, common), "near-prefixes")
     signed = ["n", "sign_a", "sign_b"]
     firsts = every.where("n > 0").groupBy(*signed).agg(F.min("doc_id").alias("id"))
-    # One document stands for each set; its prefix shingles are the join keys.
-    own = every.join(firsts.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-    keyed = own.select(F.col("doc_id").alias("id"), "n", F.explode("prefix").alias("shingle"))
+    keyed = every.select(F.col("doc_id").alias("id"), "n", F.explode("prefix").alias("shingle"))
     groups = keyed.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct("id", "n")).alias("leader")).where("members > 1")
-    met = save_table(keyed.join(groups.select("shingle", "leader"), "shingle"), "near-candidates")
-
-    ids = met.select("id").distinct()
-    sets = save_table(docs.join(ids, F.col("doc_id") == F.col("id"), "left_semi").select("doc_id", "text").mapInArrow(_sets, "id long, shingles binary"), "near-sets")
+    # One document stands for each set; it is the smallest, so leaders do as well.
+    met = keyed.join(groups.select("shingle", "leader"), "shingle").join(firsts.select("id"), "id", "left_semi")
+    met = save_table(met, "near-candidates")
+
+    ids = save_table(met.where("id <> leader.id").select(F.explode(F.array("id", "leader.id")).alias("id")).distinct(), "near-ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts_of = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
+    sets = save_table(texts_of.mapInArrow(_sets, "id long, shingles binary"), "near-sets")
     fits = _sizes_fit("n", "leader.n") & (F.col("id") != F.col("leader.id"))
     to_leader = met.where(fits).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
     links = save_table(_verify(to_leader, sets, common), "near-links")
