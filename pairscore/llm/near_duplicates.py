@@ -6,6 +6,8 @@ share one among the first fifth of their shingles, their prefixes. So only
 documents that meet in a prefix can be linked, and they must meet under every
 order: one order finds the candidates with a join on prefix shingles, others
 are applied to each pair, and only what passes all of them is compared exactly.
+In between, a bitmap of each set bounds from below how many shingles a pair
+doesn't share; most chance meetings end there and need no text.
 
 Shingles that many documents share, such as those of a common passage, come
 last in every order, so they rarely get into a prefix. They are found as
@@ -45,6 +47,9 @@ PERCENT = 80
 COMMON = 1 << 18
 #: Up to this number, the candidates' ids are broadcast (8 MB) to fetch their texts.
 BROADCAST_IDS = 1_000_000
+#: Bits in a set's bitmap. Each shingle flips one, so two bitmaps differ in at
+#: most as many bits as the sets in shingles.
+BITS = 2048
 #: Further orders that a pair must meet under.
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
@@ -105,14 +110,21 @@ def _is_common(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
     return common[np.minimum(np.searchsorted(common, keys), len(common) - 1)] == keys
 
 
+def _bitmaps(keys: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+    cells, flips = np.unique(owner * BITS + (texts.mix(keys) >> np.uint64(64 - 11)).astype(np.int64), return_counts=True)
+    bits = np.zeros(n * BITS, dtype=bool)
+    bits[cells[flips % 2 == 1]] = True
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(BITS // 8), n, [None, pa.py_buffer(np.packbits(bits))]).cast(pa.binary())
+
+
 def prefix_length(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, sizes + (-PERCENT * sizes) // 100 + 1, 0)
 
 
 def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Every document's set size, signatures, and prefix under the first order."""
+    """Every document's set size, signatures, bitmap, and prefix under the first order."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
-    kinds = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("sign_a", pa.int64()), ("sign_b", pa.int64()), ("prefix", pa.list_(pa.int64()))])
+    kinds = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("sign_a", pa.int64()), ("sign_b", pa.int64()), ("bits", pa.binary()), ("prefix", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.chunks(batches):
@@ -126,9 +138,9 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             chosen = keys[late][place < length[owner]].view(np.int64)
             sign_a, sign_b = _signatures(keys, first)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(chosen))
-            yield texts.record_batch(kinds, doc_id=batch.column("doc_id"), n=sizes, sign_a=sign_a, sign_b=sign_b, prefix=lists)
+            yield texts.record_batch(kinds, doc_id=batch.column("doc_id"), n=sizes, sign_a=sign_a, sign_b=sign_b, bits=_bitmaps(keys, owner, len(sizes)), prefix=lists)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, sign_a long, sign_b long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, sign_a long, sign_b long, bits binary, prefix array<long>")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +166,16 @@ def linked(ours: np.ndarray, theirs: np.ndarray, common: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(ours) + len(theirs) - both)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
+def _may_be_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose bitmaps differ in no more bits than linked sets may differ."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, BITS // 64) for c in ("bits_a", "bits_b"))
+        size = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+        apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array((100 + PERCENT) * apart <= (100 - PERCENT) * size))
+
+
+def _verify(pairs: DataFrame, every: DataFrame, docs: DataFrame, common: np.ndarray) -> DataFrame:
     """The pairs that are linked."""
     shared = pairs.sparkSession.sparkContext.broadcast(common)
 
@@ -166,9 +187,18 @@ def _verify(pairs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
             ]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    for side in ("a", "b"):
+        pairs = pairs.join(every.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    likely = save_table(pairs.mapInArrow(_may_be_linked, "a long, b long"), "near-likely")
+    ids = save_table(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts_of = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
+    sets = save_table(texts_of.mapInArrow(_sets, "id long, shingles binary"), "near-sets")
     ours = sets.select(F.col("id").alias("a"), F.col("shingles").alias("ours"))
     theirs = sets.select(F.col("id").alias("b"), F.col("shingles").alias("theirs"))
-    return pairs.join(ours, "a").join(theirs, "b").select("a", "b", "ours", "theirs").mapInArrow(run, "a long, b long")
+    both = likely.join(ours, "a").join(theirs, "b").select("a", "b", "ours", "theirs")
+    return save_table(both.mapInArrow(run, "a long, b long"), "near-links")
 
 
 def _sizes_fit(x: str, y: str) -> Column:
@@ -187,14 +217,9 @@ def classes(docs: DataFrame) -> DataFrame:
     met = keyed.join(groups.select("shingle", "leader"), "shingle").join(firsts.select("id"), "id", "left_semi")
     met = save_table(met, "near-candidates")
 
-    ids = save_table(met.where("id <> leader.id").select(F.explode(F.array("id", "leader.id")).alias("id")).distinct(), "near-ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    texts_of = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
-    sets = save_table(texts_of.mapInArrow(_sets, "id long, shingles binary"), "near-sets")
     fits = _sizes_fit("n", "leader.n") & (F.col("id") != F.col("leader.id"))
     to_leader = met.where(fits).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
-    links = save_table(_verify(to_leader, sets, common), "near-links")
+    links = _verify(to_leader, every, docs, common)
 
     # Members that their leaders leave apart are compared with each other.
     found = components(links)
@@ -204,9 +229,9 @@ def classes(docs: DataFrame) -> DataFrame:
     other = apart.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "component")))
     rest = apart.join(other, "shingle").where((F.col("id") < F.col("id_2")) & (F.col("component") != F.col("component_2")) & _sizes_fit("n", "n_2"))
     rest = rest.select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct().join(to_leader, ["a", "b"], "left_anti")
-    more = save_table(_verify(rest, sets, common), "near-links")
-    if not more.isEmpty():
-        found = components(links.unionByName(more))
+    rest = save_table(rest, "near-rest")
+    if not rest.isEmpty():
+        found = components(links.unionByName(_verify(rest, every, docs, common)))
 
     whole = every.join(firsts.withColumnsRenamed({c: f"{c}_1" for c in signed}), [F.col(c) == F.col(f"{c}_1") for c in signed], "left")
     whole = whole.join(found, F.col("id") == F.col("node"), "left")

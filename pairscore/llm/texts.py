@@ -19,6 +19,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at once; one longer document is handled alone.
 CHUNK_BYTES = 4 << 20
+#: And at most so many documents.
+CHUNK_ROWS = 4096
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -30,7 +32,8 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of at most ``most`` bytes of text (one document at least)."""
+    """Cut batches into slices of at most ``most`` bytes of text (one document at
+    least) and :data:`CHUNK_ROWS` documents."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -39,6 +42,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+            stop = min(stop, start + CHUNK_ROWS)
             yield batch.slice(start, stop - start)
             start = stop
 
