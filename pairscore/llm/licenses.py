@@ -104,11 +104,20 @@ def find(docs: DataFrame, templates: dict[str, str] | None = None, min_containme
         mixed = (hashes ^ add[band]) * multiply[band]
         return mixed ^ (mixed >> np.uint64(29))
 
+    every = np.unique(np.concatenate([t.shingles for t in known]))
     lowest = {k: [values(t.shingles, band).min() for band in range(BANDS)] for k, t in enumerate(known)}
 
     def candidates(hashes: np.ndarray) -> list[tuple[int, int, int]]:
         """Starts and lengths of windows that share a band with a template."""
         found: set[tuple[int, int, int]] = set()
+        # A band can only agree through a shingle of the template, so only
+        # stretches around such shingles are looked at.
+        near = np.zeros(len(hashes) + 1, dtype=np.int64)
+        hits = np.flatnonzero(every[np.minimum(np.searchsorted(every, hashes), len(every) - 1)] == hashes)
+        np.add.at(near, np.maximum(hits - classes[-1], 0), 1)
+        np.add.at(near, np.minimum(hits + classes[-1], len(hashes)), -1)
+        place = np.flatnonzero(np.cumsum(near[:-1]) > 0)
+        hashes = hashes[place]
         padded = np.concatenate([hashes, np.zeros(classes[-1], dtype=np.uint64)])
         for band in range(BANDS):
             low, width = values(padded, band), 1
@@ -122,7 +131,7 @@ def find(docs: DataFrame, templates: dict[str, str] | None = None, min_containme
                 quick = np.zeros(1 << 16, dtype=bool)  # most windows fail on their upper bits
                 quick[[int(lowest[k][band]) >> 48 for k in mine]] = True
                 for at in np.flatnonzero(quick[window >> np.uint64(48)]):
-                    found.update((2 * int(at), length, k) for k in mine if window[at] == lowest[k][band])
+                    found.update((int(place[2 * at]), length, k) for k in mine if window[at] == lowest[k][band])
         return sorted(found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
