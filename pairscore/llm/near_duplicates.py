@@ -16,8 +16,8 @@ changes the work, never the result.
 
 Texts with equal shingle sets are one class and are compared once. Inside a
 group that shares a prefix shingle, all members are first compared with one
-leader; only members that this leaves in different components are compared
-with each other. A large group of near copies thus costs one comparison for
+leader, each document first with the smallest of its leaders; only members
+that this leaves in different components are compared with each other. A large group of near copies thus costs one comparison for
 each copy and shingle instead of all pairs.
 
 Edge cases: a null text or one without words has an empty set and is linked
@@ -205,6 +205,14 @@ def _sizes_fit(x: str, y: str) -> Column:
     return 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
 
 
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs that aren't yet in one component."""
+    for side in ("a", "b"):
+        of = found.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
+        pairs = pairs.join(of, side, "left").withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
+    return pairs.where("in_a <> in_b").select("a", "b")
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """Per document: its set size and the smallest document reachable by links."""
     common = common_shingles(docs)
@@ -219,7 +227,11 @@ def classes(docs: DataFrame) -> DataFrame:
 
     fits = _sizes_fit("n", "leader.n") & (F.col("id") != F.col("leader.id"))
     to_leader = met.where(fits).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verify(to_leader, every, docs, common)
+    to_leader = save_table(to_leader, "near-to-leader")
+    nearest = to_leader.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = _verify(nearest, every, docs, common)
+    others = _apart(to_leader, components(links)).join(nearest, ["a", "b"], "left_anti")
+    links = links.unionByName(_verify(others, every, docs, common))
 
     # Members that their leaders leave apart are compared with each other.
     found = components(links)
@@ -240,8 +252,8 @@ def classes(docs: DataFrame) -> DataFrame:
 
 def first_of_each(docs: DataFrame) -> DataFrame:
     """The first document of every class, with all its columns."""
-    first = classes(docs).where("doc_id = component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
+    first = classes(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
