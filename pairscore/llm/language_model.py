@@ -148,7 +148,7 @@ class Model:
         """Gradients of the recurrent weights through one window, last step first."""
         w = self.weights
         read, keep = np.zeros_like(w["read"]), np.zeros_like(w["keep"])
-        flowing = np.zeros_like(state_gradients[0])
+        flowing, reads = np.zeros_like(state_gradients[0]), []
         for (state, before, reset, update, new, kept), own in zip(reversed(steps), reversed(state_gradients)):
             flowing = flowing + own
             to_new = flowing * (1 - update) * (1 - new * new)
@@ -156,9 +156,13 @@ class Model:
             to_reset = to_new * kept * reset * (1 - reset)
             to_read = np.concatenate([to_reset, to_update, to_new], axis=1)
             to_kept = np.concatenate([to_reset, to_update, to_new * reset], axis=1)
-            np.add.at(read, before, to_read)
+            reads.append((before, to_read))
             keep += state.T @ to_kept
             flowing = flowing * update + to_kept @ w["keep"].T
+        before, to_read = (np.concatenate(x) for x in zip(*reads))
+        order = np.argsort(before, kind="stable")
+        heads = np.flatnonzero(np.diff(before[order], prepend=-1))
+        read[before[order][heads]] = np.add.reduceat(to_read[order], heads, axis=0)
         return {"read": read, "keep": keep}
 
 
@@ -212,11 +216,16 @@ class Adam:
     def __call__(self, weights: dict[str, np.ndarray], gradients: dict[str, np.ndarray], n: int) -> None:
         self.steps += 1
         for name, gradient in gradients.items():
-            gradient = gradient / n
-            self.mean[name] = 0.9 * self.mean.get(name, 0) + 0.1 * gradient
-            self.square[name] = 0.99 * self.square.get(name, 0) + 0.01 * gradient * gradient
-            mean, square = self.mean[name] / (1 - 0.9**self.steps), self.square[name] / (1 - 0.99**self.steps)
-            weights[name] = (weights[name] - self.rate * mean / (np.sqrt(square) + 1e-6)).astype(np.float32)
+            gradient *= np.float32(1 / n)
+            if name not in self.mean:
+                self.mean[name], self.square[name] = np.zeros_like(gradient), np.zeros_like(gradient)
+                weights[name] = weights[name].copy()
+            mean, square = self.mean[name], self.square[name]
+            mean += np.float32(0.1) * (gradient - mean)
+            gradient *= gradient
+            square += np.float32(0.01) * (gradient - square)
+            scale = np.sqrt(square * np.float32(1 / (1 - 0.99**self.steps))) + np.float32(1e-6)
+            weights[name] -= np.float32(self.rate / (1 - 0.9**self.steps)) * mean / scale
 
 
 # --- the corpus ------------------------------------------------------------
@@ -281,7 +290,6 @@ class _Part:
     def __init__(self, row: dict):
         self.doc_ids, self.checksums, self.lengths = (np.frombuffer(row[name], "<i8") for name in ("doc_ids", "training", "lengths"))
         self.tokens = np.frombuffer(row["tokens"], "<i4")
-        self.words = np.frombuffer(row["words"], "<u8")
         self.first = np.concatenate([[0], np.cumsum(self.lengths)])
 
     def pick(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -324,7 +332,7 @@ def train(encoded: DataFrame, model: Model, vocabulary: np.ndarray, order: np.nd
                 chosen = (part.checksums % 5 != 1) & (part.checksums // 5 % TRAIN_EVERY == round_no)
                 if chosen.any():
                     tokens, first = part.pick(chosen)
-                    _walk(own, _model_ids(part.words, vocabulary, order)[tokens], first, learn)
+                    _walk(own, _model_ids(np.frombuffer(row["words"], "<u8"), vocabulary, order)[tokens], first, learn)
                     seen += len(tokens)
             if seen:
                 yield _pack(own.weights) * seen, seen
@@ -365,9 +373,10 @@ def score(docs: DataFrame) -> DataFrame:
         found = []
         for row in part_rows.to_pylist():  # one row
             part = _Part(row)
-            count = np.zeros(len(part.words))
+            count = np.zeros(word_rows.num_rows)
             count[word_rows.column("place").to_numpy()] = word_rows.column("count").to_numpy()
-            tokens = _model_ids(part.words, vocabulary, order)
+            tokens = np.full(len(count), n_words)
+            tokens[word_rows.column("place").to_numpy()] = word_rows.column("rank").to_numpy()
             inside = np.where(tokens < n_words, 0.0, np.log(count + 0.5) - other_total)
             reached = _walk(Model(n_words, shared.value), tokens[part.tokens], part.first).astype(np.float64) + inside[part.tokens]
             base = np.log10(count + 0.5) - base_total
@@ -387,8 +396,10 @@ def score(docs: DataFrame) -> DataFrame:
         return pa.concat_tables(found)
 
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    places = words.join(counts, "word").select("part", "place", "count")
-    saved = encoded.select("part", "doc_ids", "training", "lengths", "tokens", "words")
+    ranks = docs.sparkSession.createDataFrame([(int(w), k) for k, w in enumerate(top["word"])], "word long, rank int")
+    ranked = counts.join(F.broadcast(ranks), "word", "left").withColumn("rank", F.coalesce("rank", F.lit(n_words)))
+    places = words.join(ranked, "word").select("part", "place", "count", "rank")
+    saved = encoded.select("part", "doc_ids", "training", "lengths", "tokens")
     return saved.groupBy("part").cogroup(places.groupBy("part")).applyInArrow(run, kinds)
 
 
