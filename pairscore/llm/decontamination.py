@@ -97,7 +97,7 @@ def leaks(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE) -> Da
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no item, with all their columns."""
-    return docs.join(leaks(docs, items).select(F.col("doc_id").alias("leaked")), F.col("doc_id") == F.col("leaked"), "left_anti")
+    return docs.join(leaks(docs, items).select("doc_id"), "doc_id", "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

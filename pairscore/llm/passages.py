@@ -167,13 +167,13 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     are joined by one space. Documents of which nothing is left are dropped.
     """
     spans = repeats.repeated_windows(docs, KIND, match)
-    rows = repeats.with_rows(docs, spans, "left").drop("of_doc")
+    rows, names = repeats.with_rows(docs, spans, "left").drop("of_doc"), docs.columns
 
     def make(batch: pa.RecordBatch, kept: list[bytes], n_words: np.ndarray, removed: np.ndarray) -> pa.RecordBatch:
         old = batch.column("text").to_pylist()
         new = pa.array([k.decode() if n else t for k, n, t in zip(kept, removed, old)], pa.string())
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", new)
-        return batch.select(docs.columns).filter(pa.array((removed == 0) | (removed < n_words)))
+        return batch.select(names).filter(pa.array((removed == 0) | (removed < n_words)))
 
     return rows.mapInArrow(lambda batches: _kept(batches, make), docs.schema)
 

@@ -157,8 +157,8 @@ def judge(docs: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) ->
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that :func:`judge` keeps, with all their columns."""
-    kept = judge(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    kept = judge(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
