@@ -1,30 +1 @@
-"""Column-level building blocks: text handling and association scores."""
-
-from pairscore.functions.scores import expected_cells, llr, observed_cells, rank_score
-from pairscore.functions.text import (
-    field,
-    last_field,
-    strip_control,
-    tab_fields,
-    text_tokens,
-    to_double,
-    to_int,
-    to_long,
-    whitespace_tokens,
-)
-
-__all__ = [
-    "expected_cells",
-    "field",
-    "last_field",
-    "llr",
-    "observed_cells",
-    "rank_score",
-    "strip_control",
-    "tab_fields",
-    "text_tokens",
-    "to_double",
-    "to_int",
-    "to_long",
-    "whitespace_tokens",
-]
+"""Column expressions: text handling, association scores and keeping rows by computed values."""

@@ -82,13 +82,13 @@ def _parse_fold(tokens: Column) -> Column:
     return F.aggregate(classified, init, step, finish)
 
 
-# A value in the common well-formed shape ``w1 w2⇥year⇥count⇥more numbers``:
+# A value in the common well-formed shape ``w1 w2⇥year⇥count``:
 # two tokens that cannot be numbers (their first character is not a digit or
 # sign), a year in 1400..2099 and a positive count that fits 64 bits. For
 # such a value the general rules give exactly its first four fields.
 WELL_FORMED_VALUE = (
     r"^[^\x00-\x20+0-9-]\S* [^\x00-\x20+0-9-]\S*"
-    r"\t(1[4-9][0-9][0-9]|20[0-9][0-9])\t[1-9][0-9]{0,17}(\t[0-9]+)*$"
+    r"\t(1[4-9][0-9][0-9]|20[0-9][0-9])\t[1-9][0-9]{0,17}(?=[ \t]|\z)"
 )
 
 

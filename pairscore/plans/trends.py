@@ -35,14 +35,14 @@ def pair_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly counts of every pair that is ever in a decade's top 100, to tell
-    steady collocations from one-year bursts."""
+    steady word pairs from one-year bursts."""
     kept = inputs.kept_corpus(spark, data_dir)
     return T.year_series(kept, _top(spark, data_dir))
 
 
 def pair_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair scored in at least three decades: the slope of its score over
-    time, to find collocations that are rising or fading."""
+    time, to find word pairs that are rising or fading."""
     return T.score_trend(flow.scored_pairs(inputs.kept_corpus(spark, data_dir)))
 
 
