@@ -54,6 +54,8 @@ class Index:
             after[: n - reach] = rank[reach:] + 1
             rank = np.unique(rank * (n + 2) + after, return_inverse=True)[1]
             reach *= 2
+            if reach * 2 >= WINDOW > reach:
+                self.matched_until = self._matched_until(rank, reach, document)
         suffixes = np.argsort(rank, kind="stable")
         self.n = n
         self.before = np.searchsorted(np.sort(text), np.arange(text.max() + 2))
@@ -72,6 +74,20 @@ class Index:
             half = 1 << (len(self.lowest) - 1)
             self.lowest.append(np.minimum(self.lowest[-1][:-half], self.lowest[-1][half:]))
 
+    @staticmethod
+    def _matched_until(rank: np.ndarray, reach: int, document: np.ndarray) -> np.ndarray:
+        """For every place, the next one whose window is in no smaller document.
+
+        A window is known by the ranks of its first and its last words.
+        """
+        after = np.zeros(len(rank), dtype=np.int64)
+        after[: len(rank) - (WINDOW - reach)] = rank[WINDOW - reach :] + 1
+        names = np.unique(rank * (len(rank) + 2) + after, return_inverse=True)[1]
+        smallest = np.full(names.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(smallest, names, document)
+        stops = np.where(smallest[names] < document, len(rank), np.arange(len(rank)))
+        return np.minimum.accumulate(stops[::-1])[::-1]
+
     def _follow(self, word: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Positions ``at`` carried down the wavelet matrix along each word's bits."""
         for bit, packed, counts, zeros in self.levels:
@@ -107,7 +123,7 @@ def match(stretches: pa.Table) -> pa.Table:
     text[inside] = np.unique(np.concatenate(parts), return_inverse=True)[1] + 1
     index = Index(text, np.repeat(ids, lengths))
 
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     which = np.arange(len(parts))
     window, stop = first.copy(), first + lengths - 1
     at, low, high = window + WINDOW, np.zeros(len(parts), np.int64), np.full(len(parts), index.n)
@@ -117,16 +133,18 @@ def match(stretches: pa.Table) -> pa.Table:
         occurs = high > low
         occurs[occurs] = index.smallest_document(low[occurs], high[occurs]) < ids[which[occurs]]
         whole = occurs & (at == window)
+        # A match is followed to the right as far as it goes.
+        beyond = np.minimum(index.matched_until[window], stop[which] - WINDOW + 1)
         if whole.any():
-            found.append((which[whole], window[whole]))
+            found.append((which[whole], window[whole], beyond[whole] - window[whole]))
         again = whole | ~occurs
-        window = np.where(whole, window + 1, np.where(occurs, window, at + 1))
+        window = np.where(whole, beyond, np.where(occurs, window, at + 1))
         at, low, high = np.where(again, window + WINDOW, at), np.where(again, 0, low), np.where(again, index.n, high)
         going = window + WINDOW <= stop[which]
         if not going.all():
             which, window, at, low, high = which[going], window[going], at[going], low[going], high[going]
-    who, where = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
-    return pa.table({"doc_id": ids[who], "start": starts[who] + where - first[who], "n": np.ones(len(who), dtype=np.int64)})
+    who, where, n = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    return pa.table({"doc_id": ids[who], "start": starts[who] + where - first[who], "n": n})
 
 
 def _kept(batches: Iterator[pa.RecordBatch], make) -> Iterator[pa.RecordBatch]:
