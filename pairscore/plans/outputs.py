@@ -115,48 +115,58 @@ def ranked_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return results.read_ranked_report(f"{out}/report", spark)
 
 
-STAGE_NAMES = ["counts", "with_c1", "with_c2", "scored", "top"]
+_PAIR = "lang string, decade int, w1 string, w2 string, c12 long, c1 long"
+
+# The saved stages in order. A stage without rows has no files to take a schema from.
+STAGE_SCHEMAS = {
+    "counts": "lang string, decade int, tag string, w1 string, w2 string, cnt long",
+    "with_c1": _PAIR,
+    "with_c2": f"{_PAIR}, c2 long",
+    "scored": f"{_PAIR}, c2 long, n long, llr double",
+    "top": "lang string, decade int, rank int, w1 string, w2 string, c12 long, c1 long, c2 long, n long, llr double",
+}
+STAGE_NAMES = list(STAGE_SCHEMAS)
+
+INGESTED_SCHEMA = "kind string, lang string, key long, value string, w1 string, w2 string, year int, match_count long"
 
 
 def run_output_layout(
     spark: SparkSession, data_dir: str, base_dir: str | None = None, run_id: str | None = None, k: int = R.TOP_K
 ) -> DataFrame:
-    """Run the flagship job and save all five stages under
-    ``base/lang=LANG/run=RUN/stage=STAGE`` as text lines, in one write.
-
-    The pair counts are saved once and every stage, the tagged counts
-    included, is derived from them, so the corpus is parsed once. Each
-    run gets a new run label and only adds folders: earlier runs stay as they
-    are. Returns the number of rows written per language and stage, counted
-    from the written folders of this run.
+    """Run the flagship job and save all five stages as text lines under
+    ``base/LANG/RUN/STAGE``.
+
+    Each stage is saved once and the next one is built from it. Every
+    language's stage is a write into its own new folder, so runs may overlap
+    and earlier runs stay as they are. Returns the number of rows written per
+    language and stage, counted from the written folders of this run.
     """
     base = (base_dir or f"{storage.shared_root(spark)}/pairscore/run_output_layout").rstrip("/")
     run = run_id or storage.new_run_id()
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        return storage.save_table(df, f"run_{name}", partition_by=["lang"])
+
     pairs = flow.saved_pair_counts(inputs.kept_corpus(spark, data_dir))
     split = J.hot_keys_possible(pairs, GROUP)
     first, second, totals = flow.marginals(pairs)
-    with_c1 = J.join_first_word(pairs, first, GROUP, split=split)
-    with_c2 = J.join_second_word(with_c1, second, GROUP, split=split)
-    scored = S.with_llr(J.join_decade_total(with_c2, totals, GROUP))
-    top = flow.ranked(scored, GROUP, k)
+    with_c1 = saved(J.join_first_word(pairs, first, GROUP, split=split), "with_c1")
+    with_c2 = saved(J.join_second_word(with_c1, second, GROUP, split=split), "with_c2")
+    scored = saved(S.with_llr(J.join_decade_total(with_c2, totals, GROUP)), "scored")
     stage_lines = [
-        ("counts", tagged_from_pairs(pairs, first, second, totals), stages.tagged_counts_line()),
+        ("counts", saved(tagged_from_pairs(pairs, first, second, totals), "counts"), stages.tagged_counts_line()),
         ("with_c1", with_c1, stages.with_c1_line()),
         ("with_c2", with_c2, stages.with_c2_line()),
         ("scored", scored, stages.scored_line()),
-        ("top", top, stages.scored_line()),
+        ("top", saved(flow.ranked(scored, GROUP, k), "top"), stages.scored_line()),
     ]
-    union = reduce(
-        DataFrame.unionByName,
-        [df.select(line.alias("value"), "lang", F.lit(name).alias("stage")) for name, df, line in stage_lines],
-    )
-    union.withColumn("run", F.lit(run)).write.mode("append").partitionBy("lang", "run", "stage").text(base)
-    written = spark.read.schema("value string, lang string, run string, stage string").text(base)
-    return (
-        written.filter(F.col("run") == run)
-        .groupBy("lang", "stage")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    written = spark.createDataFrame([], "lang string, stage string")
+    for lang in sorted(row["lang"] for row in totals.select("lang").distinct().collect()):
+        for name, df, line in stage_lines:
+            folder = f"{base}/{lang}/{run}/{name}"
+            df.filter(F.col("lang") == lang).select(line.alias("value")).write.text(folder)
+            written = written.unionByName(spark.read.text(folder).select(F.lit(lang).alias("lang"), F.lit(name).alias("stage")))
+    return written.groupBy("lang", "stage").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def restartable_top_pairs(spark: SparkSession, data_dir: str, state_dir: str | None = None, k: int = R.TOP_K) -> DataFrame:
@@ -185,8 +195,9 @@ def restartable_top_pairs(spark: SparkSession, data_dir: str, state_dir: str | N
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(attempt)
-            return spark.read.parquet(attempt)
-        return spark.read.parquet(storage.latest_complete(spark, f"{state}/{name}"))
+        else:
+            attempt = storage.latest_complete(spark, f"{state}/{name}")
+        return spark.read.schema(STAGE_SCHEMAS[name]).parquet(attempt)
 
     counts = stage("counts", lambda: C.tagged_counts(inputs.kept_corpus(spark, data_dir)), ["tag"])
 
@@ -250,7 +261,7 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str = "typed") -> Da
     done = storage.latest_complete(spark, out_dir)
     if done is None:
         raise FileNotFoundError(f"no complete ingest under {out_dir}")
-    df = spark.read.option("basePath", done).parquet(f"{done}/kind={table}")
+    df = spark.read.schema(INGESTED_SCHEMA).parquet(done).filter(F.col("kind") == table)
     if table == "typed":
         return df.select(*P.PARSED_COLUMNS)
     return df.select("lang", "key", "value")

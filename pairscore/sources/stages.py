@@ -33,23 +33,19 @@ SCORED = "scored"
 
 def read_stage_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read every text file under ``base_dir`` into ``(path, line)`` rows, with
-    ``path`` relative to ``base_dir`` (``LANG/RUN/STAGE/FILE``)."""
+    ``path`` relative to ``base_dir`` (``LANG/RUN/STAGE/FILE``). The run layout's
+    folders ``with_c1`` and ``with_c2`` get the names that the readers expect."""
     base = base_dir.rstrip("/")
     lines = spark.read.option("recursiveFileLookup", "true").text(base)
     full = F.col("_metadata.file_path")
     relative = F.regexp_extract(full, r"([^/]+/[^/]+/[^/]+/[^/]+)$", 1)
-    return lines.select(relative.alias("path"), F.col("value").alias("line"))
+    path = F.regexp_replace(relative, r"/with_(c[12]/[^/]+)$", "/with-$1")
+    return lines.select(path.alias("path"), F.col("value").alias("line"))
 
 
 def stage_of(path: Column) -> Column:
-    """The STAGE part of a ``LANG/RUN/STAGE/FILE`` path.
-
-    Folder names written as ``stage=with_c1`` (partitioned writes) and
-    ``with-c1`` name the same stage, so a ``name=`` prefix is dropped and
-    underscores read as hyphens.
-    """
-    part = F.get(F.split(path, "/"), 2)
-    return F.translate(F.regexp_replace(part, "^[A-Za-z_]+=", ""), "_", "-")
+    """The STAGE part of a ``LANG/RUN/STAGE/FILE`` path."""
+    return F.get(F.split(path, "/"), 2)
 
 
 def lines_of_stage(lines: DataFrame, stage: str) -> DataFrame:

@@ -128,4 +128,5 @@ def save_table(df, name: str, partition_by: list[str] | None = None):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # An empty partitioned table has no file to take a schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -84,7 +84,7 @@ def streaming_ingest_corpus(spark: SparkSession, data_dir: str, out_dir: str | N
         .trigger(availableNow=True).start(f"{out}/rejected"),
     ]
     _run(queries)
-    return spark.read.parquet(f"{out}/typed").select(*P.PARSED_COLUMNS)
+    return spark.read.schema(typed.schema).parquet(f"{out}/typed").select(*P.PARSED_COLUMNS)
 
 
 def streaming_parse_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

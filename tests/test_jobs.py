@@ -53,10 +53,10 @@ def test_run_layout_keeps_runs_apart(spark, small_dir, tmp_path):
     second = _sorted(outputs.run_output_layout(spark, small_dir, base_dir=base, run_id="run-b"))
     assert first == second
     for lang in ("en", "he"):
-        runs = sorted(os.listdir(os.path.join(base, f"lang={lang}")))
-        assert runs == ["run=run-a", "run=run-b"]
-        stages = sorted(os.listdir(os.path.join(base, f"lang={lang}", "run=run-a")))
-        assert stages == ["stage=counts", "stage=scored", "stage=top", "stage=with_c1", "stage=with_c2"]
+        runs = sorted(os.listdir(os.path.join(base, lang)))
+        assert runs == ["run-a", "run-b"]
+        stages = sorted(os.listdir(os.path.join(base, lang, "run-a")))
+        assert stages == ["counts", "scored", "top", "with_c1", "with_c2"]
 
 
 def test_ingest_rerun_replaces(spark, small_dir, tmp_path):
@@ -206,12 +206,40 @@ def test_empty_corpus_gives_empty_results(spark, small_dir, tmp_path):
     assert streaming.streaming_top_pairs(spark, folder, str(tmp_path / "stream")).count() == 0
 
 
+def test_saving_jobs_give_empty_results_without_usable_rows(spark, small_dir, tmp_path):
+    from pairscore.plans import saved_stages
+    from pairscore.sources.tables import NGRAM_RECORDS, STAGE_LINES
+
+    folder = str(tmp_path / "unusable")
+    # Made-up corpus of which no record can be parsed.
+    spark.createDataFrame([("en", 1, "no numbers")], NGRAM_RECORDS).write.parquet(os.path.join(folder, "ngram_records.parquet"))
+    read_table(spark, small_dir, "stopword_lines").write.parquet(os.path.join(folder, "stopword_lines.parquet"))
+    spark.createDataFrame([], STAGE_LINES).write.parquet(os.path.join(folder, "stage_lines.parquet"))
+    ingested = str(tmp_path / "ingested")
+    assert outputs.ingest_corpus(spark, folder, out_dir=ingested).count() == 0
+    assert outputs.read_ingested(spark, ingested, "rejected").collect() == [("en", 1, "no numbers")]
+    assert streaming.streaming_ingest_corpus(spark, folder, str(tmp_path / "stream")).count() == 0
+    assert outputs.restartable_top_pairs(spark, folder, state_dir=str(tmp_path / "state")).count() == 0
+    assert outputs.run_output_layout(spark, folder, base_dir=str(tmp_path / "runs")).count() == 0
+    assert saved_stages.top_pairs_from_counts(spark, folder).count() == 0
+    assert saved_stages.join_first_word_job(spark, folder, out_dir=str(tmp_path / "c1")).count() == 0
+
+
+def test_ingest_keeps_a_numeric_language_label_and_needs_no_rejects(spark, tmp_path):
+    from pairscore.sources.tables import NGRAM_RECORDS
+
+    folder, out = str(tmp_path / "numeric"), str(tmp_path / "ingested")
+    spark.createDataFrame([("1", 7, "strong tea\t1994\t5")], NGRAM_RECORDS).write.parquet(os.path.join(folder, "ngram_records.parquet"))
+    assert outputs.ingest_corpus(spark, folder, out_dir=out).collect() == [("1", 7, "strong", "tea", 1994, 5)]
+    assert outputs.read_ingested(spark, out, "rejected").count() == 0
+
+
 def test_a_new_run_leaves_earlier_run_files_untouched(spark, small_dir, tmp_path):
     base = tmp_path / "runs"
     outputs.run_output_layout(spark, small_dir, base_dir=str(base), run_id="run-a")
 
     def snapshot():
-        files = sorted(p for p in base.rglob("*") if p.is_file() and "run=run-a" in str(p))
+        files = sorted(p for p in base.rglob("*") if p.is_file() and p.parent.parent.name == "run-a")
         return {str(p): p.read_bytes() for p in files}
 
     before = snapshot()

@@ -102,11 +102,11 @@ def test_stopword_files_are_read_per_language(spark, tmp_path):
     assert words == [("en", "of"), ("en", "the")]
 
 
-def test_stage_names_in_either_layout(spark):
+def test_the_third_part_of_a_path_names_the_stage(spark):
     paths = [
         ("en/run-1/with-c1/part-r-00000", "with-c1"),
-        ("lang=en/run=r1/stage=with_c1/part-00000.txt", "with-c1"),
-        ("lang=he/run=r1/stage=counts/part-00000.txt", "counts"),
+        ("en/run-1/with_c1/part-00000.txt", "with_c1"),
+        ("he/run-1/x=counts/part-00000.txt", "x=counts"),
         ("short/path", None),
     ]
     df = spark.createDataFrame([(p,) for p, _ in paths], "path string")
