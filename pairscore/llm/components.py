@@ -33,8 +33,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(smallest.withColumnRenamed("m", "v")).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node points at one node only, which itself points at none."""
+    several = edges.groupBy("u").count().where("count > 1").select("u")
+    reached = edges.select(F.col("v").alias("at")).distinct()
+    on_the_way = edges.join(reached, F.col("u") == F.col("at"), "left_semi").select("u")
+    return several.unionByName(on_the_way).isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -45,8 +49,6 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges = save_table(edges, "components")
-    before, now = None, _state(edges)
-    while now != before and now[0]:
+    while not _settled(edges):
         edges = save_table(_small_star(_large_star(edges)), "components")
-        before, now = now, _state(edges)
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -144,3 +144,16 @@ def test_page_text(spark):
     page = "<nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>Some\n <b>bold</b> text<p>More</article><footer>(c)</footer>"
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
     assert [(r.text, r.n_chars) for r in html.extract(rows).orderBy("page_id").collect()] == [("A & B\nSome bold text\nMore", 25), ("", 0), ("", 0)]
+
+
+def test_components_match_merging_edge_by_edge(spark):
+    from pairscore.llm.components import components
+
+    chain, star = [(i, i + 1) for i in range(20)], [(30, i) for i in range(31, 40)]
+    for edges in ([], [(1, 1)], chain + star + [(39, 50), (60, 50)]):
+        smallest = {x: x for edge in edges for x in edge}
+        for a, b in edges:
+            low, high = sorted((smallest[a], smallest[b]))
+            smallest = {x: low if s == high else s for x, s in smallest.items()}
+        found = components(spark.createDataFrame(edges, "a long, b long")).collect()
+        assert {r["node"]: r["component"] for r in found} == {x: s for x, s in smallest.items() if x != s}
