@@ -16,9 +16,11 @@ changes the work, never the result.
 
 Texts with equal shingle sets are one class and are compared once. Inside a
 group that shares a prefix shingle, all members are first compared with one
-leader, each document first with the smallest of its leaders; only members
-that this leaves in different components are compared with each other. A large group of near copies thus costs one comparison for
-each copy and shingle instead of all pairs.
+leader, the one with the least text of its own, and each document first with
+one of its leaders. Only members that this leaves in different components are
+compared with each other, and only where the shingle stands early enough in both
+orders to leave room for what linked documents share. A large group of near
+copies thus costs one comparison for each copy and shingle instead of all pairs.
 
 Edge cases: a null text or one without words has an empty set and is linked
 with nothing; a text with fewer words than a shingle has its whole sequence as
@@ -201,8 +203,15 @@ def _verify(pairs: DataFrame, every: DataFrame, docs: DataFrame, common: np.ndar
     return save_table(both.mapInArrow(run, "a long, b long"), "near-links")
 
 
-def _sizes_fit(x: str, y: str) -> Column:
-    return 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
+def _may_meet(n: str, place: str, other_n: str, other_place: str) -> Column:
+    """Whether two sets can be linked if this is the first shingle they share:
+    all they have in common then stands from here on in both."""
+    left = F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
+    return (100 + PERCENT) * left >= PERCENT * (F.col(n) + F.col(other_n))
+
+
+def _pairs(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
 def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
@@ -219,27 +228,28 @@ def classes(docs: DataFrame) -> DataFrame:
     every = save_table(prefixes(docs, common), "near-prefixes")
     signed = ["n", "sign_a", "sign_b"]
     firsts = every.where("n > 0").groupBy(*signed).agg(F.min("doc_id").alias("id"))
-    keyed = every.select(F.col("doc_id").alias("id"), "n", F.explode("prefix").alias("shingle"))
-    groups = keyed.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct("id", "n")).alias("leader")).where("members > 1")
-    # One document stands for each set; it is the smallest, so leaders do as well.
+    keyed = every.select(F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("place", "shingle"))
+    # The member with the fewest rarer shingles leads: it has the least text of its own.
+    groups = keyed.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct("place", "id", "n")).alias("leader")).where("members > 1")
+    # One document stands for each set, the smallest; the same one leads.
     met = keyed.join(groups.select("shingle", "leader"), "shingle").join(firsts.select("id"), "id", "left_semi")
     met = save_table(met, "near-candidates")
 
-    fits = _sizes_fit("n", "leader.n") & (F.col("id") != F.col("leader.id"))
-    to_leader = met.where(fits).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
-    to_leader = save_table(to_leader, "near-to-leader")
-    nearest = to_leader.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    fits = _may_meet("n", "place", "leader.n", "leader.place") & (F.col("id") != F.col("leader.id"))
+    led = save_table(met.where(fits).groupBy("id", "leader.id").agg(F.min("leader.place").alias("place")).toDF("id", "leader", "place"), "near-led")
+    to_leader = led.select(*_pairs("id", "leader")).distinct()
+    nearest = led.groupBy("id").agg(F.min(F.struct("place", "leader")).alias("first")).select(*_pairs("id", "first.leader")).distinct()
     links = _verify(nearest, every, docs, common)
     others = _apart(to_leader, components(links)).join(nearest, ["a", "b"], "left_anti")
     links = links.unionByName(_verify(others, every, docs, common))
 
     # Members that their leaders leave apart are compared with each other.
     found = components(links)
-    placed = met.join(found, F.col("id") == F.col("node"), "left").select("shingle", "id", "n", F.coalesce("component", "id").alias("component"))
+    placed = met.join(found, F.col("id") == F.col("node"), "left").select("shingle", "id", "n", "place", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("shingle").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
     apart = save_table(placed.join(split.where("members > 2 and low < high").select("shingle"), "shingle"), "near-apart")
-    other = apart.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "component")))
-    rest = apart.join(other, "shingle").where((F.col("id") < F.col("id_2")) & (F.col("component") != F.col("component_2")) & _sizes_fit("n", "n_2"))
+    other = apart.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "place", "component")))
+    rest = apart.join(other, "shingle").where((F.col("id") < F.col("id_2")) & (F.col("component") != F.col("component_2")) & _may_meet("n", "place", "n_2", "place_2"))
     rest = rest.select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct().join(to_leader, ["a", "b"], "left_anti")
     rest = save_table(rest, "near-rest")
     if not rest.isEmpty():
