@@ -27,25 +27,14 @@ def pair_counts(rows: DataFrame, group: list[str] = GROUP, count: str = "match_c
     return rows.groupBy(*group, "w1", "w2").agg(F.sum(count).alias("c12"))
 
 
-def first_word_counts(rows: DataFrame, group: list[str] = GROUP, count: str = "match_count", fanout: bool = False) -> DataFrame:
-    """``c1``: occurrences of pairs with each first word, per group.
-
-    With ``fanout=True`` (``rows`` being pair counts) a ``fanout`` column counts
-    the distinct pairs of the word, which the marginal join uses to spot hot
-    words.
-    """
-    aggs = [F.sum(count).alias("c1")]
-    if fanout:
-        aggs.append(F.count(F.lit(1)).alias("fanout"))
-    return rows.groupBy(*group, "w1").agg(*aggs)
+def first_word_counts(rows: DataFrame, group: list[str] = GROUP, count: str = "match_count") -> DataFrame:
+    """``c1``: occurrences of pairs with each first word, per group."""
+    return rows.groupBy(*group, "w1").agg(F.sum(count).alias("c1"))
 
 
-def second_word_counts(rows: DataFrame, group: list[str] = GROUP, count: str = "match_count", fanout: bool = False) -> DataFrame:
+def second_word_counts(rows: DataFrame, group: list[str] = GROUP, count: str = "match_count") -> DataFrame:
     """``c2``: occurrences of pairs with each second word, per group."""
-    aggs = [F.sum(count).alias("c2")]
-    if fanout:
-        aggs.append(F.count(F.lit(1)).alias("fanout"))
-    return rows.groupBy(*group, "w2").agg(*aggs)
+    return rows.groupBy(*group, "w2").agg(F.sum(count).alias("c2"))
 
 
 def decade_totals(rows: DataFrame, group: list[str] = GROUP, count: str = "match_count") -> DataFrame:

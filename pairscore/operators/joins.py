@@ -1,26 +1,10 @@
-"""Joins that attach counts to word pairs, planned for skewed vocabularies.
+"""Joins that attach counts to word pairs.
 
 Word frequencies follow a power law: one first word (a comma, say) can own a
-large share of all distinct pairs of a decade. A plain shuffle join on
-``(lang, decade, w1)`` would send all of those pairs to one task. The
-marginal joins here therefore split the keys in two:
-
-* hot keys, those with more than ``hot_rows`` pairs, are joined by a
-  broadcast hash join, so their pairs stay where they are and spread over
-  all tasks;
-* every other key goes through the ordinary shuffle join, where no key holds
-  more than ``hot_rows`` pairs.
-
-The broadcast side has a proven bound: at most ``max_hot_keys`` rows. Hot
-keys beyond that bound still take the shuffle join, so the result is always
-exact; only their balance suffers. The hot words kept are those with the
-most pairs, ties broken by the words, so the set is the same wherever it is
-used. (A key has more than ``hot_rows`` pairs, so there are at most
-``pairs / hot_rows`` hot keys; with the defaults the bound is only reached
-past 10^11 distinct pairs.) Adaptive
-execution's skew-join splitting is a second line of defence but needs the
-join inputs to be plain shuffles, which a marginal computed by aggregation is
-not.
+large share of all distinct pairs of a decade. These are plain equi-joins, which
+adaptive execution splits where one key's rows make a partition too large. It
+can do so when both sides are shuffled for the join alone, so callers save a
+table of counts before they join it.
 """
 
 from __future__ import annotations
@@ -28,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more pair rows than this is joined by broadcast.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are broadcast (a few MB of words and counts).
-MAX_HOT_KEYS = 100_000
 # A lookup table up to this many rows may be broadcast after counting it.
 SMALL_LOOKUP_ROWS = 1_000_000
 
@@ -49,59 +29,14 @@ def small_lookup(df: DataFrame, max_rows: int = SMALL_LOOKUP_ROWS) -> DataFrame:
     return df
 
 
-def hot_keys_possible(pairs: DataFrame, group: list[str], hot_rows: int = HOT_KEY_ROWS) -> bool:
-    """Whether any word of ``pairs`` can have more than ``hot_rows`` pairs.
-
-    A word never has more pairs than its whole group, so if the largest group
-    is small enough no word is hot and the split can be skipped. This reads
-    only the group columns and shuffles one row per group and task.
-    """
-    largest = pairs.groupBy(*group).count().agg(F.max("count")).first()[0]
-    return largest is not None and largest > hot_rows
-
-
-def attach_counts(
-    pairs: DataFrame,
-    counts: DataFrame,
-    keys: list[str],
-    fanout: str | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    split: bool = True,
-) -> DataFrame:
-    """Inner join of ``counts`` (one row per key) onto ``pairs`` on ``keys``.
-
-    ``fanout``, when given, names a column of ``counts`` holding the number of
-    ``pairs`` rows per key; it drives the hot/cold split described above and is
-    dropped from the result. Without it, or with ``split=False`` (when
-    :func:`hot_keys_possible` has ruled hot keys out), the join is a plain
-    equi-join.
-    """
-    if fanout is not None and not split:
-        counts = counts.drop(fanout)
-        fanout = None
-    if fanout is None:
-        return pairs.join(counts, keys, "inner")
-    # The hot set is used twice (broadcast join and anti join), so it must be
-    # the same set both times: a total order makes the bounded subset
-    # deterministic. The sort only sees words above the threshold.
-    ranked = counts.filter(F.col(fanout) > hot_rows).orderBy(F.col(fanout).desc(), *[F.col(k) for k in keys])
-    hot = F.broadcast(ranked.limit(max_hot_keys).drop(fanout))
-    hot_part = pairs.join(hot, keys, "inner")
-    cold_part = pairs.join(hot.select(*keys), keys, "left_anti").join(counts.drop(fanout), keys, "inner")
-    return hot_part.unionByName(cold_part)
-
-
-def join_first_word(pairs: DataFrame, first_counts: DataFrame, group: list[str], **kw) -> DataFrame:
+def join_first_word(pairs: DataFrame, first_counts: DataFrame, group: list[str]) -> DataFrame:
     """Attach ``c1`` to every pair on ``(group, w1)``; unmatched pairs drop out."""
-    fanout = "fanout" if "fanout" in first_counts.columns else None
-    return attach_counts(pairs, first_counts, [*group, "w1"], fanout=fanout, **kw)
+    return pairs.join(first_counts, [*group, "w1"])
 
 
-def join_second_word(with_c1: DataFrame, second_counts: DataFrame, group: list[str], **kw) -> DataFrame:
+def join_second_word(with_c1: DataFrame, second_counts: DataFrame, group: list[str]) -> DataFrame:
     """Attach ``c2`` to every pair on ``(group, w2)``; unmatched pairs drop out."""
-    fanout = "fanout" if "fanout" in second_counts.columns else None
-    return attach_counts(with_c1, second_counts, [*group, "w2"], fanout=fanout, **kw)
+    return with_c1.join(second_counts, [*group, "w2"])
 
 
 def join_decade_total(with_c2: DataFrame, totals: DataFrame, group: list[str], bounded: bool = True) -> DataFrame:

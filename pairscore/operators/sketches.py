@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pairscore.functions import scores
 from pairscore.operators import joins as J
 from pairscore.operators import ranking as R
+from pairscore.sources.storage import save_table
 
 GROUP = ["lang", "decade"]
 
@@ -63,18 +64,18 @@ def approx_top_pairs(kept: DataFrame, k: int = R.TOP_K, width: int = PAIR_SKETCH
     g = [F.col(c) for c in GROUP]
     sets = [[*g, F.col("bucket")], [*g, F.col("w1")], [*g, F.col("w2")], g]
     levels = keyed.groupingSets(sets, *g, F.col("bucket"), F.col("w1"), F.col("w2")).agg(
-        F.sum("match_count").alias("cnt"), F.count(F.lit(1)).alias("fanout"), F.grouping_id().alias("_level")
+        F.sum("match_count").alias("cnt"), F.grouping_id().alias("_level")
     )
+    levels = save_table(levels, "sketch_levels")
     # grouping_id over (lang, decade, bucket, w1, w2): 3 = bucket, 5 = w1, 6 = w2, 7 = total.
     sketch = levels.filter(F.col("_level") == 3).select(*GROUP, "bucket", F.col("cnt").alias("c12_est"))
-    firsts = levels.filter(F.col("_level") == 5).select(*GROUP, "w1", F.col("cnt").alias("c1"), "fanout")
-    seconds = levels.filter(F.col("_level") == 6).select(*GROUP, "w2", F.col("cnt").alias("c2"), "fanout")
+    firsts = levels.filter(F.col("_level") == 5).select(*GROUP, "w1", F.col("cnt").alias("c1"))
+    seconds = levels.filter(F.col("_level") == 6).select(*GROUP, "w2", F.col("cnt").alias("c2"))
     totals = levels.filter(F.col("_level") == 7).select(*GROUP, F.col("cnt").alias("n"))
     records = keyed.select(*GROUP, "w1", "w2", "bucket")
-    split = J.hot_keys_possible(records, GROUP)
     records = records.join(sketch, [*GROUP, "bucket"])
-    records = J.attach_counts(records, firsts, [*GROUP, "w1"], fanout="fanout", split=split)
-    records = J.attach_counts(records, seconds, [*GROUP, "w2"], fanout="fanout", split=split)
+    records = J.join_first_word(records, firsts, GROUP)
+    records = J.join_second_word(records, seconds, GROUP)
     records = J.join_decade_total(records, totals, GROUP)
     c12 = F.least("c12_est", "c1", "c2")
     est = records.withColumn("c12", c12).withColumn("llr", scores.llr(F.col("c12"), F.col("c1"), F.col("c2"), F.col("n")))

@@ -6,18 +6,14 @@
 
 The pair counts feed four consumers (the two marginals, the total and the
 first join), so they are aggregated once and saved under the shared folder;
-everything after that is one lazy plan over the saved table. When a group
-is large enough to hold a hot word, the marginals are attached by joins that
-split hot words off to a broadcast join (see :mod:`pairscore.operators.joins`);
-otherwise every word's pairs are few enough for a window sum, which needs no
-separate aggregation or join. The group totals are broadcast, and top-k
-limits each task's output before the final shuffle.
+so are the two marginals. Every size of input takes the same joins, which adaptive
+execution splits at hot words (see :mod:`pairscore.operators.joins`). The group
+totals are broadcast, and top-k limits each task's output before the final shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pairscore.operators import counts as C
 from pairscore.operators import joins as J
@@ -45,10 +41,10 @@ def kept_typed_rows(bigrams: DataFrame, stop_lines: DataFrame) -> DataFrame:
 
 
 def marginals(pairs: DataFrame, group: list[str] = GROUP) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``c1`` and ``c2`` tables (with their fan-out) and the group totals, all
+    """``c1`` and ``c2`` tables, both saved, and the group totals, all
     computed from the pair counts so that the corpus is read once."""
-    first = C.first_word_counts(pairs, group, count="c12", fanout=True)
-    second = C.second_word_counts(pairs, group, count="c12", fanout=True)
+    first = storage.save_table(C.first_word_counts(pairs, group, count="c12"), "first_word_counts")
+    second = storage.save_table(C.second_word_counts(pairs, group, count="c12"), "second_word_counts")
     totals = C.decade_totals(first, group, count="c1")
     return first, second, totals
 
@@ -63,45 +59,17 @@ def saved_pair_counts(rows: DataFrame, group: list[str] = GROUP) -> DataFrame:
     return storage.save_table(C.pair_counts(rows, group), "pair_counts")
 
 
-def counted_pairs(rows: DataFrame, group: list[str] = GROUP, **join_options) -> DataFrame:
-    """Every pair of a group with ``c12, c1, c2`` and ``n`` attached.
-
-    ``join_options`` tune the hot-word split of the marginal joins
-    (``hot_rows``, ``max_hot_keys``); the split is planned only when some
-    group is large enough to hold a hot word.
-    """
+def counted_pairs(rows: DataFrame, group: list[str] = GROUP) -> DataFrame:
+    """Every pair of a group with ``c12, c1, c2`` and ``n`` attached."""
     pairs = saved_pair_counts(rows, group)
-    if "split" not in join_options:
-        threshold = join_options.get("hot_rows", J.HOT_KEY_ROWS)
-        join_options = {**join_options, "split": J.hot_keys_possible(pairs, group, threshold)}
-    columns = [*group, "w1", "w2", "c12", "c1", "c2", "n"]
-    if not join_options["split"]:
-        return _counted_by_windows(pairs, group).select(*columns)
     first, second, totals = marginals(pairs, group)
-    with_c1 = J.join_first_word(pairs, first, group, **join_options)
-    with_c2 = J.join_second_word(with_c1, second, group, **join_options)
-    return J.join_decade_total(with_c2, totals, group).select(*columns)
-
-
-def _counted_by_windows(pairs: DataFrame, group: list[str]) -> DataFrame:
-    """Attach ``c1`` and ``c2`` as window sums over the shuffled pair counts.
-
-    Used only when no group holds more than the hot-word threshold of pairs,
-    so no word's window holds more rows than that: the window buffer per key
-    is bounded. Each marginal then costs one shuffle and one sort, with no
-    separate aggregation or join; the group totals are still a broadcast.
-    """
-    by_first = Window.partitionBy(*group, "w1")
-    by_second = Window.partitionBy(*group, "w2")
-    with_c1 = pairs.withColumn("c1", F.sum("c12").over(by_first))
-    with_c2 = with_c1.withColumn("c2", F.sum("c12").over(by_second))
-    totals = C.decade_totals(pairs, group, count="c12")
-    return J.join_decade_total(with_c2, totals, group)
+    with_c2 = J.join_second_word(J.join_first_word(pairs, first, group), second, group)
+    return J.join_decade_total(with_c2, totals, group).select(*group, "w1", "w2", "c12", "c1", "c2", "n")
 
 
-def scored_pairs(rows: DataFrame, group: list[str] = GROUP, **join_options) -> DataFrame:
+def scored_pairs(rows: DataFrame, group: list[str] = GROUP) -> DataFrame:
     """Every pair of a group with its counts and G² score ``llr``."""
-    return S.with_llr(counted_pairs(rows, group, **join_options))
+    return S.with_llr(counted_pairs(rows, group))
 
 
 def ranked(scored: DataFrame, group: list[str] = GROUP, k: int = R.TOP_K) -> DataFrame:
@@ -111,6 +79,6 @@ def ranked(scored: DataFrame, group: list[str] = GROUP, k: int = R.TOP_K) -> Dat
     return best.select(*group, "rank", *PAIR_COLUMNS)
 
 
-def top_pairs(rows: DataFrame, group: list[str] = GROUP, k: int = R.TOP_K, **join_options) -> DataFrame:
+def top_pairs(rows: DataFrame, group: list[str] = GROUP, k: int = R.TOP_K) -> DataFrame:
     """The ``k`` most strongly associated pairs of each group."""
-    return ranked(scored_pairs(rows, group, **join_options), group, k)
+    return ranked(scored_pairs(rows, group), group, k)

@@ -13,14 +13,13 @@ from pairscore.plans import flow
 from pairscore.sources.tables import read_table
 
 
-def corpus_records(spark: SparkSession, data_dir: str, spread_small: bool = True) -> DataFrame:
-    """Corpus records; ``spread_small=False`` for jobs whose first step is a
-    shuffle on the record anyway, where spreading would only add a shuffle."""
-    return read_table(spark, data_dir, "ngram_records", spread_small=spread_small)
+def corpus_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus records, read as the files are split."""
+    return read_table(spark, data_dir, "ngram_records")
 
 
 def stop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stopword_lines", spread_small=False)
+    return read_table(spark, data_dir, "stopword_lines")
 
 
 def yearly_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,10 +148,9 @@ def run_output_layout(
         return storage.save_table(df, f"run_{name}", partition_by=["lang"])
 
     pairs = flow.saved_pair_counts(inputs.kept_corpus(spark, data_dir))
-    split = J.hot_keys_possible(pairs, GROUP)
     first, second, totals = flow.marginals(pairs)
-    with_c1 = saved(J.join_first_word(pairs, first, GROUP, split=split), "with_c1")
-    with_c2 = saved(J.join_second_word(with_c1, second, GROUP, split=split), "with_c2")
+    with_c1 = saved(J.join_first_word(pairs, first, GROUP), "with_c1")
+    with_c2 = saved(J.join_second_word(with_c1, second, GROUP), "with_c2")
     scored = saved(S.with_llr(J.join_decade_total(with_c2, totals, GROUP)), "scored")
     stage_lines = [
         ("counts", saved(tagged_from_pairs(pairs, first, second, totals), "counts"), stages.tagged_counts_line()),
@@ -206,15 +205,15 @@ def restartable_top_pairs(spark: SparkSession, data_dir: str, state_dir: str | N
 
     def with_c1() -> DataFrame:
         pairs = pairs_of(counts)
-        firsts = C.first_word_counts(pairs, GROUP, count="c12", fanout=True)
-        return J.join_first_word(pairs, firsts, GROUP, split=J.hot_keys_possible(pairs, GROUP))
+        firsts = storage.save_table(C.first_word_counts(pairs, GROUP, count="c12"), "first_word_counts")
+        return J.join_first_word(pairs, firsts, GROUP)
 
     c1 = stage("with_c1", with_c1)
 
     def with_c2() -> DataFrame:
         pairs = pairs_of(counts)
-        seconds = C.second_word_counts(pairs, GROUP, count="c12", fanout=True)
-        return J.join_second_word(c1, seconds, GROUP, split=J.hot_keys_possible(pairs, GROUP))
+        seconds = storage.save_table(C.second_word_counts(pairs, GROUP, count="c12"), "second_word_counts")
+        return J.join_second_word(c1, seconds, GROUP)
 
     c2 = stage("with_c2", with_c2)
 

@@ -58,20 +58,6 @@ def read_scored_lines(spark: SparkSession, data_dir: str, lines: DataFrame | Non
     return stages.read_scored_lines(_stage_lines(spark, data_dir, lines))
 
 
-def _with_fanout(counts: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Add to a marginal table the number of pair rows per key, for the hot-key
-    split of :func:`pairscore.operators.joins.attach_counts`."""
-    fanout = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("fanout"))
-    return counts.join(fanout, keys, "left").fillna(0, subset=["fanout"])
-
-
-def _attach(pairs: DataFrame, counts: DataFrame, keys: list[str], split: bool) -> DataFrame:
-    """Attach a marginal, splitting off hot words only when a group can hold one."""
-    if not split:
-        return J.attach_counts(pairs, counts, keys)
-    return J.attach_counts(pairs, _with_fanout(counts, pairs, keys), keys, fanout="fanout")
-
-
 def count_tables(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Split typed counts rows into pair, first-word, second-word and total tables."""
     tag = F.col("tag")
@@ -92,7 +78,7 @@ def join_first_word_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Stage two from saved counts: attach ``c1`` to every ``C12`` row that has a
     ``C1`` row, save the first-join lines and return the saved rows."""
     pairs, firsts, _, _ = count_tables(parsed_counts(spark, data_dir, lines))
-    joined = _attach(pairs, firsts, [*GROUP, "w1"], J.hot_keys_possible(pairs, GROUP))
+    joined = J.join_first_word(pairs, firsts, GROUP)
     out = out_dir or storage.job_dir(spark, "join_first_word_job")
     rows = joined.select(*GROUP, "w1", "w2", "c12", "c1")
     return _write_and_read_back(rows, stages.with_c1_line(), f"{out}/with-c1", stages.WITH_C1_NUMBERS)
@@ -104,7 +90,7 @@ def join_second_word_job(spark: SparkSession, data_dir: str, out_dir: str | None
     lines = _stage_lines(spark, data_dir, lines)
     pairs = stages.read_with_c1_lines(lines)
     _, _, seconds, _ = count_tables(stages.read_tagged_counts(lines))
-    joined = _attach(pairs, seconds, [*GROUP, "w2"], J.hot_keys_possible(pairs, GROUP))
+    joined = J.join_second_word(pairs, seconds, GROUP)
     out = out_dir or storage.job_dir(spark, "join_second_word_job")
     rows = joined.select(*GROUP, "w1", "w2", "c12", "c1", "c2")
     return _write_and_read_back(rows, stages.with_c2_line(), f"{out}/with-c2", stages.WITH_C2_NUMBERS)
@@ -163,9 +149,8 @@ def rank_from_counts(counts: DataFrame, k: int = R.TOP_K) -> DataFrame:
     0, is dropped.
     """
     pairs, firsts, seconds, totals = count_tables(counts)
-    split = J.hot_keys_possible(pairs, GROUP)
-    with_c1 = _attach(pairs, firsts, [*GROUP, "w1"], split)
-    with_c2 = _attach(with_c1, seconds, [*GROUP, "w2"], split)
+    with_c1 = J.join_first_word(pairs, firsts, GROUP)
+    with_c2 = J.join_second_word(with_c1, seconds, GROUP)
     counted = J.join_decade_total(with_c2, totals, GROUP, bounded=False)
     return flow.ranked(S.with_llr(counted), GROUP, k)
 

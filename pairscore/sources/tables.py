@@ -72,23 +72,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the session has cores.
-
-    A large input comes in many file splits and is left alone. A small table
-    stored as one row group would otherwise be parsed by a single task, so it
-    is dealt round-robin over the cores first. Round-robin keeps the tasks even
-    however many copies of one record there are (hashing would send all copies
-    to one task), and Spark sorts each input split first so that a retried task
-    deals the same rows again.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of a data folder with its declared schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df) if spread_small else df
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,13 +103,6 @@ def test_ties_at_the_cut_add_no_rows(kept):
     assert [(r["w1"], r["w2"]) for r in got] == [("New", "York"), ("strong", "tea"), ("black", "coffee"), ("black", "tea")]
 
 
-def test_hot_word_split_gives_the_same_result(kept):
-    plain = flow.top_pairs(kept).collect()
-    every_key_hot = flow.top_pairs(kept, hot_rows=0).collect()
-    few_hot_keys = flow.top_pairs(kept, hot_rows=0, max_hot_keys=1).collect()
-    assert sorted(plain) == sorted(every_key_hot) == sorted(few_hot_keys)
-
-
 def test_count_levels_agree(kept):
     tagged = C.tagged_counts(kept)
     sums = {r["tag"]: r["s"] for r in tagged.groupBy("tag").agg(F.sum("cnt").alias("s")).collect()}
@@ -153,23 +148,29 @@ def test_sketched_top_pairs_never_under_count(kept):
     assert sorted(wide) == sorted(flow.top_pairs(kept).collect())
 
 
-def test_one_hot_word_takes_the_broadcast_path(spark):
-    # Made-up counts: "," precedes 200 different words; 40 other pairs are rare.
-    rows = [("en", 1990, ",", f"w{i}", 1 + i % 7) for i in range(200)]
+@pytest.mark.parametrize("hot_words", [1, 12])
+def test_hot_words_get_their_counts_when_joins_are_split(spark, hot_words):
+    # Made-up counts: few first words precede many different words.
+    rows = [("en", 1990, f"h{j}", f"w{i}", 1 + (i * j) % 5) for j in range(hot_words) for i in range(200 + j)]
     rows += [("en", 1990, f"a{i}", f"w{i % 13}", 2 + i % 3) for i in range(40)]
-    rows += [("en", 2000, "x", "y", 4), ("en", 2000, "x", "z", 1)]
-    kept = spark.createDataFrame(rows, "lang string, decade int, w1 string, w2 string, match_count long")
-    windows = flow.top_pairs(kept, k=30).collect()
-    hot = flow.top_pairs(kept, k=30, hot_rows=50).collect()
-    assert sorted(windows) == sorted(hot)
-    assert len(windows) == 32
-
-
-def test_bounded_hot_set_is_the_same_in_both_joins(spark):
-    # Made-up counts where many words qualify as hot but only two may be broadcast.
-    rows = [("en", 1990, f"h{j}", f"w{i}", 1 + (i * j) % 5) for j in range(12) for i in range(30 + j)]
+    first, second = Counter(), Counter()
+    for _, _, w1, w2, n in rows:
+        first[w1] += n
+        second[w2] += n
     kept = spark.createDataFrame(rows, "lang string, decade int, w1 string, w2 string, match_count long")
-    plain = flow.scored_pairs(kept).collect()
-    bounded = flow.scored_pairs(kept, hot_rows=5, max_hot_keys=2).collect()
-    assert len(bounded) == len(plain) == len(rows)
-    assert sorted(bounded) == sorted(plain)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = flow.scored_pairs(kept).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    expected = [(w1, w2, n, first[w1], second[w2], sum(first.values())) for _, _, w1, w2, n in rows]
+    assert sorted((r["w1"], r["w2"], r["c12"], r["c1"], r["c2"], r["n"]) for r in got) == sorted(expected)
