@@ -14,8 +14,9 @@ then shuffles each word once for each such part, not once for each occurrence,
 and a part's words come back with their counts when it is scored.
 
 Training is truncated backpropagation in numpy, in every task on its own share
-of the training documents from the same start; the replicas' weights are
-averaged after each round, added up in a tree.
+of a round's training documents from the same start; the replicas' weights are
+averaged after each round, added up in a tree. Over all rounds, each training
+document is read once.
 
 Edge cases: a null or empty text is only the end token; repeated documents
 count and are scored each time; without training documents every count is 0
@@ -44,8 +45,7 @@ STATE = 24
 #: Words between two weight updates, and documents read side by side.
 WINDOW = 16
 LANES = 256
-#: One in so many training documents also trains the weights; all are counted.
-TRAIN_EVERY = 8
+#: Each training document trains the weights in one of so many rounds.
 ROUNDS = 2
 RATE = 0.02
 #: Bytes of text encoded together.
@@ -329,7 +329,7 @@ def train(encoded: DataFrame, model: Model, vocabulary: np.ndarray, order: np.nd
             learn = Adam(RATE / (1 + round_no))
             for row in parts:
                 part = _Part(row.asDict())
-                chosen = (part.checksums % 5 != 1) & (part.checksums // 5 % TRAIN_EVERY == round_no)
+                chosen = (part.checksums % 5 != 1) & (part.checksums // 5 % ROUNDS == round_no)
                 if chosen.any():
                     tokens, first = part.pick(chosen)
                     _walk(own, _model_ids(np.frombuffer(row["words"], "<u8"), vocabulary, order)[tokens], first, learn)

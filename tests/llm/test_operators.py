@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from pairscore.llm import decontamination, html, language, language_model, licenses, mixing, near_duplicates, passages, quality, substrings
@@ -140,6 +141,19 @@ def test_model_scores(docs, nothing):
     assert language_model.score(nothing).count() == 0
 
 
+def test_every_training_document_trains_the_model(spark):
+    rows = spark.range(40).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 20) AS text", "crc32(CAST(CAST(id AS string) AS binary)) AS checksum")
+    encoded = rows.coalesce(1).mapInArrow(language_model._encode, language_model._ENCODED)
+    row = encoded.first()
+    words, counts = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["counts"], "<i8")
+    start = language_model.Model(len(words))
+    trained = language_model.train(encoded, start, words, np.arange(len(words)))
+    # Each document has a word of its own, whose weights change only by reading it.
+    changed = (trained.weights["read"] != start.weights["read"]).any(axis=1)[: len(words)]
+    text = words != language_model.END
+    assert (changed == (counts > 0))[text].all() and 0 < changed.sum() < 40
+
+
 def test_page_text(spark):
     page = "<nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>Some\n <b>bold</b> text<p>More</article><footer>(c)</footer>"
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
