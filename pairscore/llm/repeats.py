@@ -27,7 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairscore.llm import texts
@@ -37,8 +37,6 @@ from pairscore.sources.storage import save_table
 #: matcher compares.
 SHARD_SYMBOLS = 1 << 20
 ANCHOR_STRETCHES = 2000
-#: Documents to fetch are broadcast up to this number of rows, else joined by shuffling.
-BROADCAST_ROWS = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -120,16 +118,23 @@ def stretches(symbols: np.ndarray, offsets: np.ndarray, kind: Kind) -> dict[str,
 
 
 def with_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Join documents with one saved row for each of some of them."""
-    if rows.count() <= BROADCAST_ROWS:
-        rows = F.broadcast(rows)
-    return docs.join(rows, F.col("doc_id") == F.col("of_doc"), how)
+    """Join documents with one saved row for each of some of them.
+
+    The rows hold arrays that grow with the texts, so both sides are shuffled
+    and no process has to hold all rows.
+    """
+    return docs.join(rows.hint("merge"), F.col("doc_id") == F.col("of_doc"), how)
 
 
 def _spans(rows: DataFrame) -> DataFrame:
-    """Per document its starts and lengths; both arrays are no longer than the text."""
+    """Per document the starts and lengths of its runs; those that touch are merged."""
+    ordered = Window.partitionBy("doc_id").orderBy("start")
+    reached = F.max(F.col("start") + F.col("n")).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    marked = rows.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(True)).cast("long"))
+    runs = marked.withColumn("run", F.sum("apart").over(ordered.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "run")
+    merged = runs.agg(F.min("start").alias("start"), (F.max(F.col("start") + F.col("n")) - F.min("start")).alias("n"))
     pairs = F.sort_array(F.collect_list(F.struct("start", "n")))
-    grouped = rows.groupBy(F.col("doc_id").alias("of_doc")).agg(pairs.alias("pairs"))
+    grouped = merged.groupBy(F.col("doc_id").alias("of_doc")).agg(pairs.alias("pairs"))
     return grouped.select("of_doc", F.col("pairs.start").alias("starts"), F.col("pairs.n").alias("ns"))
 
 

@@ -113,9 +113,12 @@ def match(stretches: pa.Table) -> pa.Table:
     heads = np.flatnonzero(np.append(True, ~joined))
     # Stretches are in order of their place, so the smallest suffix is the earliest.
     earliest = np.repeat(np.minimum.reduceat(order, heads), np.diff(np.append(heads, len(order))))
-    later = order[order > earliest]
-    of = np.searchsorted(first, later, side="right") - 1
-    return pa.table({"doc_id": ids[of], "start": starts[of] + later - first[of], "n": np.ones(len(of), dtype=np.int64)})
+    later = np.sort(order[order > earliest])
+    # Neighbours make one run. Windows of two stretches are never neighbours here.
+    heads = np.flatnonzero(np.diff(later, prepend=-2) != 1)
+    runs = later[heads]
+    of = np.searchsorted(first, runs, side="right") - 1
+    return pa.table({"doc_id": ids[of], "start": starts[of] + runs - first[of], "n": np.diff(np.append(heads, len(later)))})
 
 
 def report(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from pairscore.llm import decontamination, html, language, language_model, licenses, mixing, near_duplicates, passages, quality, substrings
+from pairscore.llm import decontamination, html, language, language_model, licenses, mixing, near_duplicates, passages, quality, repeats, substrings
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, n string, window string"
 ITEM = "How many apples does Anna have after buying 12 boxes of 30 apples and giving 5 apples to her brother Tom today"
@@ -94,6 +94,15 @@ def test_repeated_substrings_match_all_windows(docs, nothing):
     assert substrings.report(nothing).count() == 0
 
 
+def test_repeats_are_merged_and_joined_by_shuffling(spark, docs):
+    rows = spark.createDataFrame([(1, 5, 1), (1, 4, 1), (1, 6, 3), (1, 20, 2), (1, 7, 1), (2, 0, 1)], "doc_id long, start long, n long")
+    spans = repeats._spans(rows)
+    assert {r.of_doc: (r.starts, r.ns) for r in spans.collect()} == {1: ([4, 20], [5, 2]), 2: ([0], [1])}
+    for report in (substrings.report, passages.report, passages.without_repeated_passages):
+        plan = report(docs)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_quality_counts_and_junk(docs, nothing):
     found = _by_id(quality.judge(docs))
     assert found[0].kept and not found[11].kept and not found[14].kept and not found[20].kept
