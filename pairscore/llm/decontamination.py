@@ -6,15 +6,20 @@ become typed placeholders, other words lose their case and punctuation. Runs of
 template words are hashed and joined with those of the benchmark. Where a
 question and a document meet, slot consistency decides: a value that the
 question repeats must be repeated at the same places in the document, as in a
-re-parameterised copy and not in a text that merely has the same shape.
+re-parameterised copy and not in a text that merely has the same shape. A
+document leaks an item when it holds a large share of it, or a long passage of it
+whatever the share.
+
+An item with fewer template words than a window is searched as a whole and word
+for word: its numbers and names are most of what it asks, so with other values
+it is another question.
 
 Everything here is DataFrame functions. The benchmark's windows are counted:
 while they fit a broadcast, documents are matched where they are read, and
 beyond that the join shuffles both sides.
 
-Edge cases: null or empty texts match nothing; an item with fewer words than a
-window is too short to tell from chance and is never reported; repeated items
-and repeated documents are each reported; an empty table gives an empty
+Edge cases: null or empty texts and items without words match nothing; repeated
+items and repeated documents are each reported; an empty table gives an empty
 result. Only ``doc_id`` and ``text``, ``item_id`` and ``text`` are read, so
 other columns may have any name.
 """
@@ -30,6 +35,8 @@ from pairscore.llm.inputs import benchmark, documents
 #: document must hold to count as a leak.
 WINDOW = 10
 MIN_SHARE = 0.5
+#: Template words in a row that count as a leak whatever their share of the item.
+PASSAGE = 20
 #: Benchmark windows up to this number (about 24 bytes each) are broadcast.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -71,11 +78,33 @@ def _consistent(pairs: Column) -> Column:
     return F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda p: p["theirs"])))
 
 
+def _small(windows: DataFrame) -> DataFrame:
+    """Benchmark windows, broadcast while they fit."""
+    return F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
+
+
+def _short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of a document and an item shorter than a window that it holds word for word."""
+    words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), lambda w: F.xxhash64(w))
+    short = items.where(F.size(marked_words(F.col("text"))) < WINDOW).select("item_id", words.alias("hashes")).where(F.size("hashes") > 0)
+    short = short.select("item_id", F.size("hashes").alias("length"), F.xxhash64("hashes").alias("whole"))
+    known = [row["length"] for row in short.select("length").distinct().collect()]
+    lengths = F.array(*map(F.lit, known)).cast("array<int>")
+    # Without short items, no document has to be read.
+    hashed = docs.where(F.lit(bool(known))).select("doc_id", words.alias("hashes"))
+
+    def runs(length: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size("hashes") - length + 1)
+        return F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, length)))
+
+    fitting = F.filter(lengths, lambda length: length <= F.size("hashes"))
+    held = hashed.select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(fitting, runs)))).alias("whole"))
+    return held.join(_small(short), "whole").select("doc_id", "item_id", F.lit(1.0).alias("share")).distinct()
+
+
 def leaks(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Pairs of a document and an item it contains, with the share of the item found."""
-    item_windows = template_windows(items, "item_id").withColumnRenamed("at", "item_at")
-    if item_windows.count() <= BROADCAST_WINDOWS:
-        item_windows = F.broadcast(item_windows)
+    item_windows = _small(template_windows(items, "item_id").withColumnRenamed("at", "item_at"))
     met = template_windows(docs, "doc_id").join(item_windows, "window")
     # One row for each way in which a document and an item lie along each other.
     shift = (F.col("at") - F.col("item_at")).alias("shift")
@@ -84,15 +113,25 @@ def leaks(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE) -> Da
     texts = docs.select(F.col("doc_id").alias("of_doc"), F.col("text"))
     both = laid.join(texts, F.col("doc_id") == F.col("of_doc")).join(whole, F.col("item_id") == F.col("of_item"))
     both = both.select("doc_id", "item_id", "shift", "found", "item_words", marked_words(F.col("text")).alias("doc_words"))
+
+    def fits(first: Column, length: Column) -> Column:
+        theirs, ours = F.slice("item_words", first + 1, length), F.slice("doc_words", first + F.col("shift") + 1, length)
+        return _consistent(F.arrays_zip(theirs.alias("theirs"), ours.alias("ours")))
+
     first = F.element_at("found", 1)
-    length = F.element_at("found", -1) - first + WINDOW
-    pairs = F.arrays_zip(
-        F.slice("item_words", first + 1, length).alias("theirs"), F.slice("doc_words", first + F.col("shift") + 1, length).alias("ours")
+    more = PASSAGE - WINDOW  # windows after the first one of a passage
+    in_a_row = F.filter("found", lambda at, i: F.get("found", i + more) == at + more)
+    passages = F.filter(in_a_row, lambda at: fits(at, F.lit(PASSAGE)))
+    fitted = both.select(
+        "doc_id", "item_id", "found", passages.alias("passages"), fits(first, F.element_at("found", -1) - first + WINDOW).alias("fits"),
+        (F.size("item_words") - (WINDOW - 1)).alias("n_windows"),
     )
-    same = both.where(_consistent(pairs)).withColumn("n_windows", F.size("item_words") - (WINDOW - 1))
+    of_passages = F.flatten(F.transform("passages", lambda at: F.sequence(at, at + more)))
+    same = fitted.where(F.col("fits") | (F.size("passages") > 0)).withColumn("found", F.when(F.col("fits"), F.col("found")).otherwise(of_passages))
     found = F.size(F.array_distinct(F.flatten(F.collect_set("found"))))
-    per_pair = same.groupBy("doc_id", "item_id").agg((found / F.max("n_windows")).alias("share"))
-    return per_pair.where(F.col("share") >= min_share)
+    per_pair = same.groupBy("doc_id", "item_id").agg((found / F.max("n_windows")).alias("share"), F.max(F.size("passages") > 0).alias("passage"))
+    long_items = per_pair.where((F.col("share") >= min_share) | F.col("passage")).drop("passage")
+    return long_items.unionByName(_short_items(docs, items))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -128,6 +128,18 @@ def test_changed_question_is_a_leak(spark, docs, nothing):
     assert decontamination.leaks(nothing, items).count() == 0
 
 
+def test_short_items_and_long_quotes_are_leaks(spark):
+    # Questions and documents made up for this test.
+    words = [f"word{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(59)]
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, " ".join(words)), (3, "?!"), (4, "Paris")], "item_id long, text string")
+    rows = [
+        (1, "They asked: who wrote Hamlet, and when"), (2, "They asked who wrote Emma"), (3, f"Before it {' '.join(words[10:43])} and after"),
+        (4, " ".join(words[:15])), (5, None), (6, ""), (7, "paris"), (8, " ".join(words)),
+    ]
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(1, 1, 1.0), (3, 2, 24 / 50), (7, 4, 1.0), (8, 2, 1.0)]
+
+
 def test_license_notice_is_found(docs, nothing):
     assert [(r.doc_id, r.license) for r in licenses.find(docs).collect()] == [(22, "MIT")]
     assert licenses.find(nothing).count() == 0
