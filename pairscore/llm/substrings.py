@@ -11,7 +11,8 @@ how far two suffixes agree, so a comparison takes a logarithmic number of steps
 however long the common part is. Mergesort uses these comparisons for all
 suffixes of a level at once, starting from suffixes ordered by their first
 eight bytes. Neighbours that agree by their hashes are compared by their bytes
-before anything is removed.
+before they count as equal. Stretches that equal an earlier one as a whole are
+known by their 64-bit hashes alone and don't reach this comparison.
 
 Edge cases: null, empty and short texts keep everything; a byte run such as a
 long line of dashes keeps its first 100 bytes; matches never cross documents; an
