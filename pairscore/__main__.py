@@ -11,10 +11,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from pairscore.plans import corpus, counting, outputs, ranking, reports, saved_stages, sketches, trends
+from pairscore.plans import corpus, counting, deliveries, outputs, ranking, reports, saved_stages, sketches, text_sources, trends, usage
 from pairscore.streaming import jobs as streaming_jobs
 
-MODULES = [ranking, corpus, counting, saved_stages, outputs, reports, trends, sketches, streaming_jobs]
+MODULES = [ranking, corpus, counting, saved_stages, outputs, reports, trends, sketches, usage, text_sources, deliveries, streaming_jobs]
 
 
 def find_job(name: str):

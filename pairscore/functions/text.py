@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020, trimmed from both ends of corpus values and list lines.
-CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# A run is tried from its first character only, so that long runs take linear time.
+CONTROL_EDGES = r"^[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 # A run of white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 # A maximal run of characters that are not white space (same six characters as above).
@@ -21,7 +22,7 @@ SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 # A decimal floating-point number with optional sign and exponent, or a signed infinity.
 DECIMAL_FLOAT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?Infinity\z"
 # Trailing tab characters, which a tab-separated reader drops as empty fields.
-TRAILING_TABS = r"\t+\z"
+TRAILING_TABS = r"(?<!\t)\t++\z"
 
 
 def strip_control(col: Column) -> Column:

@@ -12,23 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup table up to this many rows may be broadcast after counting it.
-SMALL_LOOKUP_ROWS = 1_000_000
-
-
-def small_lookup(df: DataFrame, max_rows: int = SMALL_LOOKUP_ROWS) -> DataFrame:
-    """Hint a broadcast for a lookup table such as a stop list, after checking
-    its size. A table over ``max_rows`` rows is left to the planner (a shuffle
-    join, or a runtime broadcast when adaptive execution finds it small).
-
-    The check runs a small job, so use this only on tables that are cheap to
-    count, never on the output of the big aggregations.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_first_word(pairs: DataFrame, first_counts: DataFrame, group: list[str]) -> DataFrame:
     """Attach ``c1`` to every pair on ``(group, w1)``; unmatched pairs drop out."""
     return pairs.join(first_counts, [*group, "w1"])
@@ -45,8 +28,8 @@ def join_decade_total(with_c2: DataFrame, totals: DataFrame, group: list[str], b
     With ``bounded=True`` the caller vouches that ``totals`` has one row per
     analysis group. Years are limited to 1400..2099, so that is at most 70 rows
     per language and decade grouping, and the totals are broadcast. Otherwise
-    the planner decides, and adaptive execution broadcasts at run time when the
-    table turns out small.
+    the planner decides by their size, so callers save them first: the planner
+    knows the size of a saved table.
     """
     usable = totals.filter(F.col("n") > 0)
     if bounded:

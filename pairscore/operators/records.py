@@ -150,13 +150,11 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.select("lang", "key", "value").distinct()
 
 
-def valid_records(bigrams: DataFrame) -> DataFrame:
-    """Typed yearly pair counts with two non-empty words, a year in 1400..2099
-    and a positive count. Values pass unchanged (no trimming or case change)."""
-    return bigrams.filter(
+def is_valid() -> Column:
+    """Whether a typed row has a language, two non-empty words, a year in
+    1400..2099 and a positive count; null counts as no."""
+    return (
         F.col("lang").isNotNull()
-        & F.col("w1").isNotNull()
-        & F.col("w2").isNotNull()
         & (F.col("w1") != "")
         & (F.col("w2") != "")
         & F.col("year").between(FIRST_YEAR, LAST_YEAR)
@@ -164,18 +162,21 @@ def valid_records(bigrams: DataFrame) -> DataFrame:
     )
 
 
+def valid_records(bigrams: DataFrame) -> DataFrame:
+    """Typed yearly pair counts that are usable (see :func:`is_valid`). Values
+    pass unchanged (no trimming or case change)."""
+    return bigrams.filter(is_valid())
+
+
 def stopword_filter(rows: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Drop rows whose ``w1`` or ``w2`` is a stop word of the row's language.
 
     Matching is exact and case-sensitive. A stop table without a ``lang``
-    column is one list for every language. The stop table is a small lookup
-    (see :func:`pairscore.operators.joins.small_lookup`), so both anti joins are
-    broadcast hash joins: the corpus is never shuffled for them.
+    column is one list for every language. The planner broadcasts a stop table
+    as small as any real list, so the corpus isn't shuffled for the anti joins.
     """
-    from pairscore.operators.joins import small_lookup
-
     on = ["lang"] if "lang" in stopwords.columns else []
-    stop = small_lookup(stopwords.select(*on, "word"))
+    stop = stopwords.select(*on, "word")
     first = stop.select(*on, F.col("word").alias("w1"))
     second = stop.select(*on, F.col("word").alias("w2"))
     kept = rows.join(first, [*on, "w1"], "left_anti").join(second, [*on, "w2"], "left_anti")
@@ -188,9 +189,7 @@ def stopword_flags(rows: DataFrame, stopwords: DataFrame) -> DataFrame:
     Unlike :func:`stopword_filter` every row stays, so one pass can count both
     what the lists remove and what they keep.
     """
-    from pairscore.operators.joins import small_lookup
-
-    stop = small_lookup(stopwords.select("lang", "word"))
+    stop = stopwords.select("lang", "word")
     first = stop.select("lang", F.col("word").alias("w1"), F.lit(True).alias("_stop1"))
     second = stop.select("lang", F.col("word").alias("w2"), F.lit(True).alias("_stop2"))
     flagged = rows.join(first, ["lang", "w1"], "left").join(second, ["lang", "w2"], "left")
@@ -208,24 +207,26 @@ def decade_bucket(rows: DataFrame) -> DataFrame:
     return rows.select("lang", decade_of(F.col("year")).alias("decade"), *[c for c in rows.columns if c != "lang"])
 
 
-def text_to_bigrams(documents: DataFrame, base_year: int = 1980, year_span: int = 30) -> DataFrame:
+def text_to_bigrams(documents: DataFrame, base_year: int = 1980, year_span: int = 30, keep: tuple[str, ...] = ()) -> DataFrame:
     """Dated word-pair occurrences of plain-text documents.
 
     Tokens are maximal runs of non-white-space characters; every two
     neighbouring tokens of a document give one row with the 1-based position
     of the first. A document has no date of its own, so it gets the stable
     synthetic year ``base_year + doc_id mod year_span``; each occurrence
-    counts once. Documents with null text or language give no rows.
+    counts once. Documents with null text or language give no rows. Columns in
+    ``keep`` are carried along from the document.
 
     The pairing is array slicing and ``posexplode`` inside one task per
     document, so long documents cost no shuffle.
     """
     docs = documents.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    tokens = docs.select("doc_id", "lang", text_tokens(F.col("text")).alias("t"))
+    tokens = docs.select("doc_id", "lang", *keep, text_tokens(F.col("text")).alias("t"))
     n = F.size("t") - 1
     pairs = tokens.select(
         "doc_id",
         "lang",
+        *keep,
         F.posexplode(F.arrays_zip(F.slice("t", 1, F.greatest(n, F.lit(0))).alias("w1"), F.slice("t", 2, F.greatest(n, F.lit(0))).alias("w2"))).alias("i", "pair"),
     )
     return pairs.select(
@@ -236,4 +237,5 @@ def text_to_bigrams(documents: DataFrame, base_year: int = 1980, year_span: int
         F.col("pair.w2").alias("w2"),
         (F.lit(base_year) + F.col("doc_id") % year_span).cast("int").alias("year"),
         F.lit(1).cast("bigint").alias("match_count"),
+        *keep,
     )

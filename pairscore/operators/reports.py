@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.operators import records as P
-from pairscore.operators.joins import small_lookup
 from pairscore.sources import storage
 
 GROUP = ["lang", "decade"]
@@ -62,7 +61,7 @@ def stopword_hits(parsed: DataFrame, stopwords: DataFrame) -> DataFrame:
     with the same word twice counts once and one with two different stop
     words counts for both. Words that remove nothing get zeros.
     """
-    stop = small_lookup(stopwords.select("lang", "word"))
+    stop = stopwords.select("lang", "word")
     words = parsed.select("lang", "match_count", F.explode(F.array_distinct(F.array("w1", "w2"))).alias("word"))
     hits = words.join(stop, ["lang", "word"], "inner").groupBy("lang", "word").agg(
         F.count(F.lit(1)).alias("records"), F.sum("match_count").alias("match_count")

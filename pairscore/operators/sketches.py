@@ -8,12 +8,18 @@ error bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.functions import scores
+from pairscore.operators import counts as C
 from pairscore.operators import joins as J
 from pairscore.operators import ranking as R
+from pairscore.operators import scoring as S
 from pairscore.sources.storage import save_table
 
 GROUP = ["lang", "decade"]
@@ -25,8 +31,12 @@ DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: the rank error is at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
-# Buckets per group for the hashed pair-count sketch.
-PAIR_SKETCH_WIDTH = 1 << 22
+# Pairs per group that a task keeps track of.
+TRACKED_PAIRS = 20_000
+
+# The pandas functions below run in executor Python workers; shipping this
+# module by value lets them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def approx_vocabulary(kept: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -46,40 +56,60 @@ def approx_score_quantiles(scored: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     return per_group.select(*GROUP, F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
 
 
-def approx_top_pairs(kept: DataFrame, k: int = R.TOP_K, width: int = PAIR_SKETCH_WIDTH) -> DataFrame:
-    """Top pairs per group scored from sketched pair counts.
+def _lightened(counts: pd.DataFrame, size: int) -> pd.DataFrame:
+    """Keeps at most ``size`` pairs per group: all give up the count of the first
+    that is one too many, and those left with nothing go."""
+    ranked = counts.sort_values("c12", ascending=False)
+    rank = ranked.groupby(GROUP, sort=False).cumcount()
+    over = ranked[rank == size].set_index(GROUP)["c12"].rename("over")
+    ranked = ranked.join(over, on=GROUP)
+    ranked["c12"] -= ranked.pop("over").fillna(0).astype("int64")
+    return ranked[ranked["c12"] > 0]
+
+
+def _frequent(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    held, room = None, size
+    for batch in batches:
+        batch = batch.rename(columns={"match_count": "c12"})
+        both = batch if held is None else pd.concat([held, batch])
+        held = both.groupby([*GROUP, "w1", "w2"], as_index=False, sort=False)["c12"].sum()
+        if len(held) > room:
+            held = _lightened(held, size)
+            room = max(size, 2 * len(held))
+    if held is not None:
+        yield _lightened(held, size)
+
+
+def frequent_pairs(kept: DataFrame, size: int = TRACKED_PAIRS) -> DataFrame:
+    """The frequent pairs of every group with a count ``c12`` that is too low by at
+    most ``n / size``, where ``n`` counts all pairs of the group.
+
+    Each task holds at most ``size`` pairs per group in a Misra-Gries summary, which
+    loses a count only along with ``size`` others. Summaries add up, and so do their
+    errors, which stay below the share of ``n`` in any number of tasks. A pair with
+    more than ``n / size`` occurrences is never lost.
+    """
+    rows = kept.select(*GROUP, "w1", "w2", "match_count")
+    summaries = rows.mapInPandas(lambda batches: _frequent(batches, size), "lang string, decade int, w1 string, w2 string, c12 long")
+    return summaries.groupBy(*GROUP, "w1", "w2").agg(F.sum("c12").alias("c12"))
+
+
+def approx_top_pairs(kept: DataFrame, k: int = R.TOP_K, size: int = TRACKED_PAIRS) -> DataFrame:
+    """Top pairs per group among its frequent ones, from approximate pair counts.
 
-    One pass over the kept rows computes the exact marginals (``c1``, ``c2``,
-    ``n``) and a one-row count-min sketch of the pair counts: ``width``
-    hashed buckets per group, so the pair-count state is bounded by the
-    bucket count instead of the number of distinct pairs. Every record then
-    takes its bucket's sum as the estimate of its pair's count (it can only
-    over-count, through pairs that share the bucket, and is capped by the
-    exact marginals) and is scored with it. A dense-rank top-k keeps every
-    record of the k best pairs, which are then deduplicated. No pair is left
-    out and the pair table is never built; the estimates are the trade.
+    Only :func:`frequent_pairs` are shuffled, joined and ranked, however many pairs
+    there are. Word counts and totals are exact: a vocabulary is far smaller than
+    its pairs. Strong pairs are frequent ones unless a corpus is tiny, where the
+    summaries hold every pair and the result is exact.
     """
-    bucket = F.pmod(F.xxhash64("w1", "w2"), F.lit(width))
-    keyed = kept.select(*GROUP, "w1", "w2", "match_count", bucket.alias("bucket"))
-    g = [F.col(c) for c in GROUP]
-    sets = [[*g, F.col("bucket")], [*g, F.col("w1")], [*g, F.col("w2")], g]
-    levels = keyed.groupingSets(sets, *g, F.col("bucket"), F.col("w1"), F.col("w2")).agg(
-        F.sum("match_count").alias("cnt"), F.grouping_id().alias("_level")
+    pairs = save_table(frequent_pairs(kept, size), "frequent_pairs")
+    words = kept.select(*GROUP, F.col("match_count").alias("c12"), F.inline(F.array(*[
+        F.struct(F.lit(place).alias("place"), F.col(word).alias("word")) for place, word in ((1, "w1"), (2, "w2"))
+    ])))
+    words = save_table(words.groupBy(*GROUP, "place", "word").agg(F.sum("c12").alias("n")), "word_counts")
+    firsts, seconds = (
+        words.filter(F.col("place") == place).select(*GROUP, F.col("word").alias(f"w{place}"), F.col("n").alias(f"c{place}")) for place in (1, 2)
     )
-    levels = save_table(levels, "sketch_levels")
-    # grouping_id over (lang, decade, bucket, w1, w2): 3 = bucket, 5 = w1, 6 = w2, 7 = total.
-    sketch = levels.filter(F.col("_level") == 3).select(*GROUP, "bucket", F.col("cnt").alias("c12_est"))
-    firsts = levels.filter(F.col("_level") == 5).select(*GROUP, "w1", F.col("cnt").alias("c1"))
-    seconds = levels.filter(F.col("_level") == 6).select(*GROUP, "w2", F.col("cnt").alias("c2"))
-    totals = levels.filter(F.col("_level") == 7).select(*GROUP, F.col("cnt").alias("n"))
-    records = keyed.select(*GROUP, "w1", "w2", "bucket")
-    records = records.join(sketch, [*GROUP, "bucket"])
-    records = J.join_first_word(records, firsts, GROUP)
-    records = J.join_second_word(records, seconds, GROUP)
-    records = J.join_decade_total(records, totals, GROUP)
-    c12 = F.least("c12_est", "c1", "c2")
-    est = records.withColumn("c12", c12).withColumn("llr", scores.llr(F.col("c12"), F.col("c1"), F.col("c2"), F.col("n")))
-    order = [scores.rank_score(F.col("llr")).desc(), F.col("w1"), F.col("w2")]
-    best = est.withColumn("_dr", F.dense_rank().over(Window.partitionBy(*GROUP).orderBy(*order))).filter(F.col("_dr") <= k)
-    distinct = best.select(*GROUP, "w1", "w2", "c12", "c1", "c2", "n", "llr").distinct()
-    return R.top_k(distinct, GROUP, k).select(*GROUP, "rank", "w1", "w2", "c12", "c1", "c2", "n", "llr")
+    counted = J.join_second_word(J.join_first_word(pairs, firsts, GROUP), seconds, GROUP)
+    counted = J.join_decade_total(counted, C.decade_totals(firsts, count="c1"), GROUP)
+    return R.top_k(S.with_llr(counted), GROUP, k).select(*GROUP, "rank", "w1", "w2", "c12", "c1", "c2", "n", "llr")

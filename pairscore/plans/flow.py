@@ -59,12 +59,20 @@ def saved_pair_counts(rows: DataFrame, group: list[str] = GROUP) -> DataFrame:
     return storage.save_table(C.pair_counts(rows, group), "pair_counts")
 
 
-def counted_pairs(rows: DataFrame, group: list[str] = GROUP) -> DataFrame:
-    """Every pair of a group with ``c12, c1, c2`` and ``n`` attached."""
-    pairs = saved_pair_counts(rows, group)
+def with_marginals(pairs: DataFrame, group: list[str] = GROUP) -> DataFrame:
+    """Saved pair counts with ``c1, c2`` and ``n`` attached."""
     first, second, totals = marginals(pairs, group)
+    few_groups = set(group) <= set(GROUP)
+    if not few_groups:
+        totals = storage.save_table(totals, "group_totals")
     with_c2 = J.join_second_word(J.join_first_word(pairs, first, group), second, group)
-    return J.join_decade_total(with_c2, totals, group).select(*group, "w1", "w2", "c12", "c1", "c2", "n")
+    counted = J.join_decade_total(with_c2, totals, group, bounded=few_groups)
+    return counted.select(*group, "w1", "w2", "c12", "c1", "c2", "n")
+
+
+def counted_pairs(rows: DataFrame, group: list[str] = GROUP) -> DataFrame:
+    """Every pair of a group with ``c12, c1, c2`` and ``n`` attached."""
+    return with_marginals(saved_pair_counts(rows, group), group)
 
 
 def scored_pairs(rows: DataFrame, group: list[str] = GROUP) -> DataFrame:

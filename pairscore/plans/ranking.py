@@ -18,6 +18,8 @@ from pairscore.plans import flow, inputs, results
 from pairscore.plans.corpus import DECADE_BUCKET_SQL, STOPWORD_TABLE_SQL, TEXT_TO_BIGRAMS_SQL, VALID_RECORDS_SQL
 from pairscore.plans.counting import LLR_SQL_EXPR
 from pairscore.sources import storage
+from pairscore.sources.corpus import read_sequence_files
+from pairscore.sources.stopwords import read_stopword_files
 
 GROUP = flow.GROUP
 
@@ -45,6 +47,23 @@ def top_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, k:
     return _save_with_report(spark, result, "top_pairs", out_dir)
 
 
+def top_pairs_from_files(
+    spark: SparkSession, corpus: dict[str, str], stop_lists: dict[str, str], out_dir: str | None = None, k: int = R.TOP_K
+) -> DataFrame:
+    """The flagship job from files: ``corpus`` and ``stop_lists`` name the
+    SequenceFiles and the stop-list file of every language.
+
+    A language that lacks either, or whose path doesn't exist, raises before any
+    job runs. Saves the result and the ranked report as :func:`top_pairs` does.
+    """
+    without = [lang for lang in corpus.keys() ^ stop_lists.keys()]
+    if without:
+        raise ValueError("no corpus or no stop list for " + ", ".join(sorted(without)))
+    lines = read_stopword_files(spark, stop_lists)
+    records = read_sequence_files(spark, corpus)
+    return _save_with_report(spark, flow.top_pairs(flow.kept_rows(records, lines), k=k), "top_pairs_from_files", out_dir)
+
+
 def top_pairs_multilang(
     spark: SparkSession,
     data_dir: str,
@@ -78,9 +97,12 @@ def top_pairs_typed(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> Dat
 
 def document_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept, dated pair rows of the plain-text documents."""
-    pairs = P.text_to_bigrams(inputs.documents(spark, data_dir))
-    stop = spark.createDataFrame([(w,) for w in DOCUMENT_STOPWORDS], "word string")
-    return P.decade_bucket(P.stopword_filter(pairs, stop))
+    return P.decade_bucket(without_document_stopwords(P.text_to_bigrams(inputs.documents(spark, data_dir))))
+
+
+def without_document_stopwords(pairs: DataFrame) -> DataFrame:
+    """Pairs of plain text in which neither word is on the stop list for documents."""
+    return pairs.filter(~F.col("w1").isin(DOCUMENT_STOPWORDS) & ~F.col("w2").isin(DOCUMENT_STOPWORDS))
 
 
 def top_pairs_from_documents(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> DataFrame:
@@ -169,7 +191,7 @@ SELECT {group}, CAST(rank AS INTEGER) AS rank, w1, w2, c12, c1, c2, n, llr FROM
 """
 
 
-_TYPED_KEPT_SQL = f"""
+TYPED_KEPT_SQL = f"""
 WITH valid AS ({VALID_RECORDS_SQL}), stop AS ({STOPWORD_TABLE_SQL})
 SELECT lang, year - year % 10 AS decade, w1, w2, year, match_count FROM valid v
 WHERE NOT EXISTS (SELECT 1 FROM stop s WHERE s.lang = v.lang AND s.word = v.w1)
@@ -186,7 +208,7 @@ TOP_PAIRS_SQL = top_rows_sql(scored_pairs_sql(DECADE_BUCKET_SQL))
 
 TOP_PAIRS_MULTILANG_SQL = top_rows_sql(scored_pairs_sql(f"SELECT * FROM ({DECADE_BUCKET_SQL}) WHERE lang IN ('he', 'en')"))
 
-TOP_PAIRS_TYPED_SQL = top_rows_sql(scored_pairs_sql(_TYPED_KEPT_SQL))
+TOP_PAIRS_TYPED_SQL = top_rows_sql(scored_pairs_sql(TYPED_KEPT_SQL))
 
 TOP_PAIRS_FROM_DOCUMENTS_SQL = top_rows_sql(scored_pairs_sql(_DOCUMENT_KEPT_SQL))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairscore.operators import audit as A
 from pairscore.operators import joins as J
 from pairscore.operators import ranking as R
 from pairscore.operators import scoring as S
@@ -68,6 +69,12 @@ def count_tables(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, Da
     return pairs, firsts, seconds, totals
 
 
+def _one_total(totals: DataFrame) -> DataFrame:
+    """The largest total of each group, saved: a table this small is broadcast,
+    so the pairs aren't shuffled to a few groups to meet it."""
+    return storage.save_table(totals.groupBy(*GROUP).agg(F.max("n").alias("n")), "group_totals")
+
+
 def _write_and_read_back(df: DataFrame, line, path: str, numbers: list[str]) -> DataFrame:
     stages.write_lines_by_lang(df, line, path)
     written = stages.read_lines_by_lang(df.sparkSession, path)
@@ -114,13 +121,12 @@ def score_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, li
 
     Pairs whose group has no total, or a total of 0 or less, are dropped; a
     small report of pairs with and without a usable total is saved next to
-    the scores. The totals come from text, so their size is not known in
-    advance and the planner decides how to join them.
+    the scores.
     """
     lines = _stage_lines(spark, data_dir, lines)
     pairs = stages.read_with_c2_lines(lines)
     _, _, _, totals = count_tables(stages.read_tagged_counts(lines))
-    scored = S.with_llr(J.join_decade_total(pairs, totals, GROUP, bounded=False))
+    scored = S.with_llr(J.join_decade_total(pairs, _one_total(totals), GROUP, bounded=False))
     out = out_dir or storage.job_dir(spark, "score_job")
     coverage_of_totals(pairs, totals).write.parquet(f"{out}/coverage")
     rows = scored.select(*GROUP, "w1", "w2", "llr")
@@ -151,7 +157,7 @@ def rank_from_counts(counts: DataFrame, k: int = R.TOP_K) -> DataFrame:
     pairs, firsts, seconds, totals = count_tables(counts)
     with_c1 = J.join_first_word(pairs, firsts, GROUP)
     with_c2 = J.join_second_word(with_c1, seconds, GROUP)
-    counted = J.join_decade_total(with_c2, totals, GROUP, bounded=False)
+    counted = J.join_decade_total(with_c2, _one_total(totals), GROUP, bounded=False)
     return flow.ranked(S.with_llr(counted), GROUP, k)
 
 
@@ -184,6 +190,12 @@ def total_coverage_report(spark: SparkSession, data_dir: str, lines: DataFrame |
     )
 
 
+def audit_saved_counts(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """Saved counts that are missing, repeated or at odds with the pair counts, to
+    be looked at before a restart from them."""
+    return A.faulty_counts(read_tagged_counts(spark, data_dir, lines))
+
+
 # What the saved-stage readers and jobs return, stated as DuckDB SQL over the
 # view stage_lines(path, line).
 
@@ -298,3 +310,20 @@ SELECT lang, decade, totals, n, coalesce(n > 0, false) AS usable, pairs,
        pairs - CASE WHEN coalesce(n > 0, false) THEN pairs ELSE 0 END AS pairs_without_total
 FROM g
 """
+
+AUDIT_SAVED_COUNTS_SQL = f"""
+WITH c AS ({READ_TAGGED_COUNTS_SQL}),
+saved AS (SELECT lang, decade, tag, w1, w2, count(*) AS lines, CAST(sum(cnt) AS BIGINT) AS saved FROM c GROUP BY ALL),
+expected AS (
+    SELECT lang, decade, 'C1' AS tag, w1, NULL AS w2, CAST(sum(cnt) AS BIGINT) AS expected FROM c WHERE tag = 'C12' GROUP BY lang, decade, w1
+    UNION ALL SELECT lang, decade, 'C2', NULL, w2, CAST(sum(cnt) AS BIGINT) FROM c WHERE tag = 'C12' GROUP BY lang, decade, w2
+    UNION ALL SELECT lang, decade, 'N', NULL, NULL, CAST(sum(cnt) AS BIGINT) FROM c WHERE tag = 'C12' GROUP BY lang, decade
+), pairs AS (SELECT *, NULL AS expected FROM saved WHERE tag = 'C12' AND lines > 1),
+marginals AS (
+    SELECT coalesce(s.lang, e.lang) AS lang, coalesce(s.decade, e.decade) AS decade, coalesce(s.tag, e.tag) AS tag,
+           coalesce(s.w1, e.w1) AS w1, coalesce(s.w2, e.w2) AS w2, coalesce(lines, 0) AS lines, saved, coalesce(expected, 0) AS expected
+    FROM (SELECT * FROM saved WHERE tag <> 'C12') s FULL JOIN expected e
+      ON s.lang = e.lang AND s.decade = e.decade AND s.tag = e.tag AND coalesce(s.w1, s.w2, '') = coalesce(e.w1, e.w2, '')
+)
+SELECT * FROM pairs UNION ALL SELECT * FROM marginals WHERE lines <> 1 OR saved <> expected
+"""

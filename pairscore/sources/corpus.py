@@ -18,6 +18,8 @@ from pairscore.sources.tables import NGRAM_RECORDS, read_table
 INT_WRITABLE = "org.apache.hadoop.io.IntWritable"
 LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
 TEXT = "org.apache.hadoop.io.Text"
+SEQUENCE_FILES = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
+ANY_DEPTH = "mapreduce.input.fileinputformat.input.dir.recursive"
 
 
 def read_corpus_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +27,12 @@ def read_corpus_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ngram_records")
 
 
-def read_sequence_files(spark: SparkSession, files: dict[str, str], min_partitions: int | None = None) -> DataFrame:
-    """Read SequenceFile corpora (integer key, Text value), one path per language.
+def read_sequence_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Read SequenceFile corpora (integer key, Text value), one path per language:
+    a file, or a folder with files at any depth.
 
     The key class is taken from each file's header, so LongWritable and
-    IntWritable keys both read as 64-bit integers.
+    IntWritable keys both read as 64-bit integers, also side by side.
 
     Spark SQL has no SequenceFile data source, so records come in through the
     Hadoop input format and are given the fixed schema ``(lang, key, value)``
@@ -47,7 +50,7 @@ def read_sequence_files(spark: SparkSession, files: dict[str, str], min_partitio
     sc = spark.sparkContext
     parts = []
     for lang, path in files.items():
-        rdd = sc.sequenceFile(path, LONG_WRITABLE, TEXT, minSplits=min_partitions)
+        rdd = sc.newAPIHadoopFile(path, SEQUENCE_FILES, LONG_WRITABLE, TEXT, conf={ANY_DEPTH: "true"})
         rows = rdd.map(lambda kv, lang=lang: (lang, int(kv[0]), kv[1]))
         parts.append(spark.createDataFrame(rows, NGRAM_RECORDS))
     return reduce(DataFrame.unionByName, parts)

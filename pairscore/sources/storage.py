@@ -73,7 +73,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_id() -> str:
     """A run label that sorts by start time and never repeats."""
-    return time.strftime("run-%Y%m%d-%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    now = time.time_ns()
+    start = time.strftime("run-%Y%m%d-%H%M%S", time.gmtime(now // 10**9))
+    return f"{start}-{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
@@ -105,13 +107,16 @@ def new_attempt(stage_dir: str) -> str:
     return f"{stage_dir.rstrip('/')}/{new_run_id().replace('run-', 'attempt-')}"
 
 
+def complete_attempts(spark: SparkSession, stage_dir: str) -> list[str]:
+    """Names of the committed attempts of a stage, oldest first."""
+    names = [name for name in list_dirs(spark, stage_dir) if name.startswith("attempt-")]
+    return [name for name in names if is_complete(spark, f"{stage_dir.rstrip('/')}/{name}")]
+
+
 def latest_complete(spark: SparkSession, stage_dir: str) -> str | None:
     """The newest committed attempt of a stage, or None if there is none yet."""
-    for name in reversed(list_dirs(spark, stage_dir)):
-        candidate = f"{stage_dir.rstrip('/')}/{name}"
-        if name.startswith("attempt-") and is_complete(spark, candidate):
-            return candidate
-    return None
+    names = complete_attempts(spark, stage_dir)
+    return f"{stage_dir.rstrip('/')}/{names[-1]}" if names else None
 
 
 def save_table(df, name: str, partition_by: list[str] | None = None):

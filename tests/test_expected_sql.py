@@ -7,7 +7,7 @@ import os
 import pytest
 
 import oracle
-from pairscore.plans import corpus, counting, outputs, ranking, reports, saved_stages, trends
+from pairscore.plans import corpus, counting, deliveries, outputs, ranking, reports, saved_stages, text_sources, trends, usage
 from pairscore.streaming import jobs as streaming
 
 CASES = [
@@ -69,6 +69,13 @@ CASES = [
     (trends.pair_year_series, trends.PAIR_YEAR_SERIES_SQL),
     (trends.pair_score_trend, trends.PAIR_SCORE_TREND_SQL),
     (reports.vocabulary_turnover, reports.VOCABULARY_TURNOVER_SQL),
+    (deliveries.add_corpus_delivery, deliveries.ADD_CORPUS_DELIVERY_SQL),
+    (text_sources.top_pairs_by_source, text_sources.TOP_PAIRS_BY_SOURCE_SQL),
+    (text_sources.pair_concordance, text_sources.PAIR_CONCORDANCE_SQL),
+    (usage.distinctive_pairs, usage.DISTINCTIVE_PAIRS_SQL),
+    (usage.word_usage_shift, usage.WORD_USAGE_SHIFT_SQL),
+    (usage.similar_words, usage.SIMILAR_WORDS_SQL),
+    (saved_stages.audit_saved_counts, saved_stages.AUDIT_SAVED_COUNTS_SQL),
     (streaming.streaming_ingest_corpus, corpus.PARSED_RECORDS_SQL),
     (streaming.streaming_parse_quality, reports.PARSE_QUALITY_REPORT_SQL),
     (streaming.streaming_tagged_counts, counting.TAGGED_COUNTS_SQL),
