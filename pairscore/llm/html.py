@@ -39,6 +39,8 @@ LABELLED = [
     (0, 1, 20, 0.0, 35, 0.0, 6, 0.2, 1),
     (0, 1, 12, 0.5, 50, 0.0, 40, 0.0, 1),
     (0, 1, 2, 1.0, 60, 0.1, 45, 0.0, 1),
+    (0, 1, 9, 1.0, 6, 0.0, 12, 0.0, 1),
+    (0, 1, 5, 1.0, 20, 0.0, 0, 0.0, 1),
     # lists of links inside an article: related stories, tags, sharing
     (0, 1, 4, 1.0, 5, 1.0, 6, 1.0, 0),
     (0, 1, 7, 1.0, 3, 1.0, 0, 0.0, 0),
@@ -77,14 +79,16 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog head fieldset figcaption".split())
 _ARTICLE_TAGS = frozenset("article main".split())
-#: Words in class, id and role attributes that mark furniture.
+#: Classes, roles and ids that mark furniture: those of the first line also as a
+#: part of a longer name, such as ``comment-list``, the others only as a whole,
+#: since ``article-header`` or ``with-sidebar`` may well hold the article.
 _FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|nav|navbar|navigation|menu|"
-    r"breadcrumbs?|sidebar|side-?bar|aside|widget|footer|header|masthead|comments?|disqus|replies|respond|share|sharing|social|related|"
-    r"recommended|newsletter|subscribe|signup|login|search|copyright|legal|pagination|pager|toolbar|complementary|contentinfo)(?:$|[\s_-])",
+    r"(?:^|.*[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|cookies?|consent|comments?|disqus|newsletter|footer)(?:$|[\s_-].*)|"
+    r"(?:promo|banner|notice|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|side-?bar|aside|widget|header|masthead|replies|respond|share|sharing|"
+    r"social|related|recommended|subscribe|signup|login|search|copyright|legal|pagination|pager|toolbar|complementary|contentinfo)",
     re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 #: Tags that an opening tag of the same kind closes when the author didn't.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -98,7 +102,13 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     if _HIDDEN.search(attributes):
         return True
-    return any(_FURNITURE_NAMES.search(next(filter(None, m.groups()), "")) for m in _NAMES.finditer(attributes))
+    if tag in _ARTICLE_TAGS:
+        return False
+    for kind, *values in (match.groups() for match in _NAMES.finditer(attributes)):
+        # Inside an article, ids are the anchors of its sections.
+        if not (in_article and kind.lower() == "id") and any(_FURNITURE_NAMES.fullmatch(name) for name in next(filter(None, values), "").split()):
+            return True
+    return False
 
 
 def blocks(html: str) -> list[tuple[str, bool, bool, float]]:

@@ -42,12 +42,16 @@ _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 
 
-def _trigrams(data: np.ndarray) -> np.ndarray:
-    """The cell of the trigram around every byte; white space is one symbol."""
+def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The cell of the trigram around every byte; white space is one symbol, which
+    also stands before and after every text."""
     low = texts.lower_ascii(data).astype(np.uint32)
     low[low < 33] = 32
     padded = np.concatenate([[32], low, [32]]).astype(np.uint32)
-    key = (padded[:-2] * np.uint32(65599) + padded[1:-1]) * np.uint32(65599) + padded[2:]
+    before, after = padded[:-2].copy(), padded[2:].copy()
+    filled = np.diff(offsets) > 0
+    before[offsets[:-1][filled]] = after[offsets[1:][filled] - 1] = 32
+    key = (before * np.uint32(65599) + low) * np.uint32(65599) + after
     key ^= key >> np.uint32(15)
     key *= np.uint32(0x2C1B3C6D)
     return (key >> np.uint32(18)).astype(np.int64)
@@ -57,7 +61,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in texts.chunks(batches):
         data, offsets = texts.text_bytes(batch.column("text"))
-        cells = _trigrams(data)
+        cells = _trigrams(data, offsets)
         inside = texts.Words(data, offsets).inside
         langs = batch.column("lang").to_pylist()
         for lang in set(langs):
@@ -167,7 +171,7 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
             every: list[list[str]] = [[] for _ in pred]
             if len(readable):
                 seen = np.flatnonzero(np.isin(words.document(), readable))
-                cells = _trigrams(data)
+                cells = _trigrams(data, offsets)
                 edges = np.stack([words.starts[seen], words.ends[seen]], axis=1).ravel()
                 logs = np.zeros((len(seen), len(langs)), dtype=np.float32)
                 for k in range(len(langs)):

@@ -10,8 +10,9 @@ score is the log probability of its complete text.
 
 The corpus is encoded once: tasks number the words of a few megabytes of
 documents and save the numbers together with that list of words. Counting
-then shuffles each word once for each such part, not once for each occurrence,
-and a part's words come back with their counts when it is scored.
+then shuffles each word once for each such part, not once for each occurrence.
+The counts of the most frequent words are sent to every task; those of a part's
+other words come back to it in a join when it is scored.
 
 Training is truncated backpropagation in numpy, in every task on its own share
 of a round's training documents from the same start; the replicas' weights are
@@ -49,7 +50,9 @@ LANES = 256
 ROUNDS = 2
 RATE = 0.02
 #: Bytes of text encoded together.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
+#: Words whose counts are sent to every task, 16 bytes each.
+FREQUENT = 1 << 16
 
 #: The end of a document is a token with a hash of its own.
 END = 0x7E0D5C0FFEE51DE5
@@ -108,7 +111,8 @@ class Model:
         """Natural log probability of each token given the state before it.
 
         With ``gradients``, also adds those of the output weights to it, and
-        that of the states under ``"states"``.
+        that of the states under ``"states"``. Gradients of words are given for
+        the classes read only, with their numbers.
         """
         w = self.weights
         group = np.where(tokens < self.n_words, tokens // CLASS_WORDS, self.n_classes - 1)
@@ -124,7 +128,7 @@ class Model:
             gradients["class"] = states.T @ wrong
             gradients["class_bias"] = wrong.sum(axis=0)
             gradients["states"] = wrong @ w["class"].T
-            gradients["word"], gradients["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
+            used, inner, biases = [], [], []
         order = np.argsort(group, kind="stable")
         edges = np.searchsorted(group[order], np.arange(self.n_classes))
         for k in range(self.n_classes - 1):
@@ -139,15 +143,18 @@ class Model:
                 if gradients is not None:
                     wrong = odds / total[:, None]
                     wrong[at] -= 1
-                    gradients["word"][k] = states[mine].T @ wrong
-                    gradients["word_bias"][k] = wrong.sum(axis=0)
+                    used.append(k)
+                    inner.append(states[mine].T @ wrong)
+                    biases.append(wrong.sum(axis=0))
                     gradients["states"][mine] += wrong @ w["word"][k].T
+        if gradients is not None and used:
+            gradients["word"], gradients["word_bias"] = (used, np.stack(inner)), (used, np.stack(biases))
         return result
 
     def backward(self, steps: list[tuple], state_gradients: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the recurrent weights through one window, last step first."""
         w = self.weights
-        read, keep = np.zeros_like(w["read"]), np.zeros_like(w["keep"])
+        keep = np.zeros_like(w["keep"])
         flowing, reads = np.zeros_like(state_gradients[0]), []
         for (state, before, reset, update, new, kept), own in zip(reversed(steps), reversed(state_gradients)):
             flowing = flowing + own
@@ -162,8 +169,8 @@ class Model:
         before, to_read = (np.concatenate(x) for x in zip(*reads))
         order = np.argsort(before, kind="stable")
         heads = np.flatnonzero(np.diff(before[order], prepend=-1))
-        read[before[order][heads]] = np.add.reduceat(to_read[order], heads, axis=0)
-        return {"read": read, "keep": keep}
+        read = np.add.reduceat(to_read[order], heads, axis=0)
+        return {"read": (before[order][heads], read), "keep": keep}
 
 
 def _lanes(lengths: np.ndarray) -> Iterator[np.ndarray]:
@@ -206,26 +213,29 @@ def _walk(model: Model, tokens: np.ndarray, first: np.ndarray, learn=None) -> np
 
 
 class Adam:
-    """Step sizes that follow each weight's gradients."""
+    """Step sizes that follow each weight's gradients. Rows of weights that a window
+    didn't use stay as they are."""
 
     def __init__(self, rate: float):
         self.rate, self.steps = rate, 0
         self.mean: dict[str, np.ndarray] = {}
         self.square: dict[str, np.ndarray] = {}
 
-    def __call__(self, weights: dict[str, np.ndarray], gradients: dict[str, np.ndarray], n: int) -> None:
+    def __call__(self, weights: dict[str, np.ndarray], gradients: dict[str, np.ndarray | tuple], n: int) -> None:
         self.steps += 1
         for name, gradient in gradients.items():
+            rows, gradient = gradient if isinstance(gradient, tuple) else (slice(None), gradient)
             gradient *= np.float32(1 / n)
             if name not in self.mean:
-                self.mean[name], self.square[name] = np.zeros_like(gradient), np.zeros_like(gradient)
+                self.mean[name], self.square[name] = np.zeros_like(weights[name]), np.zeros_like(weights[name])
                 weights[name] = weights[name].copy()
-            mean, square = self.mean[name], self.square[name]
+            mean, square = self.mean[name][rows], self.square[name][rows]
             mean += np.float32(0.1) * (gradient - mean)
             gradient *= gradient
             square += np.float32(0.01) * (gradient - square)
+            self.mean[name][rows], self.square[name][rows] = mean, square
             scale = np.sqrt(square * np.float32(1 / (1 - 0.99**self.steps))) + np.float32(1e-6)
-            weights[name] -= np.float32(self.rate / (1 - 0.9**self.steps)) * mean / scale
+            weights[name][rows] -= np.float32(self.rate / (1 - 0.9**self.steps)) * mean / scale
 
 
 # --- the corpus ------------------------------------------------------------
@@ -274,14 +284,22 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in the training documents of each part."""
     for batch in batches:
-        for part, words, counts in zip(batch.column("part").to_pylist(), batch.column("words"), batch.column("counts")):
-            words = np.frombuffer(words.as_buffer(), "<i8")
+        for words, counts in zip(batch.column("words"), batch.column("counts")):
+            words, counts = (np.frombuffer(x.as_buffer(), "<i8") for x in (words, counts))
             for start in range(0, len(words), 1 << 16):
-                some = words[start : start + (1 << 16)]
-                n = np.frombuffer(counts.as_buffer(), "<i8")[start : start + (1 << 16)]
-                place = np.arange(start, start + len(some), dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), part)), pa.array(place), pa.array(some), pa.array(n)], names=["part", "place", "word", "n"])
+                some = slice(start, start + (1 << 16))
+                seen = counts[some] > 0
+                yield pa.RecordBatch.from_arrays([pa.array(words[some][seen]), pa.array(counts[some][seen])], names=["word", "n"])
+
+
+def _find(words: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each word in a sorted array, and whether it is there."""
+    if not len(among):
+        return np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=bool)
+    at = np.minimum(np.searchsorted(among, words), len(among) - 1)
+    return at, among[at] == words
 
 
 class _Part:
@@ -299,10 +317,8 @@ class _Part:
 
 def _model_ids(words: np.ndarray, vocabulary: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Model token of each word: its frequency rank, or the number of known words."""
-    if not len(vocabulary):
-        return np.zeros(len(words), dtype=np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == words, order[at], len(vocabulary))
+    at, known = _find(words, vocabulary)
+    return np.where(known, order[at], len(vocabulary)) if len(vocabulary) else at
 
 
 def _pack(weights: dict[str, np.ndarray]) -> np.ndarray:
@@ -348,22 +364,32 @@ def score(docs: DataFrame) -> DataFrame:
     """Log10 probability of every text under the model and under word frequencies alone."""
     rows = docs.select("doc_id", "text", _checksum().alias("checksum"))
     encoded = save_table(rows.mapInArrow(_encode, _ENCODED), "lm-encoded")
-    words = encoded.select("part", "words", "counts").mapInArrow(_word_counts, "part long, place int, word long, n long")
+    words = encoded.select("words", "counts").mapInArrow(_word_counts, "word long, n long")
     counts = save_table(words.groupBy("word").agg(F.sum("n").alias("count")), "lm-counts")
-    seen = counts.where("count > 0")
-    totals = seen.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    top = seen.orderBy(F.desc("count"), "word").limit(VOCABULARY).toPandas()
+    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
+    frequent = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
+    top = frequent[:VOCABULARY]
     by_rank = top["word"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(by_rank)
     vocabulary = by_rank[order]
 
     n_words, n_tokens, n_distinct = len(by_rank), int(totals["tokens"]), int(totals["words"])
-    frequent = top["count"].to_numpy(dtype=np.float64)
-    n_other = n_tokens - frequent.sum()
+    in_model = top["count"].to_numpy(dtype=np.float64)
+    n_other = n_tokens - in_model.sum()
     model = Model(n_words)
-    model.start_from(frequent, n_other)
+    model.start_from(in_model, n_other)
     model = train(encoded, model, vocabulary, order)
-    shared = docs.sparkSession.sparkContext.broadcast(model.weights)
+    by_word = frequent.assign(word=frequent["word"].astype("int64")).sort_values("word")
+    known = by_word["word"].to_numpy(), by_word["count"].to_numpy(dtype=np.float64)
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, *known))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, words in zip(batch.column("part").to_pylist(), batch.column("words")):
+                words = np.frombuffer(words.as_buffer(), "<i8")
+                place = np.flatnonzero(~_find(words, shared.value[1])[1])
+                columns = [pa.array(np.full(len(place), part)), pa.array(place.astype(np.int32)), pa.array(words[place])]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "place", "word"])
 
     # A word outside the vocabulary: its smoothed share of all such words.
     other_total = np.log(n_other + 0.5 * (n_distinct - n_words + 1))
@@ -373,12 +399,13 @@ def score(docs: DataFrame) -> DataFrame:
         found = []
         for row in part_rows.to_pylist():  # one row
             part = _Part(row)
-            count = np.zeros(word_rows.num_rows)
+            words = np.frombuffer(row["words"], "<i8")
+            at, frequent_one = _find(words, shared.value[1])
+            count = np.where(frequent_one, shared.value[2][at], 0.0) if len(shared.value[1]) else np.zeros(len(words))
             count[word_rows.column("place").to_numpy()] = word_rows.column("count").to_numpy()
-            tokens = np.full(len(count), n_words)
-            tokens[word_rows.column("place").to_numpy()] = word_rows.column("rank").to_numpy()
+            tokens = _model_ids(words.view(np.uint64), vocabulary, order)
             inside = np.where(tokens < n_words, 0.0, np.log(count + 0.5) - other_total)
-            reached = _walk(Model(n_words, shared.value), tokens[part.tokens], part.first).astype(np.float64) + inside[part.tokens]
+            reached = _walk(Model(n_words, shared.value[0]), tokens[part.tokens], part.first).astype(np.float64) + inside[part.tokens]
             base = np.log10(count + 0.5) - base_total
             found.append(
                 pa.table(
@@ -396,10 +423,8 @@ def score(docs: DataFrame) -> DataFrame:
         return pa.concat_tables(found)
 
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    ranks = docs.sparkSession.createDataFrame([(int(w), k) for k, w in enumerate(top["word"])], "word long, rank int")
-    ranked = counts.join(F.broadcast(ranks), "word", "left").withColumn("rank", F.coalesce("rank", F.lit(n_words)))
-    places = words.join(ranked, "word").select("part", "place", "count", "rank")
-    saved = encoded.select("part", "doc_ids", "training", "lengths", "tokens")
+    places = encoded.select("part", "words").mapInArrow(rare, "part long, place int, word long").join(counts, "word").select("part", "place", "count")
+    saved = encoded.select("part", "doc_ids", "training", "lengths", "tokens", "words")
     return saved.groupBy("part").cogroup(places.groupBy("part")).applyInArrow(run, kinds)
 
 

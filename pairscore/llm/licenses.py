@@ -5,7 +5,9 @@ summarised by MinHash values in bands; a window and a license template that
 agree in a whole band are compared exactly. The bands are set so that a window
 holding a whole notice is retrieved almost surely, and the comparison then
 measures containment: the share of the template's shingles that the text holds
-around the match. Short notices have few shingles, so windows come in several
+around the match. Shingles with a digit must all be there, as they tell one version
+of a license from another. Where several templates match the same words, the one
+held best counts, and then the longest. Short notices have few shingles, so windows come in several
 lengths, one for each length class of the templates.
 
 Templates are few and fixed, so tasks hold their bands; documents are read
@@ -29,22 +31,22 @@ from pairscore.llm.inputs import documents
 
 #: License notices as they stand in documents, in lower case and without punctuation.
 TEMPLATES = {
-    "AGPL-3.0": "licensed under the gnu affero general public license version 3",
+    "AGPL-3.0": "gnu affero general public license version 3",
     "Apache-2.0": "licensed under the apache license version 2.0",
     "Apache-2.0 notice": "licensed under the apache license version 2.0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at",
-    "BSD-2-Clause": "released under the bsd 2-clause license",
-    "BSD-3-Clause": "released under the bsd 3-clause license",
+    "BSD-2-Clause": "under the bsd 2-clause license",
+    "BSD-3-Clause": "under the bsd 3-clause license",
     "BSD notice": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "CC-BY-4.0": "licensed under cc by 4.0",
     "CC-BY-NC-4.0": "licensed under cc by-nc 4.0",
     "CC-BY-SA-4.0": "licensed under cc by-sa 4.0",
     "CC0-1.0": "dedicated to the public domain under cc0 1.0",
-    "GPL-2.0": "this work is licensed under the gnu general public license version 2",
-    "GPL-3.0": "this work is licensed under the gnu general public license version 3",
+    "GPL-2.0": "gnu general public license version 2",
+    "GPL-3.0": "gnu general public license version 3",
     "GPL notice": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
     "ISC notice": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "LGPL-3.0": "licensed under the gnu lesser general public license version 3",
-    "MIT": "released under the mit license",
+    "LGPL-3.0": "gnu lesser general public license version 3",
+    "MIT": "under the mit license",
     "MIT notice": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
     "MPL-2.0": "subject to the terms of the mozilla public license version 2.0",
 }
@@ -76,8 +78,11 @@ def _shingles(text: bytes) -> tuple[np.ndarray, texts.Words]:
 
 class _Template:
     def __init__(self, name: str, text: str):
-        self.name = name
-        self.shingles = np.unique(_shingles(text.encode())[0])
+        self.name = name.removesuffix(" notice")
+        hashes, words = _shingles(text.encode())[0], text.split()
+        self.shingles = np.unique(hashes)
+        versions = [any(c.isdigit() for c in "".join(words[k : k + SHINGLE])) for k in range(len(hashes))]
+        self.versions = np.unique(hashes[versions])
         self.n_words = len(text.split())
 
 
@@ -92,6 +97,17 @@ def _clean(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return data
 
 
+def _apart(found: dict[tuple[int, int], tuple], known: list[_Template]) -> list[tuple]:
+    """One match for each place, and one for each license of a document."""
+    kept: list[tuple] = []
+    for (document, k), match in sorted(found.items(), key=lambda item: (item[0][0], -item[1][0], -known[item[0][1]].n_words)):
+        first, end = match[1], match[1] + match[2]
+        others = [(name, at, at + n) for (d, name), (_, at, n) in kept if d == document]
+        if all(known[name].name != known[k].name and (end <= start or stop <= first) for name, start, stop in others):
+            kept.append(((document, k), match))
+    return kept
+
+
 def find(docs: DataFrame, templates: dict[str, str] | None = None, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Documents with the licenses they name: containment, the first matching
     word and the number of words of the best match."""
@@ -150,10 +166,10 @@ def find(docs: DataFrame, templates: dict[str, str] | None = None, min_containme
                     inside = hashes[low : max(low, high - SHINGLE + 1)]
                     held = np.isin(inside, known[k].shingles)
                     share = len(np.unique(inside[held])) / len(known[k].shingles)
-                    if share >= min_containment and share > best.get((document, k), (0,))[0]:
+                    if share >= min_containment and np.isin(known[k].versions, inside).all() and share > best.get((document, k), (0,))[0]:
                         places = np.flatnonzero(held)
                         best[document, k] = (share, low + places[0] - words.first[document], places[-1] - places[0] + SHINGLE)
-            rows = sorted(best.items())
+            rows = _apart(best, known)
             yield texts.record_batch(
                 kinds,
                 doc_id=[ids[d] for (d, _), _ in rows],

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -192,3 +195,75 @@ def test_components_match_merging_edge_by_edge(spark):
             smallest = {x: low if s == high else s for x, s in smallest.items()}
         found = components(spark.createDataFrame(edges, "a long, b long")).collect()
         assert {r["node"]: r["component"] for r in found} == {x: s for x, s in smallest.items() if x != s}
+
+
+def test_a_texts_neighbours_do_not_change_its_language(spark):
+    training = spark.createDataFrame(
+        [(1, "the quick house and this queen is quite right " * 5, "en"), (2, "les maisons et les rues que vous avez vues " * 5, "fr")],
+        "doc_id long, text string, lang string",
+    )
+    model = language.learn(training)
+    texts = ["es", "q", "les q", "es", "the ", "es", "", "es", None, "es"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    together = _by_id(language.identify(rows.coalesce(1), model))
+    apart = _by_id(language.identify(rows.orderBy("text").repartition(10), model))
+    assert together == apart and len({(r.lang_pred, r.score) for k, r in together.items() if texts[k] == "es"}) == 1
+
+
+@pytest.mark.parametrize(
+    "text,found",
+    [
+        ("This is licensed under the GNU General Public License version 2.", ["GPL-2.0"]),
+        ("This is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("Covered by the GNU Lesser General Public License version 3", ["LGPL-3.0"]),
+        ("Apache License version 1.1 applies, licensed under the Apache License, version 1.1", []),
+        ("Licensed under the MIT license", ["MIT"]),
+        (f"{licenses.TEMPLATES['Apache-2.0 notice']} http", ["Apache-2.0"]),
+        ("Released under the MIT license. Docs are licensed under CC BY 4.0.", ["CC-BY-4.0", "MIT"]),
+    ],
+)
+def test_licenses_are_told_apart(spark, text, found):
+    rows = spark.createDataFrame([(1, f"Some words before. {text} And after it more.")], "doc_id long, text string")
+    assert sorted(r.license for r in licenses.find(rows).collect()) == found
+
+
+def test_article_text_stays_whatever_its_names(spark):
+    # Pages made up for this test.
+    body = "<p>A first paragraph with quite a few words in it.</p>"
+    cases = {
+        f'<main class="with-sidebar"><h1>Title</h1>{body}</main>': "Title\nA first paragraph with quite a few words in it.",
+        f'<article><div class="article-header"><h1>Title</h1></div>{body}</article>': "Title\nA first paragraph with quite a few words in it.",
+        f'<article>{body}<section id="search"><p>How search works.</p></section></article>': "A first paragraph with quite a few words in it.\nHow search works.",
+        f"<article>{body}<p><a href=x>Read the whole report here</a></p>{body}</article>": "A first paragraph with quite a few words in it.\nRead the whole report here\nA first paragraph with quite a few words in it.",
+        f'<article>{body}</article><div class="comment-list"><p>I do not agree with any of this at all.</p></div>': "A first paragraph with quite a few words in it.",
+        f'<article>{body}<div class="ad">Buy this</div></article><div class="sidebar"><p>Some other text</p></div>': "A first paragraph with quite a few words in it.",
+    }
+    rows = spark.createDataFrame([(k, None, page) for k, page in enumerate(cases)], "page_id long, url string, html string")
+    assert [r.text for r in html.extract(rows).orderBy("page_id").collect()] == list(cases.values())
+
+
+def test_numbers_and_short_items_are_no_leaks(spark):
+    # Questions and documents made up for this test.
+    asked = "Sort the numbers 12 7 9 31 4 18 22 5 in ascending order please"
+    items = spark.createDataFrame([(1, asked), (2, "yes"), (3, "1 2 3 4 5 6 7 8 9 10 11 12")], "item_id long, text string")
+    numbers = " ".join(str(k % 97) for k in range(100_000))
+    rows = [(1, numbers), (2, f"He said: {asked.replace('31', '40')}, and so on"), (3, "Oh yes, it is"), (4, "so 1 2 3 4 5 6 7 8 9 10 11 12 go")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, items).collect()}
+    assert found == {(2, 1), (3, 2)}
+    assert sorted(r.doc_id for r in decontamination.without_leaks(docs, items).collect()) == [1, 3, 4]
+
+
+@pytest.mark.parametrize("frequent", [1 << 16, 5])
+def test_base_scores_match_counting_words(docs, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "VOCABULARY", min(frequent, 2016))
+    tokens = {k: [*(text or "").lower().encode().split(), None] for k, text in enumerate(_texts())}
+    training = {k for k in tokens if zlib.crc32(str(k).encode()) % 5 != 1}
+    counts = Counter(token for k in training for token in tokens[k])
+    total = sum(counts.values())
+    for k, r in _by_id(language_model.score(docs)).items():
+        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in tokens[k])
+        known = sum(counts[t] > 0 for t in tokens[k])
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (k not in training, len(tokens[k]), known, total)
+        assert r.base_score == pytest.approx(base, rel=1e-9)
