@@ -133,17 +133,17 @@ def test_coverage_without_a_total(kept):
     assert tuple(got) == (6, 2)
 
 
-def test_sketched_top_pairs_never_under_count(kept):
+def test_sketched_top_pairs_never_over_count(kept):
     from pairscore.operators.sketches import approx_top_pairs
 
     exact = {(r["lang"], r["decade"], r["w1"], r["w2"]): r for r in flow.scored_pairs(kept).collect()}
-    # Two buckets per group force collisions: estimates may only over-count.
-    narrow = approx_top_pairs(kept, width=2).collect()
+    # Tasks that track two pairs per group lose counts, at most half of the group's pairs.
+    narrow = approx_top_pairs(kept, size=2).collect()
     assert {(r["lang"], r["decade"], r["w1"], r["w2"]) for r in narrow} <= set(exact)
     for r in narrow:
         e = exact[(r["lang"], r["decade"], r["w1"], r["w2"])]
         assert (r["c1"], r["c2"], r["n"]) == (e["c1"], e["c2"], e["n"])
-        assert e["c12"] <= r["c12"] <= min(e["c1"], e["c2"])
+        assert e["c12"] - e["n"] / 2 <= r["c12"] <= e["c12"]
     wide = approx_top_pairs(kept).collect()
     assert sorted(wide) == sorted(flow.top_pairs(kept).collect())
 
