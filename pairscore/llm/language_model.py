@@ -43,14 +43,18 @@ from pairscore.sources.storage import save_table
 VOCABULARY = 2016
 CLASS_WORDS = 48
 STATE = 24
-#: Words between two weight updates, and documents read side by side.
+#: Words between two weight updates, and documents read side by side: while
+#: training, and while scoring. A window costs little more for many documents.
 WINDOW = 16
-LANES = 256
+LANES = 768
+SCORED_LANES = 4096
+#: Tokens of training documents that a task gathers before it reads them.
+GATHERED = 1 << 22
 #: Each training document trains the weights in one of so many rounds.
 ROUNDS = 2
 RATE = 0.02
 #: Bytes of text encoded together.
-PART_BYTES = 4 << 20
+PART_BYTES = 6 << 20
 #: Words whose counts are sent to every task, 16 bytes each.
 FREQUENT = 1 << 16
 
@@ -173,11 +177,11 @@ class Model:
         return {"read": (before[order][heads], read), "keep": keep}
 
 
-def _lanes(lengths: np.ndarray) -> Iterator[np.ndarray]:
+def _lanes(lengths: np.ndarray, most: int) -> Iterator[np.ndarray]:
     """Documents in groups of similar length that are read side by side."""
     order = np.argsort(-lengths, kind="stable")
-    for start in range(0, len(order), LANES):
-        yield order[start : start + LANES]
+    for start in range(0, len(order), most):
+        yield order[start : start + most]
 
 
 def _walk(model: Model, tokens: np.ndarray, first: np.ndarray, learn=None) -> np.ndarray:
@@ -185,7 +189,7 @@ def _walk(model: Model, tokens: np.ndarray, first: np.ndarray, learn=None) -> np
     after each window if ``learn`` is given."""
     result = np.zeros(len(tokens), dtype=np.float32)
     lengths = np.diff(first)
-    for lanes in _lanes(lengths):
+    for lanes in _lanes(lengths, LANES if learn else SCORED_LANES):
         state = np.zeros((len(lanes), STATE), dtype=np.float32)
         before = np.full(len(lanes), model.n_words + 1)
         for at in range(0, int(lengths[lanes].max()), WINDOW):
@@ -310,10 +314,6 @@ class _Part:
         self.tokens = np.frombuffer(row["tokens"], "<i4")
         self.first = np.concatenate([[0], np.cumsum(self.lengths)])
 
-    def pick(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of some documents and their offsets."""
-        return self.tokens[np.repeat(chosen, self.lengths)], np.concatenate([[0], np.cumsum(self.lengths[chosen])])
-
 
 def _model_ids(words: np.ndarray, vocabulary: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Model token of each word: its frequency rank, or the number of known words."""
@@ -343,13 +343,25 @@ def train(encoded: DataFrame, model: Model, vocabulary: np.ndarray, order: np.nd
         def replica(parts: Iterator, round_no: int = round_no) -> Iterator[tuple[np.ndarray, int]]:
             own, seen = Model(len(vocabulary), dict(shared.value)), 0
             learn = Adam(RATE / (1 + round_no))
+            tokens, lengths = [], []
+
+            def read() -> int:
+                gathered, ends = np.concatenate(tokens), np.cumsum(np.concatenate(lengths))
+                _walk(own, gathered, np.concatenate([[0], ends]), learn)
+                tokens.clear()
+                lengths.clear()
+                return len(gathered)
+
             for row in parts:
                 part = _Part(row.asDict())
                 chosen = (part.checksums % 5 != 1) & (part.checksums // 5 % ROUNDS == round_no)
-                if chosen.any():
-                    tokens, first = part.pick(chosen)
-                    _walk(own, _model_ids(np.frombuffer(row["words"], "<u8"), vocabulary, order)[tokens], first, learn)
-                    seen += len(tokens)
+                ids = _model_ids(np.frombuffer(row["words"], "<u8"), vocabulary, order).astype(np.int32)
+                tokens.append(ids[part.tokens[np.repeat(chosen, part.lengths)]])
+                lengths.append(part.lengths[chosen])
+                if sum(map(len, tokens)) >= GATHERED:
+                    seen += read()
+            if any(map(len, tokens)):
+                seen += read()
             if seen:
                 yield _pack(own.weights) * seen, seen
 
