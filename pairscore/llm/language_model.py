@@ -48,6 +48,8 @@ STATE = 24
 WINDOW = 16
 LANES = 768
 SCORED_LANES = 4096
+#: Tokens in a window while scoring, if the documents are long enough.
+SCORED_TOKENS = 1 << 14
 #: Tokens of training documents that a task gathers before it reads them.
 GATHERED = 1 << 22
 #: Each training document trains the weights in one of so many rounds.
@@ -101,15 +103,22 @@ class Model:
         self.weights["class_bias"] = np.log(total / total.sum()).astype(np.float32)
         self.weights["word_bias"] = np.where(by_class > 0, np.log(np.maximum(by_class, 1e-9) / total[:-1, None]), -1e4).astype(np.float32)
 
-    def step(self, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The state after reading the tokens ``before``, one for each lane."""
-        w = self.weights
-        read = w["read"][before]
-        kept = state @ w["keep"]
-        gates = 1 / (1 + np.exp(-(read[:, : 2 * STATE] + kept[:, : 2 * STATE])))
+    def step(self, state: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The state after one more token, and what :meth:`backward` needs of the step.
+
+        ``read`` holds the weights of the tokens read, one for each lane.
+        """
+        kept = state @ self.weights["keep"]
+        gates = read[:, : 2 * STATE] + kept[:, : 2 * STATE]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         reset, update = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(read[:, 2 * STATE :] + reset * kept[:, 2 * STATE :])
-        return update * state + (1 - update) * new, (state, before, reset, update, new, kept[:, 2 * STATE :])
+        new = reset * kept[:, 2 * STATE :]
+        new += read[:, 2 * STATE :]
+        np.tanh(new, out=new)
+        return new + update * (state - new), (state, reset, update, new, kept[:, 2 * STATE :])
 
     def log_probabilities(self, states: np.ndarray, tokens: np.ndarray, gradients: dict | None = None) -> np.ndarray:
         """Natural log probability of each token given the state before it.
@@ -133,48 +142,61 @@ class Model:
             gradients["class_bias"] = wrong.sum(axis=0)
             gradients["states"] = wrong @ w["class"].T
             used, inner, biases = [], [], []
+        # In order of their class, the tokens of a class lie together.
         order = np.argsort(group, kind="stable")
         edges = np.searchsorted(group[order], np.arange(self.n_classes))
+        states, tokens, sorted_result = states[order], tokens[order], result[order]
+        to_states = gradients["states"][order] if gradients is not None else None
         for k in range(self.n_classes - 1):
-            mine = order[edges[k] : edges[k + 1]]
-            if len(mine):
-                inside = states[mine] @ w["word"][k] + w["word_bias"][k]
-                inside -= inside.max(axis=1, keepdims=True)
-                odds = np.exp(inside)
+            mine = slice(edges[k], edges[k + 1])
+            if mine.start < mine.stop:
+                odds = states[mine] @ w["word"][k]
+                odds += w["word_bias"][k]
+                odds -= odds.max(axis=1, keepdims=True)
+                at = (rows[: len(odds)], tokens[mine] - k * CLASS_WORDS)
+                sorted_result[mine] += odds[at]
+                np.exp(odds, out=odds)
                 total = odds.sum(axis=1)
-                at = (np.arange(len(mine)), tokens[mine] - k * CLASS_WORDS)
-                result[mine] += inside[at] - np.log(total)
+                sorted_result[mine] -= np.log(total)
                 if gradients is not None:
-                    wrong = odds / total[:, None]
-                    wrong[at] -= 1
+                    odds /= total[:, None]
+                    odds[at] -= 1
                     used.append(k)
-                    inner.append(states[mine].T @ wrong)
-                    biases.append(wrong.sum(axis=0))
-                    gradients["states"][mine] += wrong @ w["word"][k].T
+                    inner.append(states[mine].T @ odds)
+                    biases.append(odds.sum(axis=0))
+                    to_states[mine] += odds @ w["word"][k].T
+        result[order] = sorted_result
+        if gradients is not None:
+            gradients["states"][order] = to_states
         if gradients is not None and used:
             gradients["word"], gradients["word_bias"] = (used, np.stack(inner)), (used, np.stack(biases))
         return result
 
-    def backward(self, steps: list[tuple], state_gradients: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the recurrent weights through one window, last step first."""
-        w = self.weights
-        keep = np.zeros_like(w["keep"])
-        flowing, reads = np.zeros_like(state_gradients[0]), []
-        for (state, before, reset, update, new, kept), own in zip(reversed(steps), reversed(state_gradients)):
-            flowing = flowing + own
-            to_new = flowing * (1 - update) * (1 - new * new)
-            to_update = flowing * (state - new) * update * (1 - update)
-            to_reset = to_new * kept * reset * (1 - reset)
-            to_read = np.concatenate([to_reset, to_update, to_new], axis=1)
-            to_kept = np.concatenate([to_reset, to_update, to_new * reset], axis=1)
-            reads.append((before, to_read))
-            keep += state.T @ to_kept
-            flowing = flowing * update + to_kept @ w["keep"].T
-        before, to_read = (np.concatenate(x) for x in zip(*reads))
+    def backward(self, steps: list[tuple], before: np.ndarray, state_gradients: np.ndarray) -> dict[str, np.ndarray | tuple]:
+        """Gradients of the recurrent weights through one window, last step first.
+
+        ``before`` holds the tokens read in each step.
+        """
+        keep = self.weights["keep"].T
+        state, reset, update, new, kept = (np.stack(x) for x in zip(*steps))
+        of_new, of_update, of_reset = (1 - update) * (1 - new * new), (state - new) * update * (1 - update), kept * reset * (1 - reset)
+        to_kept, to_new = np.empty((*state.shape[:2], 3 * STATE), np.float32), np.empty_like(state)
+        flowing = np.zeros_like(state[0])
+        for k in range(len(steps) - 1, -1, -1):
+            flowing += state_gradients[k]
+            np.multiply(flowing, of_new[k], out=to_new[k])
+            np.multiply(to_new[k], of_reset[k], out=to_kept[k, :, :STATE])
+            np.multiply(flowing, of_update[k], out=to_kept[k, :, STATE : 2 * STATE])
+            np.multiply(to_new[k], reset[k], out=to_kept[k, :, 2 * STATE :])
+            flowing *= update[k]
+            flowing += to_kept[k] @ keep
+        kept_gradient = state.reshape(-1, STATE).T @ to_kept.reshape(-1, 3 * STATE)
+        to_kept[:, :, 2 * STATE :] = to_new  # from here on, what flows to the tokens read
+        before = before.ravel()
         order = np.argsort(before, kind="stable")
         heads = np.flatnonzero(np.diff(before[order], prepend=-1))
-        read = np.add.reduceat(to_read[order], heads, axis=0)
-        return {"read": (before[order][heads], read), "keep": keep}
+        read = np.add.reduceat(to_kept.reshape(-1, 3 * STATE)[order], heads, axis=0)
+        return {"read": (before[order][heads], read), "keep": kept_gradient}
 
 
 def _lanes(lengths: np.ndarray, most: int) -> Iterator[np.ndarray]:
@@ -190,29 +212,34 @@ def _walk(model: Model, tokens: np.ndarray, first: np.ndarray, learn=None) -> np
     result = np.zeros(len(tokens), dtype=np.float32)
     lengths = np.diff(first)
     for lanes in _lanes(lengths, LANES if learn else SCORED_LANES):
-        state = np.zeros((len(lanes), STATE), dtype=np.float32)
-        before = np.full(len(lanes), model.n_words + 1)
-        for at in range(0, int(lengths[lanes].max()), WINDOW):
+        state, at = np.zeros((len(lanes), STATE), dtype=np.float32), 0
+        while at < lengths[lanes[0]]:
             open_lanes = int((lengths[lanes] > at).sum())  # the longest come first
-            state, before, lanes = state[:open_lanes], before[:open_lanes], lanes[:open_lanes]
-            steps, states, places = [], [], []
-            for shift in range(at, min(at + WINDOW, int(lengths[lanes[0]]))):
-                state, step = model.step(state, before)
-                inside = lengths[lanes] > shift
-                place = np.where(inside, first[lanes] + shift, -1)
-                before = np.where(inside, tokens[place], before)
-                steps.append(step)
-                states.append(state)
-                places.append(place)
-            flat, used = np.concatenate(places), np.concatenate(states)
-            real = flat >= 0
+            state, lanes = state[:open_lanes], lanes[:open_lanes]
+            # Without updates, few documents can take longer windows for the same result.
+            width = WINDOW if learn else max(WINDOW, SCORED_TOKENS // open_lanes)
+            shifts = np.arange(at, min(at + width, int(lengths[lanes[0]])))[:, None]
+            inside = shifts < lengths[lanes]
+            place = np.where(inside, first[lanes] + shifts, first[lanes])
+            before = tokens[place - 1]
+            if at == 0:
+                before[0] = model.n_words + 1
+            read = model.weights["read"][before]
+            states, steps = np.empty((*place.shape, STATE), dtype=np.float32), []
+            for k in range(len(read)):
+                state, step = model.step(state, read[k])
+                states[k] = state
+                if learn:
+                    steps.append(step)
+            flat = place[inside]
             gradients = {} if learn else None
-            result[flat[real]] = model.log_probabilities(used[real], tokens[flat[real]], gradients)
+            result[flat] = model.log_probabilities(states[inside], tokens[flat], gradients)
             if learn:
-                own = np.zeros_like(used)
-                own[real] = gradients.pop("states")
-                gradients |= model.backward(steps, own.reshape(len(states), len(lanes), STATE))
-                learn(model.weights, gradients, int(real.sum()))
+                own = np.zeros_like(states)
+                own[inside] = gradients.pop("states")
+                gradients |= model.backward(steps, before, own)
+                learn(model.weights, gradients, len(flat))
+            at += width
     return result
 
 
