@@ -43,12 +43,14 @@ from pairscore.sources.storage import save_table
 VOCABULARY = 2016
 CLASS_WORDS = 48
 STATE = 24
-#: Words between two weight updates, and documents read side by side: while
-#: training, and while scoring. A window costs little more for many documents.
+#: Words through which gradients flow back, and documents read side by side: while
+#: training, and while scoring.
 WINDOW = 16
 LANES = 768
 SCORED_LANES = 4096
-#: Tokens in a window while scoring, if the documents are long enough.
+#: Tokens between two weight updates, and tokens scored at once, if the documents
+#: are long enough.
+LEARNED_TOKENS = 1 << 12
 SCORED_TOKENS = 1 << 14
 #: Tokens of training documents that a task gathers before it reads them.
 GATHERED = 1 << 22
@@ -173,7 +175,7 @@ class Model:
         return result
 
     def backward(self, steps: list[tuple], before: np.ndarray, state_gradients: np.ndarray) -> dict[str, np.ndarray | tuple]:
-        """Gradients of the recurrent weights through one window, last step first.
+        """Gradients of the recurrent weights through each window, last step first.
 
         ``before`` holds the tokens read in each step.
         """
@@ -183,6 +185,8 @@ class Model:
         to_kept, to_new = np.empty((*state.shape[:2], 3 * STATE), np.float32), np.empty_like(state)
         flowing = np.zeros_like(state[0])
         for k in range(len(steps) - 1, -1, -1):
+            if (k + 1) % WINDOW == 0:
+                flowing[:] = 0  # later windows don't reach back into this one
             flowing += state_gradients[k]
             np.multiply(flowing, of_new[k], out=to_new[k])
             np.multiply(to_new[k], of_reset[k], out=to_kept[k, :, :STATE])
@@ -216,8 +220,8 @@ def _walk(model: Model, tokens: np.ndarray, first: np.ndarray, learn=None) -> np
         while at < lengths[lanes[0]]:
             open_lanes = int((lengths[lanes] > at).sum())  # the longest come first
             state, lanes = state[:open_lanes], lanes[:open_lanes]
-            # Without updates, few documents can take longer windows for the same result.
-            width = WINDOW if learn else max(WINDOW, SCORED_TOKENS // open_lanes)
+            # Few documents are read further at once, so that as many tokens come together.
+            width = max(1, (LEARNED_TOKENS if learn else SCORED_TOKENS) // open_lanes // WINDOW) * WINDOW
             shifts = np.arange(at, min(at + width, int(lengths[lanes[0]])))[:, None]
             inside = shifts < lengths[lanes]
             place = np.where(inside, first[lanes] + shifts, first[lanes])
