@@ -65,8 +65,7 @@ def _is_slot(word: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """Hashes of all runs of template words that hold enough ordinary ones, with
-    the run's first position.
+    """Hashes of all runs of template words, with the run's first position.
 
     Slots are hashed by type only. The arrays are columns of their own, each
     computed once for a row.
@@ -74,15 +73,23 @@ def template_windows(texts: DataFrame, key: str) -> DataFrame:
     typed = F.transform(marked_words(F.col("text")), lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 2)).otherwise(w)))
     hashed = texts.select(key, typed.alias("hashes"))
     starts = F.when(F.size("hashes") >= WINDOW, F.sequence(F.lit(1), F.size("hashes") - (WINDOW - 1)))
-    runs = F.transform(starts, lambda i: _run(F.slice("hashes", i, WINDOW)))
-    return hashed.select(key, F.posexplode(runs).alias("at", "window")).where("window IS NOT NULL")
+    runs = F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, WINDOW)))
+    return hashed.select(key, F.posexplode(runs).alias("at", "window"))
 
 
-def _run(hashes: Column) -> Column:
-    """The hash of a run, or null if it has too few ordinary words."""
-    slots = F.array(*[F.xxhash64(F.lit(kind)) for kind in ("<p", "<n", "<u")])
-    ordinary = F.size(F.filter(hashes, lambda h: ~F.array_contains(slots, h)))
-    return F.when(ordinary >= ORDINARY, F.xxhash64(hashes))
+def telling_windows(items: DataFrame) -> DataFrame:
+    """The windows of the items that hold enough ordinary words. A document's
+    windows needn't be tested: those without meet none of these."""
+    words = marked_words(F.col("text"))
+    flags = F.transform(words, lambda word: F.when(_is_slot(word), 0).otherwise(1))
+    ordinary = items.select(F.col("item_id").alias("of_item"), flags.alias("ordinary")).groupBy("of_item").agg(F.collect_set("ordinary").alias("texts"))
+    windows = template_windows(items, "item_id").withColumnRenamed("at", "item_at")
+    joined = windows.join(ordinary, F.col("item_id").eqNullSafe(F.col("of_item")))
+
+    def enough(flags: Column) -> Column:
+        return F.aggregate(F.slice(flags, F.col("item_at") + 1, WINDOW), F.lit(0), lambda total, one: total + one) >= ORDINARY
+
+    return joined.where(F.exists("texts", enough)).select(*windows.columns)
 
 
 def _consistent(pairs: Column) -> Column:
@@ -112,7 +119,7 @@ def _whole_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def leaks(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Pairs of a document and an item it contains, with the share of the item found."""
-    item_windows = save_table(template_windows(items, "item_id").withColumnRenamed("at", "item_at"), "item-windows")
+    item_windows = save_table(telling_windows(items), "item-windows")
     n_windows = item_windows.groupBy(F.col("item_id").alias("of_windows")).agg(F.count_distinct("item_at").alias("n_windows"))
     met = template_windows(docs, "doc_id").join(item_windows, "window")
     # One row for each way in which a document and an item lie along each other.
