@@ -5,9 +5,10 @@ document gets a few measures (share of symbols, share of repeated lines and
 words, mean word length), and each language and source gets its own limits: a
 document is an outlier when a measure lies far outside the middle half of its
 group. The quantiles come from KLL sketches, which are small, merge in any
-order and so cover every document in one pass with map-side combining. Groups
-with few documents take the limits of their language, whose sketch is the
-merge of its groups' sketches.
+order and so cover every document in one pass with map-side combining. The
+quartiles of a group are blended with those of its language, whose sketch is the
+merge of its groups' sketches: the more documents a group has, the more its own
+count.
 
 Edge cases: a null or empty text has no words and fails; a null language or
 source is a group of its own; an empty table gives an empty result. Other
@@ -33,8 +34,8 @@ MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 #: Limits lie this many interquartile ranges outside the quartiles.
 FENCE = 3.0
-#: Documents a language and source need for limits of their own.
-MIN_GROUP = 200
+#: The language's quartiles weigh as much as this many documents of the group.
+LANGUAGE_WEIGHT = 200
 #: Measures with the least width that the range between quartiles counts as,
 #: so that a group in which nearly all documents are equal keeps small deviations.
 MEASURES = {"symbol_share": 0.02, "dup_line_share": 0.2, "repeat_share": 0.1, "word_length": 1.0}
@@ -111,7 +112,7 @@ def _shares(stats: DataFrame) -> DataFrame:
     )
 
 
-def thresholds(shares: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) -> DataFrame:
+def thresholds(shares: DataFrame, fence: float = FENCE, language_weight: float = LANGUAGE_WEIGHT) -> DataFrame:
     """The lowest and highest accepted value of every measure per language and source."""
     sketches = shares.groupBy("lang", "source").agg(
         F.count("*").alias("n_docs"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
@@ -120,10 +121,15 @@ def thresholds(shares: DataFrame, fence: float = FENCE, min_group: int = MIN_GRO
         *[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MEASURES]
     )
     both = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
+    own = F.col("n_docs") / (F.col("n_docs") + F.lit(language_weight))
+
+    def quartile(measure: str, q: float) -> Column:
+        group, lang = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for name in (measure, f"lang_{measure}"))
+        return own * group + (1 - own) * lang
+
     limits = []
     for measure, least in MEASURES.items():
-        sketch = F.when(F.col("n_docs") >= min_group, F.col(measure)).otherwise(F.col(f"lang_{measure}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = quartile(measure, 0.25), quartile(measure, 0.75)
         width = F.greatest(high - low, F.lit(least)) * fence
         limits += [(low - width).alias(f"low_{measure}"), (high + width).alias(f"high_{measure}")]
     return both.select(F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *limits)
@@ -138,7 +144,7 @@ def _within() -> Column:
     return verdict
 
 
-def judge(docs: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) -> DataFrame:
+def judge(docs: DataFrame, fence: float = FENCE, language_weight: float = LANGUAGE_WEIGHT) -> DataFrame:
     """One row per document with its counts, ``base_failed`` (too short, or
     mostly repeated windows) and ``kept``.
 
@@ -148,7 +154,7 @@ def judge(docs: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) ->
     saved = save_table(measures(docs), "quality-measures")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     shares = _shares(saved).withColumn("base_failed", failed)
-    limits = thresholds(shares.where(~F.col("base_failed")), fence, min_group)
+    limits = thresholds(shares.where(~F.col("base_failed")), fence, language_weight)
     joined = shares.join(
         limits, F.col("lang").eqNullSafe(F.col("for_lang")) & F.col("source").eqNullSafe(F.col("for_source")), "left"
     )
