@@ -47,8 +47,6 @@ SHINGLE = 5
 PERCENT = 80
 #: So many of the most widely shared shingles come last in the orders (2 MB).
 COMMON = 1 << 18
-#: Up to this number, the candidates' ids are broadcast (8 MB) to fetch their texts.
-BROADCAST_IDS = 1_000_000
 #: Bits in a set's bitmap. Each shingle flips one, so two bitmaps differ in at
 #: most as many bits as the sets in shingles.
 BITS = 2048
@@ -192,9 +190,8 @@ def _verify(pairs: DataFrame, every: DataFrame, docs: DataFrame, common: np.ndar
     for side in ("a", "b"):
         pairs = pairs.join(every.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
     likely = save_table(pairs.mapInArrow(_may_be_linked, "a long, b long"), "near-likely")
-    ids = save_table(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    # Candidates grow with the corpus, so they meet their texts in a shuffle.
+    ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
     texts_of = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
     sets = save_table(texts_of.mapInArrow(_sets, "id long, shingles binary"), "near-sets")
     ours = sets.select(F.col("id").alias("a"), F.col("shingles").alias("ours"))
@@ -227,13 +224,16 @@ def classes(docs: DataFrame) -> DataFrame:
     common = common_shingles(docs)
     every = save_table(prefixes(docs, common), "near-prefixes")
     signed = ["n", "sign_a", "sign_b"]
-    firsts = every.where("n > 0").groupBy(*signed).agg(F.min("doc_id").alias("id"))
+    # One document stands for each set, the smallest. Aggregated tables are saved
+    # before they are joined, so that a join can split a frequent key.
+    firsts = save_table(every.where("n > 0").groupBy(*signed).agg(F.min("doc_id").alias("id")), "near-firsts")
     keyed = every.select(F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("place", "shingle"))
+    shared = save_table(keyed.groupBy("shingle").count().where("count > 1").select("shingle"), "near-shared")
+    met = save_table(keyed.join(shared, "shingle").join(firsts.select("id"), "id", "left_semi"), "near-met")
     # The member with the fewest rarer shingles leads: it has the least text of its own.
-    groups = keyed.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct("place", "id", "n")).alias("leader")).where("members > 1")
-    # One document stands for each set, the smallest; the same one leads.
-    met = keyed.join(groups.select("shingle", "leader"), "shingle").join(firsts.select("id"), "id", "left_semi")
-    met = save_table(met, "near-candidates")
+    groups = met.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct("place", "id", "n")).alias("leader"))
+    groups = save_table(groups.where("members > 1").select("shingle", "leader"), "near-groups")
+    met = save_table(met.join(groups, "shingle"), "near-candidates")
 
     fits = _may_meet("n", "place", "leader.n", "leader.place") & (F.col("id") != F.col("leader.id"))
     led = save_table(met.where(fits).groupBy("id", "leader.id").agg(F.min("leader.place").alias("place")).toDF("id", "leader", "place"), "near-led")
