@@ -2,7 +2,8 @@
 
 Inputs are top-k results (at most k rows per language and decade), which are
 small by construction: k times the number of groups, and decades are limited
-to 70 per language. That bound is what makes the broadcasts here safe.
+to 70 per language. Callers save them, so the planner knows their size and
+decides how to join them.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ def _previous(top: DataFrame, *extra: str) -> DataFrame:
 def emerging_pairs(top: DataFrame) -> DataFrame:
     """Top pairs of a decade that were not in the previous decade's top of the
     same language. A decade whose previous decade has no top rows gives none."""
-    has_previous = F.broadcast(top.select("lang", (F.col("decade") + STEP).alias("decade")).distinct())
-    previous = F.broadcast(_previous(top))
+    has_previous = top.select("lang", (F.col("decade") + STEP).alias("decade")).distinct()
+    previous = _previous(top)
     entered = top.join(has_previous, ["lang", "decade"], "left_semi").join(previous, ["lang", "decade", "w1", "w2"], "left_anti")
     return entered.select("lang", "decade", "rank", "w1", "w2", "llr")
 
@@ -39,7 +40,7 @@ def emerging_pairs(top: DataFrame) -> DataFrame:
 def rank_changes(top: DataFrame) -> DataFrame:
     """Pairs in the top of two consecutive decades, with their rank in each and
     the gain (positive when the pair rose)."""
-    previous = F.broadcast(_previous(top, F.col("rank").alias("previous_rank")))
+    previous = _previous(top, F.col("rank").alias("previous_rank"))
     both = top.join(previous, ["lang", "decade", "w1", "w2"], "inner")
     return both.select(
         "lang", "decade", "w1", "w2", "previous_rank", "rank", (F.col("previous_rank") - F.col("rank")).alias("rank_gain")
@@ -50,11 +51,11 @@ def score_history(scored: DataFrame, top: DataFrame) -> DataFrame:
     """For every pair that reaches any decade's top: its score in every decade of
     its language where it occurs, and its rank there (null outside the top).
 
-    The tracked pairs and the ranks are top-k sized and broadcast, so the full
-    score table is only scanned, never shuffled.
+    The tracked pairs and the ranks are top-k sized. Where the planner broadcasts
+    them, the full score table is only scanned.
     """
-    tracked = F.broadcast(top.select("lang", "w1", "w2").distinct())
-    ranks = F.broadcast(top.select("lang", "decade", "w1", "w2", "rank"))
+    tracked = top.select("lang", "w1", "w2").distinct()
+    ranks = top.select("lang", "decade", "w1", "w2", "rank")
     history = scored.join(tracked, ["lang", "w1", "w2"], "inner")
     return history.join(ranks, ["lang", "decade", "w1", "w2"], "left").select("lang", "w1", "w2", "decade", "llr", "rank")
 
@@ -120,16 +121,11 @@ def strong_pair_clusters(top: DataFrame) -> DataFrame:
     return edges.groupBy("lang", "decade").applyInPandas(_components, CLUSTER_SCHEMA)
 
 
-def year_series(kept: DataFrame, top: DataFrame) -> DataFrame:
-    """Yearly pair counts of every pair that reaches any top list of its language.
-
-    The tracked pairs are a top-k result (k rows per group) and are broadcast,
-    so the kept rows are filtered where they are read and only the tracked
-    pairs' rows reach the shuffle.
-    """
-    tracked = F.broadcast(top.select("lang", "w1", "w2").distinct())
-    rows = kept.join(tracked, ["lang", "w1", "w2"], "left_semi")
-    return rows.groupBy("lang", "w1", "w2", "year", "decade").agg(F.sum("match_count").alias("c12"))
+def year_series(yearly: DataFrame, top: DataFrame) -> DataFrame:
+    """The rows of ``yearly``, counts per pair and year, of every pair that reaches
+    any top list of its language."""
+    tracked = top.select("lang", "w1", "w2").distinct()
+    return yearly.join(tracked, ["lang", "w1", "w2"], "left_semi").select("lang", "w1", "w2", "year", "decade", "c12")
 
 
 def score_trend(scored: DataFrame, min_decades: int = 3) -> DataFrame:

@@ -175,13 +175,14 @@ def restartable_top_pairs(spark: SparkSession, data_dir: str, state_dir: str | N
     the counts it needs), pairs with ``c1``, with ``c2``, scored pairs and the
     top pairs. A stage counts as done only when Spark committed it; a run
     resumes at the first stage without a committed attempt, rebuilds it and
-    every later stage, and never reads a partial attempt. The default state
-    folder is keyed by the input files, ``k`` and the library version, so
-    rerunning over unchanged inputs resumes, and changed inputs start afresh.
+    every later stage, and never reads a partial attempt. Stages lie in a folder
+    below ``state_dir`` that is keyed by the input files, ``k`` and the library
+    version, so rerunning over unchanged inputs resumes, and changed inputs start
+    afresh.
     """
     sources = [table_path(data_dir, "ngram_records"), table_path(data_dir, "stopword_lines")]
     fingerprint = storage.input_fingerprint(spark, sources, k, __version__)
-    state = state_dir or f"{storage.shared_root(spark)}/pairscore/restartable_top_pairs/{fingerprint}"
+    state = f"{(state_dir or storage.shared_root(spark) + '/pairscore/restartable_top_pairs').rstrip('/')}/{fingerprint}"
     done = [storage.latest_complete(spark, f"{state}/{name}") is not None for name in STAGE_NAMES]
     first_missing = done.index(False) if False in done else len(STAGE_NAMES)
     fresh = set(STAGE_NAMES[first_missing:])

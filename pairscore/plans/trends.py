@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairscore.operators import counts as C
 from pairscore.operators import trends as T
 from pairscore.plans import flow, inputs
 from pairscore.sources import storage
@@ -35,9 +36,14 @@ def pair_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly counts of every pair that is ever in a decade's top 100, to tell
-    steady word pairs from one-year bursts."""
+    steady word pairs from one-year bursts.
+
+    The corpus is parsed once: decades are summed from the saved yearly counts.
+    """
     kept = inputs.kept_corpus(spark, data_dir)
-    return T.year_series(kept, _top(spark, data_dir))
+    yearly = storage.save_table(C.pair_counts(kept, ["lang", "decade", "year"]), "yearly_pair_counts")
+    top = flow.top_pairs(yearly.withColumnRenamed("c12", "match_count"))
+    return T.year_series(yearly, storage.save_table(top, "top_pairs"))
 
 
 def pair_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def test_restartable_resumes_after_a_stop(spark, small_dir, tmp_path):
     assert first == _sorted(ranking.top_pairs(spark, small_dir, out_dir=str(tmp_path / "plain")))
     # A stop during the fourth stage leaves a partial attempt (no commit marker)
     # that is newer than the committed one; the next run must not read it.
-    partial = storage.new_attempt(f"{state}/scored")
+    (inputs,) = os.listdir(state)
+    partial = storage.new_attempt(f"{state}/{inputs}/scored")
     os.makedirs(partial)
     with open(os.path.join(partial, "part-00000.parquet"), "w") as handle:
         handle.write("partial")
@@ -37,14 +38,26 @@ def test_restartable_rebuilds_from_the_first_missing_stage(spark, small_dir, tmp
     state = tmp_path / "state"
     outputs.restartable_top_pairs(spark, small_dir, state_dir=str(state))
     resumed = tmp_path / "resumed"
-    resumed.mkdir()
+    (inputs,) = os.listdir(state)
     # Keep the first two stages only, as if the job stopped after them.
     for name in ("counts", "with_c1"):
-        shutil.copytree(state / name, resumed / name)
+        shutil.copytree(state / inputs / name, resumed / inputs / name)
     result = _sorted(outputs.restartable_top_pairs(spark, small_dir, state_dir=str(resumed)))
     assert result == _sorted(outputs.restartable_top_pairs(spark, small_dir, state_dir=str(state)))
     for name in outputs.STAGE_NAMES:
-        assert storage.latest_complete(spark, str(resumed / name)) is not None
+        assert storage.latest_complete(spark, str(resumed / inputs / name)) is not None
+
+
+def test_restartable_starts_afresh_when_its_input_changed(spark, small_dir, tmp_path):
+    folder, state = tmp_path / "data", str(tmp_path / "state")
+    folder.mkdir()
+    lines = spark.createDataFrame([("en", 1, "the")], "lang string, line_no int, line string")
+    lines.write.parquet(str(folder / "stopword_lines.parquet"))
+    records = spark.createDataFrame([("en", 1, "red wine\t1994\t3\t1")], "lang string, key long, value string")
+    records.write.parquet(str(folder / "ngram_records.parquet"))
+    assert [r.c12 for r in outputs.restartable_top_pairs(spark, str(folder), state_dir=state).select("c12").collect()] == [3]
+    records.write.mode("append").parquet(str(folder / "ngram_records.parquet"))
+    assert [r.c12 for r in outputs.restartable_top_pairs(spark, str(folder), state_dir=state).select("c12").collect()] == [6]
 
 
 def test_run_layout_keeps_runs_apart(spark, small_dir, tmp_path):
