@@ -1,5 +1,5 @@
-"""How words are used: pairs typical of a decade, words whose company changes, and
-words that keep the same company.
+"""How words are used: pairs typical of a decade, words whose company changes, words
+that keep the same company, set expressions, and how evenly pairs are spread.
 
 Inputs are counted pairs. Everything is keyed by a pair or a word and summed in
 each task first, so a word in very many pairs reaches a shuffle as a few rows.
@@ -153,3 +153,48 @@ def similar_words(links: DataFrame, k: int = 10, block_words: int = BLOCK_WORDS)
     return R.top_k(scored, ["lang", "word"], k, score="score", tiebreak=("similar_word",)).select(
         "lang", "word", "rank", "similar_word", "shared", "score"
     )
+
+
+def fixed_expressions(pairs: DataFrame, similar: DataFrame, k: int = R.TOP_K) -> DataFrame:
+    """The ``k`` pairs of each language whose first word can least be swapped for a similar one.
+
+    ``pairs`` holds ``lang, w1, w2, c12, c1`` and ``similar`` the few words most like
+    each word; both are saved tables. A pair is scored by how much more often its
+    first word precedes the second than the similar words do. Each pair looks up
+    those words' counts with the same second word, so no join key is a single word
+    with all of its pairs on both sides.
+    """
+    first = pairs.select("lang", F.col("w1").alias("word"), "c1").distinct()
+    of_similar = first.select("lang", F.col("word").alias("similar_word"), F.col("c1").alias("other_c1"))
+    substitutes = similar.join(of_similar, ["lang", "similar_word"]).groupBy("lang", F.col("word").alias("w1")).agg(
+        F.collect_list("similar_word").alias("substitutes"), F.sum("other_c1").alias("substitutes_total")
+    )
+    known = save_table(pairs.select("lang", "w1", "w2", "c12", "c1").join(save_table(substitutes, "substitutes"), ["lang", "w1"]), "swappable_pairs")
+    others = pairs.select("lang", F.col("w1").alias("substitute"), "w2", F.col("c12").alias("other"))
+    tried = known.select("lang", "w1", "w2", F.explode("substitutes").alias("substitute"))
+    swapped = tried.join(others, ["lang", "substitute", "w2"]).groupBy("lang", "w1", "w2").agg(F.sum("other").alias("swapped"))
+    both = known.join(swapped, ["lang", "w1", "w2"], "left").withColumn("swapped", F.coalesce("swapped", F.lit(0)))
+    c12, c1, more, total = (F.col(c) for c in ("c12", "c1", "swapped", "substitutes_total"))
+    scored = both.filter(c12 / c1 > more / total).withColumn("llr", scores.llr(c12, c1, c12 + more, c1 + total))
+    return R.top_k(scored, ["lang"], k).select("lang", "rank", "w1", "w2", "c12", "c1", "swapped", "substitutes_total", "llr")
+
+
+def pair_dispersion(occurrences: DataFrame) -> DataFrame:
+    """How unevenly each pair is spread over the documents of its language, from 0
+    (like the text as a whole) to nearly 1 (in one short document).
+
+    ``occurrences`` has one row for every place of a pair: ``doc_id, lang, w1, w2``.
+    The measure is half the sum, over all documents, of the difference between a
+    document's share of the pair and its share of all pairs. Both shares add up to
+    1, so that is the sum of the positive differences alone, and only documents that
+    hold the pair can have one: no pair meets a document without it.
+    """
+    in_document = occurrences.repartition("doc_id").groupBy("lang", "doc_id", "w1", "w2").agg(F.count("*").alias("times"))
+    size = F.sum("times").over(Window.partitionBy("lang", "doc_id"))
+    in_document = save_table(in_document.withColumn("size", size), "document_pairs")
+    totals = in_document.groupBy("lang", "w1", "w2").agg(F.sum("times").alias("c12"), F.count("*").alias("documents"))
+    totals = save_table(totals, "pair_totals")
+    langs = save_table(totals.groupBy("lang").agg(F.sum("c12").alias("n")), "language_totals")
+    above = F.greatest(F.col("times") / F.col("c12") - F.col("size") / F.col("n"), F.lit(0.0))
+    spread = in_document.join(totals, ["lang", "w1", "w2"]).join(langs, "lang").groupBy("lang", "w1", "w2", "c12", "documents")
+    return spread.agg(F.round(F.sum(above), 6).alias("dispersion"))

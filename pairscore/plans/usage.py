@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.operators import ranking as R
+from pairscore.operators import records as P
 from pairscore.operators import scoring as S
 from pairscore.operators import usage as U
 from pairscore.plans import flow, inputs
-from pairscore.plans.corpus import DECADE_BUCKET_SQL
+from pairscore.plans.corpus import DECADE_BUCKET_SQL, TEXT_TO_BIGRAMS_SQL
 from pairscore.plans.counting import LLR_SQL_EXPR, PAIR_COUNTS_SQL
-from pairscore.plans.ranking import SIGNIFICANCE_THRESHOLD, scored_pairs_sql
+from pairscore.plans.ranking import DOCUMENT_STOPWORDS, SIGNIFICANCE_THRESHOLD, scored_pairs_sql, without_document_stopwords
+from pairscore.sources import storage
 
 
 def distinctive_pairs(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> DataFrame:
@@ -31,11 +33,28 @@ def similar_words(spark: SparkSession, data_dir: str, k: int = 10, threshold: fl
     Words are compared by their partners, the second words that follow them
     significantly more often than chance.
     """
-    scored = S.with_attraction(flow.scored_pairs(inputs.kept_corpus(spark, data_dir), ["lang"]))
-    partners = scored.filter(F.col("attracted") & (F.col("llr") >= threshold))
+    return _similar(flow.scored_pairs(inputs.kept_corpus(spark, data_dir), ["lang"]), k, threshold)
+
+
+def _similar(scored: DataFrame, k: int, threshold: float) -> DataFrame:
+    partners = S.with_attraction(scored).filter(F.col("attracted") & (F.col("llr") >= threshold))
     return U.similar_words(partners.select("lang", F.col("w1").alias("word"), F.col("w2").alias("partner")), k)
 
 
+def fixed_expressions(spark: SparkSession, data_dir: str, k: int = R.TOP_K, substitutes: int = 10) -> DataFrame:
+    """The ``k`` set expressions of each language: pairs whose first word can't be
+    swapped for any of the words used most like it."""
+    scored = storage.save_table(flow.scored_pairs(inputs.kept_corpus(spark, data_dir), ["lang"]), "scored_pairs")
+    similar = storage.save_table(_similar(scored, substitutes, SIGNIFICANCE_THRESHOLD), "similar_words")
+    return U.fixed_expressions(scored, similar, k)
+
+
+def pair_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each word pair is spread over the documents of its language, to
+    tell common usage from pairs that a few texts repeat."""
+    return U.pair_dispersion(without_document_stopwords(P.text_to_bigrams(inputs.documents(spark, data_dir))))
+
+
 # What the jobs return, stated as DuckDB SQL.
 
 
@@ -98,3 +117,38 @@ SELECT lang, word, CAST(rank AS INTEGER) AS rank, similar_word, shared, llr AS s
     WHERE shared > CAST(size AS DOUBLE) * other_size / v
 ) WHERE rank <= 10
 """
+
+_SWAPPED_SQL = f"""
+WITH pairs AS MATERIALIZED ({scored_pairs_sql(DECADE_BUCKET_SQL, group="lang")}), alike AS MATERIALIZED ({SIMILAR_WORDS_SQL}),
+firsts AS (SELECT DISTINCT lang, w1, c1 FROM pairs),
+totals AS (SELECT s.lang, s.word, CAST(sum(f.c1) AS BIGINT) AS total FROM alike s JOIN firsts f ON f.lang = s.lang AND f.w1 = s.similar_word GROUP BY s.lang, s.word),
+swaps AS (
+    SELECT s.lang, s.word, p.w2, CAST(sum(p.c12) AS BIGINT) AS swapped
+    FROM alike s JOIN pairs p ON p.lang = s.lang AND p.w1 = s.similar_word GROUP BY s.lang, s.word, p.w2
+)
+SELECT p.lang, p.w1, p.w2, p.c12 AS uses, p.c1 AS first_uses, coalesce(s.swapped, 0) AS swapped, t.total AS substitutes_total
+FROM pairs p JOIN totals t ON t.lang = p.lang AND t.word = p.w1
+LEFT JOIN swaps s ON s.lang = p.lang AND s.word = p.w1 AND s.w2 = p.w2
+"""
+
+FIXED_EXPRESSIONS_SQL = f"""
+SELECT lang, CAST(rank AS INTEGER) AS rank, w1, w2, uses AS c12, first_uses AS c1, swapped, substitutes_total, llr FROM (
+    SELECT *, row_number() OVER (PARTITION BY lang ORDER BY round(llr, 6) DESC, w1, w2) AS rank
+    FROM ({_llr_sql("uses", "first_uses", "uses + swapped", "first_uses + substitutes_total", _SWAPPED_SQL)})
+    WHERE uses / first_uses > swapped / substitutes_total
+) WHERE rank <= 100
+"""
+
+_WORDS = ", ".join(f"'{word}'" for word in DOCUMENT_STOPWORDS)
+
+PAIR_DISPERSION_SQL = f"""
+WITH pairs AS MATERIALIZED (
+    SELECT lang, doc_id, w1, w2, count(*) AS times FROM ({TEXT_TO_BIGRAMS_SQL}) WHERE w1 NOT IN ({_WORDS}) AND w2 NOT IN ({_WORDS}) GROUP BY ALL
+), shares AS (
+    SELECT lang, doc_id, sum(times) / sum(sum(times)) OVER (PARTITION BY lang) AS share FROM pairs GROUP BY lang, doc_id
+), totals AS (
+    SELECT lang, w1, w2, CAST(sum(times) AS BIGINT) AS c12, count(*) AS documents FROM pairs GROUP BY lang, w1, w2
+)
+SELECT lang, w1, w2, c12, documents, round((sum(abs(times / c12 - share)) + 1 - sum(share)) / 2, 6) AS dispersion
+FROM pairs JOIN totals USING (lang, w1, w2) JOIN shares USING (lang, doc_id) GROUP BY lang, w1, w2, c12, documents
+"""

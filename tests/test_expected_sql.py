@@ -75,6 +75,8 @@ CASES = [
     (usage.distinctive_pairs, usage.DISTINCTIVE_PAIRS_SQL),
     (usage.word_usage_shift, usage.WORD_USAGE_SHIFT_SQL),
     (usage.similar_words, usage.SIMILAR_WORDS_SQL),
+    (usage.fixed_expressions, usage.FIXED_EXPRESSIONS_SQL),
+    (usage.pair_dispersion, usage.PAIR_DISPERSION_SQL),
     (saved_stages.audit_saved_counts, saved_stages.AUDIT_SAVED_COUNTS_SQL),
     (streaming.streaming_ingest_corpus, corpus.PARSED_RECORDS_SQL),
     (streaming.streaming_parse_quality, reports.PARSE_QUALITY_REPORT_SQL),

@@ -53,3 +53,23 @@ def test_counts_that_do_not_add_up(spark):
         ("C2", None, "x", 2, 6, 3),  # saved twice
         ("C2", None, "y", 0, None, 6),  # missing
     ], key=repr)
+
+
+def test_fixed_expressions_resist_swapping(spark):
+    pairs = [("en", "red", "herring", 8, 10), ("en", "red", "car", 2, 10), ("en", "blue", "car", 9, 10), ("en", "blue", "herring", 1, 10), ("en", "old", "car", 5, 5)]
+    similar = [("en", "red", "blue"), ("en", "blue", "red")]
+    found = usage.fixed_expressions(
+        spark.createDataFrame(pairs, "lang string, w1 string, w2 string, c12 long, c1 long"),
+        spark.createDataFrame(similar, "lang string, word string, similar_word string"),
+    ).collect()
+    # Both have the same table, 8 and 1 or 9 and 2 of 10 each; "old" has no similar word.
+    assert [tuple(r)[1:8] for r in found] == [(1, "blue", "car", 9, 10, 2, 10), (2, "red", "herring", 8, 10, 1, 10)]
+    assert [round(r.llr, 6) for r in found] == [11.015845, 11.015845]
+
+
+def test_pair_dispersion_compares_shares(spark):
+    # Document 1 has 3 of 4 pairs, document 2 has 1; "he" stands alone.
+    rows = [(1, "en", "a", "b"), (1, "en", "a", "b"), (1, "en", "c", "d"), (2, "en", "a", "b"), (3, "he", "a", "b")]
+    found = usage.pair_dispersion(spark.createDataFrame(rows, "doc_id long, lang string, w1 string, w2 string")).collect()
+    # "a b" has 2/3 and 1/3 against 3/4 and 1/4; "c d" is in document 1 only.
+    assert sorted(map(tuple, found)) == [("en", "a", "b", 3, 2, 0.083333), ("en", "c", "d", 1, 1, 0.25), ("he", "a", "b", 1, 1, 0.0)]
