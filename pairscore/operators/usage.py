@@ -184,17 +184,34 @@ def pair_dispersion(occurrences: DataFrame) -> DataFrame:
     (like the text as a whole) to nearly 1 (in one short document).
 
     ``occurrences`` has one row for every place of a pair: ``doc_id, lang, w1, w2``.
+    Rows that are already dealt by ``doc_id`` are not moved before they are counted.
+
     The measure is half the sum, over all documents, of the difference between a
     document's share of the pair and its share of all pairs. Both shares add up to
     1, so that is the sum of the positive differences alone, and only documents that
     hold the pair can have one: no pair meets a document without it.
+
+    If all documents that hold a pair have a greater share of it than of all pairs,
+    the sum is 1 less their share of all pairs, which is added up with the counts.
+    That holds for every pair but the most common: a language has fewer others than
+    its longest document has pairs. Only those are looked up in the documents again.
     """
-    in_document = occurrences.repartition("doc_id").groupBy("lang", "doc_id", "w1", "w2").agg(F.count("*").alias("times"))
+    pair = ["lang", "w1", "w2"]
     size = F.sum("times").over(Window.partitionBy("lang", "doc_id"))
-    in_document = save_table(in_document.withColumn("size", size), "document_pairs")
-    totals = in_document.groupBy("lang", "w1", "w2").agg(F.sum("times").alias("c12"), F.count("*").alias("documents"))
+    in_document = occurrences.groupBy("lang", "doc_id", "w1", "w2").agg(F.count("*").alias("times")).withColumn("size", size)
+    totals = in_document.groupBy(*pair).agg(
+        F.sum("times").alias("c12"), F.count("*").alias("documents"), F.sum("size").alias("held"), F.max(F.col("size") / F.col("times")).alias("thinnest")
+    )
     totals = save_table(totals, "pair_totals")
     langs = save_table(totals.groupBy("lang").agg(F.sum("c12").alias("n")), "language_totals")
+    totals = totals.join(langs, "lang")
+    common = save_table(totals.filter(F.col("thinnest") * F.col("c12") > F.col("n")).select(*pair, "c12", "n"), "common_pairs")
+
+    # All other pairs of a document become one row, which its size needs.
+    places = occurrences.join(common, pair, "left")
+    w1, w2 = (F.when(F.col("c12").isNotNull(), F.col(word)).alias(word) for word in ("w1", "w2"))
+    places = places.groupBy("lang", "doc_id", w1, w2, "c12", "n").agg(F.count("*").alias("times")).withColumn("size", size)
     above = F.greatest(F.col("times") / F.col("c12") - F.col("size") / F.col("n"), F.lit(0.0))
-    spread = in_document.join(totals, ["lang", "w1", "w2"]).join(langs, "lang").groupBy("lang", "w1", "w2", "c12", "documents")
-    return spread.agg(F.round(F.sum(above), 6).alias("dispersion"))
+    spread = save_table(places.filter(F.col("c12").isNotNull()).groupBy(*pair).agg(F.sum(above).alias("above")), "common_dispersion")
+    dispersion = F.round(F.coalesce("above", 1 - F.col("held") / F.col("n")), 6)
+    return totals.join(spread, pair, "left").select(*pair, "c12", "documents", dispersion.alias("dispersion"))

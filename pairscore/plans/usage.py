@@ -15,6 +15,9 @@ from pairscore.plans.counting import LLR_SQL_EXPR, PAIR_COUNTS_SQL
 from pairscore.plans.ranking import DOCUMENT_STOPWORDS, SIGNIFICANCE_THRESHOLD, scored_pairs_sql, without_document_stopwords
 from pairscore.sources import storage
 
+# Text whose pairs one task counts.
+PART_BYTES = 8 << 20
+
 
 def distinctive_pairs(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> DataFrame:
     """The ``k`` pairs most characteristic of each decade among those of its language."""
@@ -51,8 +54,15 @@ def fixed_expressions(spark: SparkSession, data_dir: str, k: int = R.TOP_K, subs
 
 def pair_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each word pair is spread over the documents of its language, to
-    tell common usage from pairs that a few texts repeat."""
-    return U.pair_dispersion(without_document_stopwords(P.text_to_bigrams(inputs.documents(spark, data_dir))))
+    tell common usage from pairs that a few texts repeat.
+
+    Whole texts are dealt by their number, as they take far less room than their
+    pairs, and into parts small enough to count their pairs in memory.
+    """
+    docs = inputs.documents(spark, data_dir).select("doc_id", "lang", "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = docs.repartition(1 + size // PART_BYTES, "doc_id")
+    return U.pair_dispersion(without_document_stopwords(P.text_to_bigrams(dealt)))
 
 
 # What the jobs return, stated as DuckDB SQL.

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from pairscore.operators import audit, usage
+from pairscore.sources.storage import save_table
 
 
 def test_usage_shift_weighs_common_partners(spark):
@@ -73,3 +74,21 @@ def test_pair_dispersion_compares_shares(spark):
     found = usage.pair_dispersion(spark.createDataFrame(rows, "doc_id long, lang string, w1 string, w2 string")).collect()
     # "a b" has 2/3 and 1/3 against 3/4 and 1/4; "c d" is in document 1 only.
     assert sorted(map(tuple, found)) == [("en", "a", "b", 3, 2, 0.083333), ("en", "c", "d", 1, 1, 0.25), ("he", "a", "b", 1, 1, 0.0)]
+
+
+def test_pair_dispersion_keeps_no_row_per_document(spark, monkeypatch):
+    # Forty documents with the same 30 pairs; a pair of its own in each; "a b" more often in one.
+    rows = [(doc, "en", f"w{i}", "x") for doc in range(40) for i in range(30)]
+    rows += [(doc, "en", "only", f"d{doc}") for doc in range(40)] + [(0, "en", "a", "b")] * 9 + [(1, "en", "a", "b")]
+    saved = {}
+
+    def save(df, name):
+        saved[name] = save_table(df, name)
+        return saved[name]
+
+    monkeypatch.setattr(usage, "save_table", save)
+    found = {(r.w1, r.w2): tuple(r)[3:] for r in usage.pair_dispersion(spark.createDataFrame(rows, "doc_id long, lang string, w1 string, w2 string")).collect()}
+    assert len(found) == 71 and max(table.count() for table in saved.values()) == 71
+    # Of all 1250 pairs, document 0 holds 40, document 1 holds 32 and each other 31.
+    assert found["a", "b"] == (10, 2, round(1 - 72 / 1250, 6)) and found["only", "d5"] == (1, 1, round(1 - 31 / 1250, 6))
+    assert found["w3", "x"] == (40, 40, round(38 * (1 / 40 - 31 / 1250), 6))
