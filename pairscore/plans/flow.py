@@ -9,12 +9,17 @@ first join), so they are aggregated once and saved under the shared folder;
 so are the two marginals. Every size of input takes the same joins, which adaptive
 execution splits at hot words (see :mod:`pairscore.operators.joins`). The group
 totals are broadcast, and top-k limits each task's output before the final shuffle.
+
+Rankings leave out of the joins what can't reach the top (see
+:mod:`pairscore.operators.candidates`). In plain text most pairs occur once or
+twice, so the joins move few of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pairscore.operators import candidates
 from pairscore.operators import counts as C
 from pairscore.operators import joins as J
 from pairscore.operators import ranking as R
@@ -46,7 +51,12 @@ def marginals(pairs: DataFrame, group: list[str] = GROUP) -> tuple[DataFrame, Da
     first = storage.save_table(C.first_word_counts(pairs, group, count="c12"), "first_word_counts")
     second = storage.save_table(C.second_word_counts(pairs, group, count="c12"), "second_word_counts")
     totals = C.decade_totals(first, group, count="c1")
-    return first, second, totals
+    return first, second, totals if _few(group) else storage.save_table(totals, "group_totals")
+
+
+def _few(group: list[str]) -> bool:
+    """Whether there are few enough groups to send their totals to every task."""
+    return set(group) <= set(GROUP)
 
 
 def saved_pair_counts(rows: DataFrame, group: list[str] = GROUP) -> DataFrame:
@@ -61,12 +71,14 @@ def saved_pair_counts(rows: DataFrame, group: list[str] = GROUP) -> DataFrame:
 
 def with_marginals(pairs: DataFrame, group: list[str] = GROUP) -> DataFrame:
     """Saved pair counts with ``c1, c2`` and ``n`` attached."""
-    first, second, totals = marginals(pairs, group)
-    few_groups = set(group) <= set(GROUP)
-    if not few_groups:
-        totals = storage.save_table(totals, "group_totals")
+    return _attached(pairs, marginals(pairs, group), group)
+
+
+def _attached(pairs: DataFrame, counts: tuple[DataFrame, DataFrame, DataFrame], group: list[str]) -> DataFrame:
+    """Pairs with the counts of their words and group, as :func:`marginals` gives them."""
+    first, second, totals = counts
     with_c2 = J.join_second_word(J.join_first_word(pairs, first, group), second, group)
-    counted = J.join_decade_total(with_c2, totals, group, bounded=few_groups)
+    counted = J.join_decade_total(with_c2, totals, group, bounded=_few(group))
     return counted.select(*group, "w1", "w2", "c12", "c1", "c2", "n")
 
 
@@ -87,6 +99,17 @@ def ranked(scored: DataFrame, group: list[str] = GROUP, k: int = R.TOP_K) -> Dat
     return best.select(*group, "rank", *PAIR_COLUMNS)
 
 
+def possible_pairs(pairs: DataFrame, counts: tuple[DataFrame, DataFrame, DataFrame], group: list[str], k: int) -> DataFrame:
+    """The saved pairs that can be among the ``k`` best of their group; the others can't."""
+    frequent = storage.save_table(candidates.most_frequent(pairs, group, k), "frequent_pairs")
+    limits = candidates.limits(S.with_llr(_attached(frequent, counts, group)), *counts[:2], group, k)
+    possible = candidates.possible_pairs(pairs, *counts[:2], storage.save_table(limits, "score_limits"), group)
+    return storage.save_table(possible, "possible_pairs")
+
+
 def top_pairs(rows: DataFrame, group: list[str] = GROUP, k: int = R.TOP_K) -> DataFrame:
     """The ``k`` most strongly associated pairs of each group."""
-    return ranked(scored_pairs(rows, group), group, k)
+    pairs = saved_pair_counts(rows, group)
+    counts = marginals(pairs, group)
+    possible = possible_pairs(pairs, counts, group, k)
+    return ranked(S.with_llr(_attached(possible, counts, group)), group, k)

@@ -174,3 +174,15 @@ def test_hot_words_get_their_counts_when_joins_are_split(spark, hot_words):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     expected = [(w1, w2, n, first[w1], second[w2], sum(first.values())) for _, _, w1, w2, n in rows]
     assert sorted((r["w1"], r["w2"], r["c12"], r["c1"], r["c2"], r["n"]) for r in got) == sorted(expected)
+
+
+def test_only_pairs_that_can_rank_are_scored(spark):
+    # "a y" and "b x" are seen once, where chance gives hundreds: they score above "r s".
+    rows = [("a", "x", 1000), ("b", "y", 1000), ("a", "y", 1), ("b", "x", 1), ("r", "s", 20), ("t", "u", 20)]
+    rows += [(f"P{i}", f"Q{j}", 2) for i in range(40) for j in range(40)]
+    kept = spark.createDataFrame([("en", 1990, *row) for row in rows], "lang string, decade int, w1 string, w2 string, match_count long")
+    pairs = flow.saved_pair_counts(kept)
+    possible = flow.possible_pairs(pairs, flow.marginals(pairs), flow.GROUP, 4)
+    assert sorted((r.w1, r.w2) for r in possible.collect()) == sorted(row[:2] for row in rows[:6])
+    for k in (1, 4, 5, 9, 2000):
+        assert sorted(flow.top_pairs(kept, k=k).collect()) == sorted(flow.ranked(flow.scored_pairs(kept), k=k).collect())
