@@ -16,8 +16,8 @@ other words come back to it in a join when it is scored.
 
 Training is truncated backpropagation in numpy, in every task on its own share
 of a round's training documents from the same start; the replicas' weights are
-averaged after each round, added up in a tree. Over all rounds, each training
-document is read once.
+averaged after each round, each weight summed in a grouped aggregation. Over all
+rounds, each training document is read once.
 
 Edge cases: a null or empty text is only the end token; repeated documents
 count and are scored each time; without training documents every count is 0
@@ -365,26 +365,30 @@ def _unpack(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarr
 
 
 def train(encoded: DataFrame, model: Model, vocabulary: np.ndarray, order: np.ndarray) -> Model:
-    """Rounds of training in every part, each followed by averaging the weights."""
+    """Rounds of training in every part, each followed by averaging the weights.
+
+    Parts reach the tasks as Arrow batches, as in the other steps, so that the same
+    Python workers serve all of them and an executor holds one set of workers.
+    """
     session = encoded.sparkSession
     rows = encoded.select("doc_ids", "training", "lengths", "tokens", "words")
     for round_no in range(ROUNDS):
         shared = session.sparkContext.broadcast(model.weights)
 
-        def replica(parts: Iterator, round_no: int = round_no) -> Iterator[tuple[np.ndarray, int]]:
+        def replica(batches: Iterator[pa.RecordBatch], round_no: int = round_no) -> Iterator[pa.RecordBatch]:
             own, seen = Model(len(vocabulary), dict(shared.value)), 0
             learn = Adam(RATE / (1 + round_no))
             tokens, lengths = [], []
 
             def read() -> int:
                 gathered, ends = np.concatenate(tokens), np.cumsum(np.concatenate(lengths))
-                _walk(own, gathered, np.concatenate([[0], ends]), learn)
                 tokens.clear()
                 lengths.clear()
+                _walk(own, gathered, np.concatenate([[0], ends]), learn)
                 return len(gathered)
 
-            for row in parts:
-                part = _Part(row.asDict())
+            for row in (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(batch.num_rows)):
+                part = _Part(row)
                 chosen = (part.checksums % 5 != 1) & (part.checksums // 5 % ROUNDS == round_no)
                 ids = _model_ids(np.frombuffer(row["words"], "<u8"), vocabulary, order).astype(np.int32)
                 tokens.append(ids[part.tokens[np.repeat(chosen, part.lengths)]])
@@ -394,12 +398,15 @@ def train(encoded: DataFrame, model: Model, vocabulary: np.ndarray, order: np.nd
             if any(map(len, tokens)):
                 seen += read()
             if seen:
-                yield _pack(own.weights) * seen, seen
-
-        replicas = rows.rdd.mapPartitions(replica)
-        total = replicas.treeAggregate((0.0, 0), lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1]))
-        if total[1]:
-            model = Model(len(vocabulary), _unpack(total[0] / total[1], model.weights))
+                values = np.append(_pack(own.weights), 1.0) * seen  # the last one adds up to all tokens seen
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], names=["place", "value"])
+
+        replicas = rows.mapInArrow(replica, "place int, value double")
+        summed = replicas.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+        if summed.num_rows:
+            total = np.empty(summed.num_rows)
+            total[summed.column("place").to_numpy()] = summed.column("value").to_numpy()
+            model = Model(len(vocabulary), _unpack(total[:-1] / total[-1], model.weights))
     return model
 
 

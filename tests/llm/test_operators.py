@@ -178,6 +178,14 @@ def test_every_training_document_trains_the_model(spark):
     assert (changed == (counts > 0))[text].all() and 0 < changed.sum() < 40
 
 
+def test_training_shares_the_workers_of_the_other_steps(docs, monkeypatch):
+    def pickled(_):
+        raise AssertionError("rows of an RDD need a second set of Python workers in every executor")
+
+    monkeypatch.setattr(type(docs), "rdd", property(pickled))
+    assert language_model.score(docs).count() == docs.count()
+
+
 def test_page_text(spark):
     page = "<nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>Some\n <b>bold</b> text<p>More</article><footer>(c)</footer>"
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
