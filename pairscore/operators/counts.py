@@ -61,3 +61,13 @@ def tagged_counts(rows: DataFrame, group: list[str] = GROUP, count: str = "match
         .otherwise(TAG_TOTAL)
     )
     return agg.select(*group, tag.alias("tag"), "w1", "w2", "cnt")
+
+
+def word_and_slot_counts(rows: DataFrame, group: list[str], count: str = "match_count") -> DataFrame:
+    """Counts of first words, of second words and of the pairs' slots, from one pass.
+
+    Each row has one of ``w1``, ``w2`` and ``slot``; the others are null.
+    """
+    g = [F.col(c) for c in group]
+    keys = [F.col(c) for c in ("w1", "w2", "slot")]
+    return rows.groupingSets([[*g, key] for key in keys], *g, *keys).agg(F.sum(count).alias("count"))

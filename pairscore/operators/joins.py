@@ -12,6 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of a saved table that are sent to every task, some 100 bytes each.
+SENT = 1 << 20
+
+
+def sent(table: DataFrame) -> DataFrame:
+    """A saved table, marked to be sent to every task unless it has over :data:`SENT` rows.
+
+    For joins with every word pair of the texts, which would be costly to shuffle.
+    """
+    return F.broadcast(table) if table.count() <= SENT else table
+
+
 def join_first_word(pairs: DataFrame, first_counts: DataFrame, group: list[str]) -> DataFrame:
     """Attach ``c1`` to every pair on ``(group, w1)``; unmatched pairs drop out."""
     return pairs.join(first_counts, [*group, "w1"])

@@ -18,6 +18,7 @@ twice, so the joins move few of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pairscore.operators import candidates
 from pairscore.operators import counts as C
@@ -113,3 +114,26 @@ def top_pairs(rows: DataFrame, group: list[str] = GROUP, k: int = R.TOP_K) -> Da
     counts = marginals(pairs, group)
     possible = possible_pairs(pairs, counts, group, k)
     return ranked(S.with_llr(_attached(possible, counts, group)), group, k)
+
+
+def top_text_pairs(rows: DataFrame, group: list[str] = GROUP, k: int = R.TOP_K) -> DataFrame:
+    """The ``k`` most strongly associated pairs of each group, as :func:`top_pairs` gives
+    them, for the word pairs of plain text.
+
+    The texts are read three times, and only pairs that can rank are counted one by
+    one (see :mod:`pairscore.operators.candidates`), so what is moved and saved grows
+    with the vocabulary and not with the distinct pairs.
+    """
+    rows = candidates.with_slot(rows.select(*group, "w1", "w2", "match_count"))
+    counts = storage.save_table(C.word_and_slot_counts(rows, group), "word_and_slot_counts")
+
+    def counted(key: str, name: str) -> DataFrame:
+        return counts.filter(F.col(key).isNotNull()).select(*group, key, F.col("count").alias(name))
+
+    first, second, slots = counted("w1", "c1"), counted("w2", "c2"), counted("slot", "count")
+    totals = storage.save_table(C.decade_totals(first, group, count="c1"), "group_totals")
+    tried = saved_pair_counts(candidates.rows_in_full_slots(rows, slots, group, k), group)
+    scored = S.with_llr(_attached(tried, (first, second, totals), group))
+    limits = storage.save_table(candidates.limits(scored, first, second, group, k), "score_limits")
+    possible = saved_pair_counts(candidates.possible_rows(rows, slots, first, second, limits, group), group)
+    return ranked(S.with_llr(_attached(possible, (first, second, totals), group)), group, k)

@@ -23,7 +23,7 @@ def _sourced(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pairs_by_source(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> DataFrame:
     """The ``k`` most strongly associated pairs of the documents of each language and source."""
     pairs = P.text_to_bigrams(_sourced(spark, data_dir), keep=("source",))
-    return flow.top_pairs(without_document_stopwords(pairs), group=GROUP, k=k)
+    return flow.top_text_pairs(without_document_stopwords(pairs), group=GROUP, k=k)
 
 
 def pair_concordance(spark: SparkSession, data_dir: str, width: int = 5, k: int = R.TOP_K) -> DataFrame:

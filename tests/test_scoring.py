@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairscore.functions import scores
+from pairscore.operators import candidates
 from pairscore.operators import counts as C
 from pairscore.operators import records as P
 from pairscore.plans import flow
@@ -187,3 +188,22 @@ def test_only_pairs_that_can_rank_are_scored(spark):
     everything = flow.scored_pairs(kept)
     for k in (5, 2000):
         assert sorted(flow.top_pairs(kept, k=k).collect()) == sorted(flow.ranked(everything, k=k).collect())
+
+
+@pytest.mark.parametrize("slots", [1, 1 << 15])
+def test_text_pairs_that_cannot_rank_are_not_counted(spark, monkeypatch, slots):
+    # "a y" and "b x" are seen once, where chance gives hundreds: they score above "r s".
+    rows = [("a", "x", 1000), ("b", "y", 1000), ("a", "y", 1), ("b", "x", 1), ("r", "s", 20), ("t", "u", 20)]
+    rows += [(f"P{i}", f"Q{j}", 2) for i in range(40) for j in range(40)]
+    kept = spark.createDataFrame(
+        [("en", 1990, *row) for row in rows] + [("en", 2000, "a", "x", 3), ("en", 2000, "a", "x", 4), ("de", 2000, "a", "z", 1)],
+        "lang string, decade int, w1 string, w2 string, match_count long",
+    )
+    monkeypatch.setattr(candidates, "SLOTS", slots)
+    monkeypatch.setattr(candidates, "TRIED", 4)
+    saved = []
+    monkeypatch.setattr(flow, "saved_pair_counts", lambda *a, save=flow.saved_pair_counts: saved.append(save(*a)) or saved[-1])
+    for k in (4, 5, 2000):
+        assert sorted(flow.top_text_pairs(kept, k=k).collect()) == sorted(flow.ranked(flow.scored_pairs(kept), k=k).collect())
+        if k == 4 and slots > 1:
+            assert all(pairs.count() < 100 for pairs in saved[:2])
