@@ -107,7 +107,7 @@ def without_document_stopwords(pairs: DataFrame) -> DataFrame:
 
 def top_pairs_from_documents(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> DataFrame:
     """The flagship ranking over word pairs derived from plain-text documents."""
-    return flow.top_pairs(document_rows(spark, data_dir), k=k)
+    return flow.top_text_pairs(document_rows(spark, data_dir), k=k)
 
 
 def top_pairs_whole_span(spark: SparkSession, data_dir: str, k: int = R.TOP_K) -> DataFrame:
